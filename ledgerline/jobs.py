@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.constants import LOW
-from ledgerline.operators import cleaning, journal, overrides, reports, rules, second_tier
+from ledgerline.operators import (
+    audit, cleaning, journal, model_log, overrides, reports, review, rules, second_tier,
+)
+from ledgerline.operators.config import read_chart, read_rule_keywords
 from ledgerline.operators.rules import CATEGORIZED_COLUMNS
 from ledgerline.plans.books import BookRun
 from ledgerline.sources.tables import load_inputs
@@ -109,7 +112,6 @@ def rule_hit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shadowed_keywords_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule keywords an earlier keyword always beats."""
     inp = load_inputs(spark, tables_dir)
-    from ledgerline.operators.config import read_rule_keywords
     return rules.shadowed_keywords(read_rule_keywords(inp.rules), spark)
 
 
@@ -142,21 +144,18 @@ def apply_overrides_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrections that can never apply, with the reason."""
     inp = load_inputs(spark, tables_dir)
-    from ledgerline.operators.config import read_chart
     return overrides.invalid_corrections(inp.corrections, read_chart(inp.chart), inp.bank_lines)
 
 
 def resolve_account_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each account text reviewers wrote, typed by the chart."""
     inp = load_inputs(spark, tables_dir)
-    from ledgerline.operators.config import read_chart
     return overrides.resolve_account_type(inp.corrections, read_chart(inp.chart))
 
 
 def reviewer_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reviewer: corrections made, invalid and winning."""
     inp = load_inputs(spark, tables_dir)
-    from ledgerline.operators.config import read_chart
     return overrides.reviewer_activity(inp.corrections, read_chart(inp.chart), inp.bank_lines)
 
 
@@ -264,3 +263,103 @@ def unused_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ledger_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = BookRun.open(spark, tables_dir, "ledger_activity")
     return reports.ledger_activity(run.inputs.ledgers, run.clean)
+
+
+# Audits ----------------------------------------------------------------------------
+
+
+def running_bank_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.running_bank_balance(BookRun.open(spark, tables_dir, "running_bank_balance").final)
+
+
+def possible_duplicate_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.possible_duplicate_transactions(
+        BookRun.open(spark, tables_dir, "possible_duplicate_transactions").clean)
+
+
+def late_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = BookRun.open(spark, tables_dir, "late_lines")
+    return audit.late_lines(run.clean, run.inputs.bank_lines)
+
+
+def date_format_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = load_inputs(spark, tables_dir)
+    return audit.date_format_profile(cleaning.cleaned_distinct_lines(inp.bank_lines, inp.ledgers))
+
+
+def amount_parse_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.amount_parse_failures(cleaning.distinct_lines(load_inputs(spark, tables_dir).bank_lines))
+
+
+def approx_distinct_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.approx_distinct_descriptions(BookRun.open(spark, tables_dir, "approx_distinct").clean)
+
+
+def approx_amount_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.approx_amount_quantiles(BookRun.open(spark, tables_dir, "approx_quantiles").final)
+
+
+def approx_top_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.approx_top_descriptions(BookRun.open(spark, tables_dir, "approx_top").clean)
+
+
+def top_uncategorized_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.top_uncategorized_descriptions(BookRun.open(spark, tables_dir, "top_uncategorized").pending)
+
+
+def merchant_hit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = BookRun.open(spark, tables_dir, "merchant_hit_counts")
+    return audit.merchant_hit_counts(second_tier.match_merchants(run.pending, run.merchants), run.merchants)
+
+
+# Review ----------------------------------------------------------------------------
+
+
+def flag_for_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    flagged = review.flag_for_review(BookRun.open(spark, tables_dir, "flag_for_review").final)
+    return flagged.select("line_id", "ledger_id", "account", "confidence", "method", "review_status")
+
+
+def review_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review.review_queue(review.flag_for_review(BookRun.open(spark, tables_dir, "review_queue").final))
+
+
+def review_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return review.review_sample(review.flag_for_review(BookRun.open(spark, tables_dir, "review_sample").final))
+
+
+# Model log -------------------------------------------------------------------------
+
+
+def parse_model_replies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_log.parse_model_replies(load_inputs(spark, tables_dir).model_calls)
+
+
+def model_call_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_log.model_call_outcomes(load_inputs(spark, tables_dir).model_calls)
+
+
+def model_usage_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return model_log.model_usage_by_day(load_inputs(spark, tables_dir).model_calls)
+
+
+def align_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = load_inputs(spark, tables_dir)
+    return model_log.align_predictions(inp.model_calls, read_chart(inp.chart))
+
+
+def model_answer_rejections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = load_inputs(spark, tables_dir)
+    return model_log.model_answer_rejections(inp.model_calls, read_chart(inp.chart))
+
+
+def resolve_with_model_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All lines, pending ones settled from the model's logged replies (written as a table)."""
+    run = BookRun.open(spark, tables_dir, "resolve_with_model_log")
+    df = model_log.resolve_with_model_log(run.categorized, run.inputs.model_calls, run.chart)
+    return run.store.save(df, "resolved_by_model")
+
+
+def correct_model_signs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = BookRun.open(spark, tables_dir, "correct_model_signs")
+    return model_log.correct_model_signs(run.categorized, run.inputs.model_calls, run.chart)

@@ -19,15 +19,16 @@ from ledgerline.operators.rules import CATEGORIZED_COLUMNS, default_by_sign, sig
 
 
 def merchant_match(description: Column, merchants: list[Merchant]) -> Column:
-    """struct(merchant_keyword, account) of the first entry whose keyword occurs, or null."""
+    """struct(merchant_keyword, account, merchant_priority) of the first entry that occurs, or null."""
     text = F.upper(description)
     chain = None
     for m in merchants:
-        hit = F.struct(F.lit(m.keyword).alias("merchant_keyword"), F.lit(m.account).alias("account"))
+        hit = F.struct(F.lit(m.keyword).alias("merchant_keyword"), F.lit(m.account).alias("account"),
+                       F.lit(m.priority).cast("int").alias("merchant_priority"))
         cond = text.contains(m.keyword_upper)
         chain = F.when(cond, hit) if chain is None else chain.when(cond, hit)
     if chain is None:
-        return F.lit(None).cast("struct<merchant_keyword:string,account:string>")
+        return F.lit(None).cast("struct<merchant_keyword:string,account:string,merchant_priority:int>")
     return chain
 
 
@@ -37,6 +38,7 @@ def match_merchants(pending: DataFrame, merchants: list[Merchant]) -> DataFrame:
     return (pending.withColumn("_m", merchant_match(F.col("description"), merchants))
             .select("line_id",
                     F.col("_m.merchant_keyword").alias("merchant_keyword"),
+                    F.col("_m.merchant_priority").alias("merchant_priority"),
                     F.coalesce(F.col("_m.account"), fallback).alias("account"),
                     F.when(F.col("_m").isNotNull(), F.lit(MEDIUM)).otherwise(F.lit(LOW)).alias("confidence"),
                     "amount"))

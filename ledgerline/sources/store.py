@@ -9,6 +9,7 @@ version of each stage. The root folder comes from the session's
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
@@ -16,13 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir` (conf or SparkContext)."""
+    """The shared folder named by `spark.checkpoint.dir` (conf or SparkContext).
+
+    When it is unset and Spark runs in local mode (one machine, as in tests),
+    a fresh folder is made under the system temporary folder and registered
+    as the session's checkpoint folder. On a cluster an unset folder is an
+    error: executors on other machines could not see a local one.
+    """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+        jdir = sc._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a shared folder for the books' tables")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder for the books' tables")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerline-"))
+        root = sc._jsc.sc().getCheckpointDir().get()
     return root.rstrip("/")
 
 
