@@ -17,6 +17,9 @@ from ledgerline.operators import (
 from ledgerline.operators.config import read_chart, read_rule_keywords
 from ledgerline.operators.rules import CATEGORIZED_COLUMNS
 from ledgerline.plans.books import BookRun
+from ledgerline.plans.landing import LandingLoader
+from ledgerline.sources import exports
+from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import load_inputs
 
 # Cleaning --------------------------------------------------------------------
@@ -363,3 +366,42 @@ def resolve_with_model_log_job(spark: SparkSession, tables_dir: str) -> DataFram
 def correct_model_signs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = BookRun.open(spark, tables_dir, "correct_model_signs")
     return model_log.correct_model_signs(run.categorized, run.inputs.model_calls, run.chart)
+
+
+# Landed export files -----------------------------------------------------------------
+
+
+def detect_delimiters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: guessed delimiter, header line and error."""
+    return exports.profile_exports(load_inputs(spark, tables_dir).export_files)
+
+
+def _records(spark: SparkSession, tables_dir: str, label: str) -> tuple:
+    inp = load_inputs(spark, tables_dir)
+    store = TableStore.fresh(spark, label)
+    return inp, store.save(exports.export_records(inp.export_files), "records")
+
+
+def read_bank_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file with a delimiter: header fields, record count and widest record."""
+    _, records = _records(spark, tables_dir, "read_bank_export")
+    return exports.read_bank_export(records)
+
+
+def map_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw role texts of every record of files whose header maps."""
+    inp, records = _records(spark, tables_dir, "map_columns")
+    return exports.map_columns(records, inp.column_roles)
+
+
+def load_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile, map and clean every landed file into the transactions table."""
+    inp = load_inputs(spark, tables_dir)
+    loader = LandingLoader(TableStore.fresh(spark, "load_landing_files"))
+    return loader.load(inp.export_files, inp.column_roles, inp.ledgers)
+
+
+def read_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files in the standard Date,Description,Amount layout as typed rows, none dropped."""
+    inp = load_inputs(spark, tables_dir)
+    return exports.read_transactions(inp.export_files, inp.ledgers)
