@@ -8,26 +8,43 @@ from pyspark.sql import functions as F
 from ledgerline.constants import DAY_FIRST_FORMATS, MONTH_FIRST, MONTH_FIRST_FORMATS
 
 
-def _first_match(text: Column, formats) -> Column:
-    """struct(date, fmt) of the first format that parses the whole text."""
-    chain = None
-    for name, shape, pattern in formats:
-        parsed = F.try_to_date(text, pattern)
-        cond = text.rlike(shape) & parsed.isNotNull()
-        value = F.struct(parsed.alias("date"), F.lit(name).alias("fmt"))
-        chain = F.when(cond, value) if chain is None else chain.when(cond, value)
-    return chain
+def _parsed_formats(text: Column, formats) -> list[tuple[str, Column]]:
+    """(format name, date or null) per format: parsed only when the shape matches."""
+    return [(name, F.when(text.rlike(shape), F.try_to_date(text, pattern))) for name, shape, pattern in formats]
 
 
-def parse_date_with_format(text: Column, date_order: Column) -> Column:
-    """Parse date text by the ledger's date order; returns struct<date, fmt>.
+def parse_date_columns(df, text: Column, date_order: Column, date_col: str = "date", fmt_col: str = "date_fmt"):
+    """Add the parsed date and the name of the format that fit, by the ledger's date order.
 
     Day-first ledgers (and ledgers of unknown order) try the day-first list,
     month-first ledgers the month-first list. Each format must match the
-    whole text as a real calendar date; time of day is dropped. The struct's
-    fields are null when no format fits.
+    whole text as a real calendar date; time of day is dropped. Each
+    format's parse is its own column, so it runs at most once per row.
     """
-    empty = F.struct(F.lit(None).cast("date").alias("date"), F.lit(None).cast("string").alias("fmt"))
-    day_first = _first_match(text, DAY_FIRST_FORMATS).otherwise(empty)
-    month_first = _first_match(text, MONTH_FIRST_FORMATS).otherwise(empty)
-    return F.when(date_order == F.lit(MONTH_FIRST), month_first).otherwise(day_first)
+    month_first = date_order == F.lit(MONTH_FIRST)
+    tried = {}
+    for order, formats in (("d", DAY_FIRST_FORMATS), ("m", MONTH_FIRST_FORMATS)):
+        guard = month_first if order == "m" else ~F.coalesce(month_first, F.lit(False))
+        for i, (name, parsed) in enumerate(_parsed_formats(text, formats)):
+            tried[f"_d{order}{i}"] = (name, order, F.when(guard, parsed))
+    out = df.withColumns({k: v[2] for k, v in tried.items()})
+    names = list(tried)
+    date = F.coalesce(*[F.col(k) for k in names])
+    fmt = None
+    for k in names:
+        cond = F.col(k).isNotNull()
+        fmt = F.when(cond, F.lit(tried[k][0])) if fmt is None else fmt.when(cond, F.lit(tried[k][0]))
+    return out.withColumns({date_col: date, fmt_col: fmt}).drop(*names)
+
+
+def parse_date_with_format(text: Column, date_order: Column) -> Column:
+    """struct<date, fmt> of the first format that fits (single-expression form)."""
+    def chain(formats):
+        out = None
+        for name, shape, pattern in formats:
+            parsed = F.try_to_date(text, pattern)
+            cond = text.rlike(shape) & parsed.isNotNull()
+            value = F.struct(parsed.alias("date"), F.lit(name).alias("fmt"))
+            out = F.when(cond, value) if out is None else out.when(cond, value)
+        return out
+    return F.when(date_order == F.lit(MONTH_FIRST), chain(MONTH_FIRST_FORMATS)).otherwise(chain(DAY_FIRST_FORMATS))

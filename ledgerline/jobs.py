@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from ledgerline.constants import LOW
 from ledgerline.operators import (
-    audit, cleaning, journal, model_log, overrides, reports, review, rules, second_tier,
+    audit, cleaning, journal, model_batches, model_log, overrides, reports, review, rules, second_tier,
 )
 from ledgerline.operators.config import read_chart, read_rule_keywords
 from ledgerline.operators.rules import CATEGORIZED_COLUMNS
 from ledgerline.plans.books import BookRun
+from ledgerline.plans import model_rounds
 from ledgerline.plans.landing import LandingLoader
 from ledgerline.sources import exports
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import load_inputs
+from ledgerline.streaming import lines as lines_stream
 
 # Cleaning --------------------------------------------------------------------
 
@@ -405,3 +407,66 @@ def read_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files in the standard Date,Description,Amount layout as typed rows, none dropped."""
     inp = load_inputs(spark, tables_dir)
     return exports.read_transactions(inp.export_files, inp.ledgers)
+
+
+# Language-model batches ------------------------------------------------------------
+
+
+def build_model_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending lines numbered into batches of at most 50, with their prompt lines."""
+    run = BookRun.open(spark, tables_dir, "build_model_batches")
+    return model_batches.build_model_batches(run.pending).select(
+        "batch_id", "description_index", "line_id", "prompt_line")
+
+
+def score_model_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the pending lines' batches with the offline merchant-table model; one row per batch."""
+    run = BookRun.open(spark, tables_dir, "score_model_batches")
+    client = model_batches.MerchantTableModel(run.merchants)
+    scored = model_rounds.score_pending(run.pending, run.chart, client, run.store)
+    return scored.select("batch_id", "attempts", "status", "outcome", "reply", "line_ids")
+
+
+def retry_model_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retry the logged batches still due (offline model), then settle all pending lines."""
+    run = BookRun.open(spark, tables_dir, "retry_model_batches")
+    client = model_batches.MerchantTableModel(run.merchants)
+    log = model_rounds.retry_failed_batches(run.inputs.model_calls, run.clean, run.chart, client, run.store)
+    settled = model_log.resolve_with_model_log(run.categorized, log, run.chart)
+    return run.store.save(settled, "settled")
+
+
+# Streaming -------------------------------------------------------------------------
+
+
+def _bank_lines_path(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/bank_lines.parquet"
+
+
+def stream_categorize_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the bank lines through cleaning, rules and merchants; return the sink's kept rows."""
+    run = BookRun.open(spark, tables_dir, "stream_categorize_lines")
+    query = lines_stream.start_categorize_lines(
+        spark, _bank_lines_path(tables_dir), run.inputs.ledgers, run.keywords, run.merchants, run.chart,
+        run.store.path("categorized"), run.store.path("_checkpoint"))
+    query.awaitTermination()
+    return lines_stream.read_categorized_output(spark, run.store.path("categorized")).select(*CATEGORIZED_COLUMNS)
+
+
+def stream_trial_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep per-ledger trial balances current from the streamed bank lines."""
+    run = BookRun.open(spark, tables_dir, "stream_trial_balance")
+    lines = lines_stream.read_line_stream(spark, _bank_lines_path(tables_dir))
+    agg = lines_stream.trial_balance_stream(lines_stream.cleaned_stream(lines, run.inputs.ledgers),
+                                            run.keywords, run.merchants, run.chart)
+    lines_stream.start_change_table(agg, run.store.path("changes"), run.store.path("_checkpoint")).awaitTermination()
+    return lines_stream.current_trial_balance(spark, run.store.path("changes"))
+
+
+def stream_import_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep per-ledger import quality counts current from the streamed bank lines."""
+    run = BookRun.open(spark, tables_dir, "stream_import_quality")
+    lines = lines_stream.read_line_stream(spark, _bank_lines_path(tables_dir))
+    agg = lines_stream.import_quality_stream(lines_stream.cleaned_stream(lines, run.inputs.ledgers))
+    lines_stream.start_change_table(agg, run.store.path("changes"), run.store.path("_checkpoint")).awaitTermination()
+    return lines_stream.current_import_quality(spark, run.store.path("changes"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.constants import AMOUNT_TYPE
-from ledgerline.functions.dates import parse_date_with_format
+from ledgerline.functions.dates import parse_date_columns
 from ledgerline.functions.numbers import is_number_text, parse_number
 from ledgerline.functions.text import is_missing_token, known_text
 
@@ -43,7 +43,6 @@ def clean_fields(lines: DataFrame) -> DataFrame:
     Adds: date, date_fmt, clean_description, debit, credit, clean_amount,
     missing_date, missing_description, missing_amount, bad_amount_text.
     """
-    parsed = parse_date_with_format(known_text(F.col("date_text")), F.col("date_order"))
     debit = parse_number(F.col("debit_text"))
     credit = parse_number(F.col("credit_text"))
     is_split = F.col("layout") == F.lit("debit_credit")
@@ -52,17 +51,15 @@ def clean_fields(lines: DataFrame) -> DataFrame:
     bad_text = is_bad_amount_text(F.col("amount_text"))
     for name in AMOUNT_FIELDS[1:]:
         bad_text = bad_text | is_bad_amount_text(F.col(name))
+    dated = parse_date_columns(lines, known_text(F.col("date_text")), F.col("date_order"))
     return (
-        lines.withColumn("_parsed", parsed)
+        dated
         .withColumns({
-            "date": F.col("_parsed.date"),
-            "date_fmt": F.col("_parsed.fmt"),
             "clean_description": known_text(F.col("description")),
             "debit": F.when(is_split, debit),
             "credit": F.when(is_split, credit),
             "clean_amount": amount,
         })
-        .drop("_parsed")
         .withColumns({
             "missing_date": F.col("date").isNull(),
             "missing_description": F.col("clean_description").isNull(),

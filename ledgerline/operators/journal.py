@@ -18,6 +18,7 @@ from ledgerline.functions.money import round_cents
 JOURNAL_COLUMNS = ["line_id", "side", "ledger_id", "date", "description", "account",
                    "debit", "credit", "entry_type"]
 BALANCE_COLUMNS = ["ledger_id", "account", "debit", "credit", "balance"]
+_SIDES_TYPE = "array<struct<side:int,account:string,debit:decimal(20,4),credit:decimal(20,4),entry_type:string>>"
 
 
 def post_journal(final: DataFrame, bank: str = BANK) -> DataFrame:
@@ -36,9 +37,12 @@ def post_journal(final: DataFrame, bank: str = BANK) -> DataFrame:
     side2 = F.struct(F.lit(2).alias("side"),
                      F.when(out, F.lit(bank)).otherwise(F.col("account")).alias("account"),
                      zero.alias("debit"), size.alias("credit"), F.lit("Credit").alias("entry_type"))
-    posted = final.filter(F.col("account") != UNCATEGORIZED)
-    return posted.select("line_id", "ledger_id", "date", "description",
-                         F.inline(F.array(side1, side2))).select(*JOURNAL_COLUMNS)
+    # Pending rows generate no lines. A filter on the account would be pushed
+    # below the projection that computes it and repeat the categorizing
+    # expressions; an empty array keeps them evaluated once per row.
+    sides = F.when(F.col("account") != UNCATEGORIZED, F.array(side1, side2)).otherwise(
+        F.array().cast(_SIDES_TYPE))
+    return final.select("line_id", "ledger_id", "date", "description", F.inline(sides)).select(*JOURNAL_COLUMNS)
 
 
 def journal_listing(journal: DataFrame) -> DataFrame:

@@ -41,13 +41,14 @@ def _miss() -> Column:
     )
 
 
-def rule_match(description: Column, keywords: list[Keyword]) -> Column:
+def rule_match(upper_text: Column, keywords: list[Keyword]) -> Column:
     """struct(account, account_type, confidence, matched_keyword, rule_priority, keyword_position).
 
-    Case never matters: both sides are upper-cased (full Unicode). A null
-    description, or no occurring keyword, gives the Uncategorized miss.
+    `upper_text` is the upper-cased (full Unicode) description, computed
+    once by the caller; keywords are upper-cased too, so case never matters.
+    A null description, or no occurring keyword, gives the Uncategorized miss.
     """
-    text = F.upper(description)
+    text = upper_text
     chain = None
     for k in keywords:
         hit = F.struct(
@@ -65,8 +66,8 @@ def rule_match(description: Column, keywords: list[Keyword]) -> Column:
 
 def match_rules(clean: DataFrame, keywords: list[Keyword]) -> DataFrame:
     """Clean lines with their first-match rule fields, before any sign check."""
-    return clean.withColumn("_m", rule_match(F.col("description"), keywords)).select(
-        *clean.columns, "_m.*")
+    upper = clean.withColumn("_upper", F.upper(F.col("description")))
+    return upper.withColumn("_m", rule_match(F.col("_upper"), keywords)).select(*clean.columns, "_m.*")
 
 
 def sign_corrected(account: Column, amount: Column, chart: Chart) -> tuple[Column, Column]:

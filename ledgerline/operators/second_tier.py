@@ -18,9 +18,12 @@ from ledgerline.operators.config import Chart, Merchant
 from ledgerline.operators.rules import CATEGORIZED_COLUMNS, default_by_sign, sign_corrected
 
 
-def merchant_match(description: Column, merchants: list[Merchant]) -> Column:
-    """struct(merchant_keyword, account, merchant_priority) of the first entry that occurs, or null."""
-    text = F.upper(description)
+def merchant_match(upper_text: Column, merchants: list[Merchant]) -> Column:
+    """struct(merchant_keyword, account, merchant_priority) of the first entry that occurs, or null.
+
+    `upper_text` is the upper-cased description, computed once by the caller.
+    """
+    text = upper_text
     chain = None
     for m in merchants:
         hit = F.struct(F.lit(m.keyword).alias("merchant_keyword"), F.lit(m.account).alias("account"),
@@ -35,7 +38,8 @@ def merchant_match(description: Column, merchants: list[Merchant]) -> Column:
 def match_merchants(pending: DataFrame, merchants: list[Merchant]) -> DataFrame:
     """Per pending line: the merchant hit ('medium'), or the sign default ('low')."""
     fallback, _ = default_by_sign(F.col("amount"))
-    return (pending.withColumn("_m", merchant_match(F.col("description"), merchants))
+    return (pending.withColumn("_upper", F.upper(F.col("description")))
+            .withColumn("_m", merchant_match(F.col("_upper"), merchants))
             .select("line_id",
                     F.col("_m.merchant_keyword").alias("merchant_keyword"),
                     F.col("_m.merchant_priority").alias("merchant_priority"),
@@ -81,7 +85,8 @@ def resolve_pending(categorized: DataFrame, merchants: list[Merchant], chart: Ch
     """Settle pending lines with the merchant table, falling back to the amount's sign."""
     pending = F.col("account") == UNCATEGORIZED
     # The lookup runs only for pending rows, once, into its own column.
-    looked_up = categorized.withColumn("_hit", F.when(pending, merchant_match(F.col("description"), merchants)))
+    looked_up = (categorized.withColumn("_upper", F.when(pending, F.upper(F.col("description"))))
+                 .withColumn("_hit", F.when(pending, merchant_match(F.col("_upper"), merchants))))
     fallback, _ = default_by_sign(F.col("amount"))
     answer = F.coalesce(F.col("_hit.account"), fallback)
     confidence = F.when(F.col("_hit").isNotNull(), F.lit(MEDIUM)).otherwise(F.lit(LOW))
