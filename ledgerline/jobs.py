@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from ledgerline.constants import LOW
 from ledgerline.operators import (
-    audit, cleaning, journal, model_batches, model_log, overrides, reports, review, rules, second_tier,
+    audit, classifier, cleaning, journal, model_batches, model_log, overrides, reports, review, rules,
+    second_tier,
 )
 from ledgerline.operators.config import read_chart, read_rule_keywords
 from ledgerline.operators.rules import CATEGORIZED_COLUMNS
 from ledgerline.plans.books import BookRun
 from ledgerline.plans import model_rounds
 from ledgerline.plans.landing import LandingLoader
-from ledgerline.sources import exports
+from ledgerline.plans.refresh import LedgerReports
+from ledgerline.sources import csv_export, exports
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import load_inputs
 from ledgerline.streaming import lines as lines_stream
@@ -470,3 +472,28 @@ def stream_import_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame
     agg = lines_stream.import_quality_stream(lines_stream.cleaned_stream(lines, run.inputs.ledgers))
     lines_stream.start_change_table(agg, run.store.path("changes"), run.store.path("_checkpoint")).awaitTermination()
     return lines_stream.current_import_quality(spark, run.store.path("changes"))
+
+
+# Incremental reports, classifier, export ---------------------------------------------
+
+
+def refresh_ledger_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring the stored trial balances up to date with the lines and corrections received."""
+    run = BookRun.open(spark, tables_dir, "refresh_ledger_reports")
+    reports_store = LedgerReports(spark, run.store.path("ledger_reports"))
+    return reports_store.refresh(run.inputs.bank_lines, run.inputs.ledgers, run.inputs.corrections,
+                                 run.keywords, run.merchants, run.chart)
+
+
+def account_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn accounts from rule-categorized lines; predict held-out and pending lines."""
+    run = BookRun.open(spark, tables_dir, "account_classifier")
+    return run.store.save(classifier.account_classifier(run.categorized), "predictions")
+
+
+def export_categorized_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the final categorized lines as a CSV folder and return it read back."""
+    run = BookRun.open(spark, tables_dir, "export_categorized")
+    path = run.store.path("export_csv")
+    csv_export.write_export(run.final, path)
+    return csv_export.read_export(spark, path)
