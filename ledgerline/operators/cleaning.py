@@ -20,11 +20,18 @@ from ledgerline.functions.text import is_missing_token, known_text
 
 CLEAN_COLUMNS = ["line_id", "ledger_id", "date", "description", "amount"]
 AMOUNT_FIELDS = ("amount_text", "debit_text", "credit_text")
+RAW_FIELDS = ["line_id", "ledger_id", "layout", "date_text", "description", *AMOUNT_FIELDS]
 
 
-def distinct_lines(bank_lines: DataFrame) -> DataFrame:
-    """One row per line_id: a redelivered line is identical in every column."""
-    return bank_lines.dropDuplicates(["line_id"])
+def distinct_lines(bank_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per line_id, keeping `columns` (default: the fields cleaning reads).
+
+    A redelivered line is identical in every column, so a plain DISTINCT
+    over the kept columns removes copies. It plans as a hash aggregation
+    with map-side partial de-duplication; dropping duplicates by key alone
+    would keep `first()` of every string column and fall back to sorting.
+    """
+    return bank_lines.select(*(columns or RAW_FIELDS)).distinct()
 
 
 def with_date_order(lines: DataFrame, ledgers: DataFrame) -> DataFrame:

@@ -60,8 +60,11 @@ class BookRun:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Clean transactions: line_id, ledger_id, date, description, amount."""
-        return self.store.save(cleaning.kept_lines(self.cleaned), "clean_lines")
+        """Clean transactions: line_id, ledger_id, date, description, amount.
+
+        A filter over the persisted cleaned table: nothing is recomputed.
+        """
+        return cleaning.kept_lines(self.cleaned)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -74,7 +77,7 @@ class BookRun:
 
     def ingest(self) -> DataFrame:
         """Write clean lines, quarantine and quality counts; return the clean lines."""
-        clean = self.clean
+        clean = self.store.save(self.clean, "clean_lines")
         _ = self.quarantine, self.quality
         return clean
 

@@ -221,6 +221,7 @@ FROM (SELECT ledger_id, account, sum(debit) AS d, sum(credit) AS c FROM ({journa
 
 
 RULES_ONLY_TRIAL_BALANCE = balances_of(journal_of(f"SELECT * FROM ({CATEGORIZED})"))
+SECOND_TIER_TRIAL_BALANCE = balances_of(journal_of(RESOLVED))
 JOURNAL = journal_of(FINAL)
 TRIAL_BALANCE = balances_of(JOURNAL)
 COMPARE_STAGES = (f"SELECT 'rules' AS stage, * FROM ({RULES_ONLY_TRIAL_BALANCE}) UNION ALL "
@@ -252,3 +253,256 @@ RESOLVE_PENDING = RESOLVED
 APPLY_OVERRIDES = FINAL
 POST_JOURNAL = JOURNAL
 CLOSE_BOOKS = TRIAL_BALANCE
+
+# Rules and second tier ----------------------------------------------------------------
+
+MATCH_RULES = f"""
+SELECT line_id, rule_account AS account, rule_type AS account_type,
+       CASE WHEN rule_priority IS NULL THEN 'low' ELSE 'high' END AS confidence, matched_keyword
+FROM ({RULE_MATCH})
+"""
+CORRECT_RULE_SIGNS = (f"SELECT line_id, ledger_id, amount, matched_keyword, rule_account, account, account_type "
+                      f"FROM ({CATEGORIZED}) WHERE sign_corrected")
+DEFAULT_BY_SIGN = (f"SELECT line_id, amount, CASE WHEN amount >= 0 THEN 'Other Income' ELSE 'Other Expense' END "
+                   f"AS account, CASE WHEN amount >= 0 THEN 'REVENUE' ELSE 'EXPENSE' END AS account_type, "
+                   f"'low' AS confidence FROM ({SPLIT_PENDING})")
+MERCHANT_MATCH = f"""
+WITH p AS ({SPLIT_PENDING}),
+hits AS (
+  SELECT p.line_id, m.priority, m.keyword, m.account,
+         row_number() OVER (PARTITION BY p.line_id ORDER BY m.priority) AS rn
+  FROM p JOIN merchant_map m ON contains(upper(p.description), upper(m.keyword))
+)
+SELECT p.line_id, p.amount, h.priority AS merchant_priority, h.keyword AS merchant_keyword,
+       coalesce(h.account, CASE WHEN p.amount >= 0 THEN 'Other Income' ELSE 'Other Expense' END) AS account,
+       CASE WHEN h.account IS NULL THEN 'low' ELSE 'medium' END AS confidence
+FROM p LEFT JOIN (SELECT * FROM hits WHERE rn = 1) h USING (line_id)
+"""
+MATCH_MERCHANTS = f"SELECT line_id, merchant_keyword, account, confidence FROM ({MERCHANT_MATCH})"
+MERCHANT_HIT_COUNTS = f"""
+SELECT m.priority, m.keyword, m.account, count(h.line_id) AS hits,
+       CAST(coalesce(sum(h.amount), 0) AS DECIMAL(30,4)) AS amount_total
+FROM merchant_map m LEFT JOIN ({MERCHANT_MATCH}) h ON h.merchant_priority = m.priority
+GROUP BY ALL
+"""
+RULE_HIT_COUNTS = f"""
+WITH kw AS (SELECT priority, unnest(keywords) AS keyword, generate_subscripts(keywords, 1) AS position
+            FROM keyword_rules),
+c AS ({CATEGORIZED})
+SELECT kw.priority, kw.position, kw.keyword, count(c.line_id) AS hits,
+       count(*) FILTER (WHERE c.sign_corrected) AS sign_corrected
+FROM kw LEFT JOIN c ON c.rule_priority = kw.priority AND c.keyword_position = kw.position
+WHERE kw.keyword IS NOT NULL
+GROUP BY ALL
+"""
+
+# Corrections -------------------------------------------------------------------------
+
+INVALID_CORRECTIONS = """
+SELECT correction_id, line_id, new_account, reviewer,
+       CASE WHEN new_account IS NULL OR new_account = '' THEN 'blank'
+            WHEN new_account NOT IN (SELECT account FROM chart_accounts) THEN 'not_in_chart'
+            ELSE 'unknown_line' END AS reason
+FROM corrections
+WHERE new_account IS NULL OR new_account = ''
+   OR new_account NOT IN (SELECT account FROM chart_accounts)
+   OR line_id NOT IN (SELECT line_id FROM bank_lines)
+"""
+RESOLVE_ACCOUNT_TYPE = """
+SELECT new_account AS account,
+       CASE WHEN new_account IN (SELECT account FROM chart_accounts WHERE account_type = 'REVENUE')
+            THEN 'REVENUE' ELSE 'EXPENSE' END AS account_type,
+       new_account IN (SELECT account FROM chart_accounts) AS in_chart, count(*) AS uses
+FROM corrections WHERE new_account IS NOT NULL GROUP BY new_account
+"""
+REVIEWER_ACTIVITY = f"""
+WITH inv AS ({INVALID_CORRECTIONS}),
+win AS (SELECT w.correction_id FROM ({WINNING_CORRECTIONS}) w
+        WHERE w.line_id IN (SELECT line_id FROM bank_lines))
+SELECT reviewer, count(*) AS corrections,
+       count_if(correction_id IN (SELECT correction_id FROM inv)) AS invalid,
+       count(DISTINCT line_id) AS lines,
+       count_if(correction_id IN (SELECT correction_id FROM win)) AS winning,
+       min(made_at) AS first_at, max(made_at) AS last_at
+FROM corrections GROUP BY reviewer
+"""
+
+# Journal and reports -------------------------------------------------------------------
+
+JOURNAL_LISTING = f"""
+SELECT line_id, side, ledger_id, date, description, account,
+       CASE WHEN debit = 0 THEN NULL ELSE debit END AS debit,
+       CASE WHEN credit = 0 THEN NULL ELSE credit END AS credit
+FROM ({JOURNAL}) WHERE debit > 0 OR credit > 0
+"""
+BALANCE_CHECK = f"""
+SELECT ledger_id, CAST(sum(debit) AS DECIMAL(30,4)) AS total_debit, CAST(sum(credit) AS DECIMAL(30,4)) AS total_credit,
+       CAST(abs(sum(debit) - sum(credit)) AS DECIMAL(30,4)) AS difference,
+       abs(sum(debit) - sum(credit)) < 0.01 AS balanced
+FROM ({JOURNAL}) GROUP BY ledger_id
+"""
+MONTHLY_TRIAL_BALANCE = f"""
+SELECT ledger_id, month, account, {bround2('d')} AS debit, {bround2('c')} AS credit, {bround2('d - c')} AS balance
+FROM (SELECT ledger_id, CAST(date_trunc('month', date) AS DATE) AS month, account, sum(debit) AS d, sum(credit) AS c
+      FROM ({JOURNAL}) GROUP BY ALL)
+"""
+PNL_BY_ACCOUNT = f"""
+SELECT ledger_id, account_type, account, CAST(sum(amount) AS DECIMAL(30,4)) AS signed_amount,
+       CAST(abs(sum(amount)) AS DECIMAL(30,4)) AS amount
+FROM ({FINAL}) WHERE account_type IN ('REVENUE', 'EXPENSE') GROUP BY ALL
+"""
+PNL_TOTALS = f"""
+WITH l AS ({PNL_BY_ACCOUNT}), led AS (SELECT DISTINCT ledger_id FROM ({FINAL})),
+t AS (
+  SELECT led.ledger_id,
+         CAST(coalesce(sum(CASE WHEN l.account_type = 'REVENUE' THEN l.amount END), 0) AS DECIMAL(30,4)) AS revenue,
+         CAST(coalesce(sum(CASE WHEN l.account_type = 'EXPENSE' THEN l.amount END), 0) AS DECIMAL(30,4)) AS expenses
+  FROM led LEFT JOIN l USING (ledger_id) GROUP BY led.ledger_id
+)
+SELECT ledger_id, revenue, expenses, CAST(revenue - expenses AS DECIMAL(30,4)) AS net,
+       CASE WHEN revenue - expenses >= 0 THEN 'Profit' ELSE 'Loss' END AS result
+FROM t
+"""
+HEADLINE_METRICS = f"""
+WITH t AS (
+  SELECT ledger_id,
+         CAST(coalesce(sum(CASE WHEN account_type = 'REVENUE' THEN amount END), 0) AS DECIMAL(30,4)) AS revenue,
+         CAST(abs(coalesce(sum(CASE WHEN account_type = 'EXPENSE' THEN amount END), 0)) AS DECIMAL(30,4)) AS expenses
+  FROM ({FINAL}) GROUP BY ledger_id
+)
+SELECT ledger_id, revenue, expenses, CAST(revenue - expenses AS DECIMAL(30,4)) AS net,
+       CASE WHEN revenue - expenses >= 0 THEN 'Profit' ELSE 'Loss' END AS result
+FROM t
+"""
+PNL_SUMMARY = f"""
+SELECT ledger_id, 'Revenue' AS category, revenue AS amount FROM ({PNL_TOTALS})
+UNION ALL SELECT ledger_id, 'Expenses', CAST(-expenses AS DECIMAL(30,4)) FROM ({PNL_TOTALS})
+UNION ALL SELECT ledger_id, 'Net Profit', net FROM ({PNL_TOTALS})
+"""
+MONTHLY_PNL = f"""
+WITH f AS (SELECT *, CAST(date_trunc('month', date) AS DATE) AS month FROM ({FINAL})),
+acct AS (SELECT ledger_id, month, account_type, account, abs(sum(amount)) AS amount
+         FROM f WHERE account_type IN ('REVENUE', 'EXPENSE') GROUP BY ALL),
+t AS (
+  SELECT m.ledger_id, m.month,
+         CAST(coalesce(sum(CASE WHEN a.account_type = 'REVENUE' THEN a.amount END), 0) AS DECIMAL(30,4)) AS revenue,
+         CAST(coalesce(sum(CASE WHEN a.account_type = 'EXPENSE' THEN a.amount END), 0) AS DECIMAL(30,4)) AS expenses
+  FROM (SELECT DISTINCT ledger_id, month FROM f) m LEFT JOIN acct a USING (ledger_id, month)
+  GROUP BY m.ledger_id, m.month
+)
+SELECT ledger_id, month, revenue, expenses, CAST(revenue - expenses AS DECIMAL(30,4)) AS net,
+       CASE WHEN revenue - expenses >= 0 THEN 'Profit' ELSE 'Loss' END AS result
+FROM t
+"""
+COVERAGE = f"""
+WITH c AS (SELECT ledger_id, count(*) AS total, count_if(account <> 'Uncategorized') AS rules_categorized
+           FROM ({CATEGORIZED}) GROUP BY ledger_id),
+f AS (SELECT ledger_id, count_if(categorized_by = 'Rules') AS by_rules, count_if(categorized_by = 'AI') AS by_ai,
+             count_if(categorized_by = 'Manual') AS manual, count_if(account = 'Uncategorized') AS uncategorized
+      FROM ({FINAL}) GROUP BY ledger_id)
+SELECT ledger_id, total, rules_categorized, total - rules_categorized AS pending_after_rules,
+       by_rules, by_ai, manual, uncategorized,
+       CAST(CASE WHEN abs(rules_categorized * 1000.0 / total - trunc(rules_categorized * 1000.0 / total)) = 0.5
+                 THEN (trunc(rules_categorized * 1000.0 / total)
+                       + CASE WHEN CAST(trunc(rules_categorized * 1000.0 / total) AS BIGINT) % 2 = 0 THEN 0 ELSE 1 END)
+                      / 10
+                 ELSE round(rules_categorized * 100.0 / total, 1) END AS DECIMAL(4,1)) AS pct_rules
+FROM c JOIN f USING (ledger_id)
+"""
+BANK_BALANCE_CHECK = f"""
+WITH tb AS ({TRIAL_BALANCE}),
+b AS (SELECT ledger_id, CAST(coalesce(sum(CASE WHEN account = 'Bank' THEN balance END), 0) AS DECIMAL(28,2)) AS bank_balance
+      FROM tb GROUP BY ledger_id),
+s AS (SELECT ledger_id, sum(amount) AS total FROM ({FINAL})
+      WHERE account NOT IN ('Uncategorized', 'Bank') GROUP BY ledger_id)
+SELECT b.ledger_id, b.bank_balance, {bround2('coalesce(s.total, 0)')} AS settled_sum,
+       CAST(b.bank_balance - {bround2('coalesce(s.total, 0)')} AS DECIMAL(28,2)) AS difference
+FROM b LEFT JOIN s USING (ledger_id)
+"""
+UNUSED_ACCOUNTS = f"""
+WITH tb AS ({TRIAL_BALANCE})
+SELECT l.ledger_id, c.account, c.account_type
+FROM (SELECT DISTINCT ledger_id FROM tb) l CROSS JOIN chart_accounts c
+WHERE NOT EXISTS (SELECT 1 FROM tb WHERE tb.ledger_id = l.ledger_id AND tb.account = c.account)
+"""
+LEDGER_ACTIVITY = f"""
+WITH c AS ({CLEAN_LINES})
+SELECT l.ledger_id, l.ledger_name, count(c.line_id) AS lines, min(c.date) AS first_date, max(c.date) AS last_date,
+       CAST(coalesce(sum(CASE WHEN c.amount > 0 THEN c.amount END), 0) AS DECIMAL(30,4)) AS money_in,
+       CAST(coalesce(sum(CASE WHEN c.amount < 0 THEN -c.amount END), 0) AS DECIMAL(30,4)) AS money_out,
+       CAST(coalesce(sum(CASE WHEN c.amount > 0 THEN c.amount END), 0)
+            - coalesce(sum(CASE WHEN c.amount < 0 THEN -c.amount END), 0) AS DECIMAL(30,4)) AS net
+FROM ledgers l LEFT JOIN c USING (ledger_id) GROUP BY l.ledger_id, l.ledger_name
+"""
+
+# Audits and review ---------------------------------------------------------------------
+
+REDELIVERED_LINES = ("SELECT line_id, any_value(ledger_id) AS ledger_id, count(*) AS copies "
+                     "FROM bank_lines GROUP BY line_id HAVING count(*) > 1")
+PREVIEW = """
+SELECT line_id, source_file, line_no, date_text, description, amount_text, debit_text, credit_text
+FROM (SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY line_no, line_id) AS rn
+      FROM (SELECT * FROM bank_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1))
+WHERE rn <= 5
+"""
+NORMALIZE_EXPORT = f"""
+SELECT b.line_id, c.ledger_id, c.date, c.description, c.amount
+FROM bank_lines b JOIN ({CLEAN_LINES}) c USING (line_id)
+"""
+_NORM = r"trim(regexp_replace(upper({0}), '[\s\x{{00A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}\x{{0085}}\x{{001C}}-\x{{001F}}\x{{000B}}]+', ' ', 'g'))"
+
+
+def normalized(col: str) -> str:
+    # DuckDB's upper() maps characters one to one; full Unicode upper-casing
+    # turns the sharp s into "SS", so that one special case is spelled out.
+    return _NORM.format(f"replace({col}, 'ß', 'ss')")
+
+
+POSSIBLE_DUPLICATE_TRANSACTIONS = f"""
+SELECT ledger_id, date, amount, {normalized('description')} AS description, count(*) AS lines,
+       list_sort(list(line_id)) AS line_ids
+FROM ({CLEAN_LINES}) GROUP BY ALL HAVING count(*) >= 2
+"""
+LATE_LINES = f"""
+SELECT c.line_id, c.ledger_id, c.date, r.received_at,
+       CAST(CAST(r.received_at AT TIME ZONE 'UTC' AS DATE) - c.date AS INTEGER) AS days_late
+FROM ({CLEAN_LINES}) c JOIN (SELECT DISTINCT line_id, received_at FROM bank_lines) r USING (line_id)
+WHERE CAST(r.received_at AT TIME ZONE 'UTC' AS DATE) - c.date > 30
+"""
+DATE_FORMAT_PROFILE = f"SELECT ledger_id, fmt, count(*) AS lines FROM ({CLEANED_LINES}) GROUP BY ALL"
+AMOUNT_PARSE_FAILURES = f"""
+WITH d AS (SELECT * FROM bank_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1),
+cells AS (
+  SELECT ledger_id, 'amount_text' AS field, amount_text AS text FROM d
+  UNION ALL SELECT ledger_id, 'debit_text', debit_text FROM d
+  UNION ALL SELECT ledger_id, 'credit_text', credit_text FROM d
+)
+SELECT ledger_id, field, text, count(*) AS cells FROM cells WHERE {bad_text('text')} GROUP BY ALL
+"""
+TOP_UNCATEGORIZED_DESCRIPTIONS = f"""
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, description) AS INTEGER) AS rank, * FROM (
+  SELECT {normalized('description')} AS description, count(*) AS lines, count(DISTINCT ledger_id) AS ledgers,
+         CAST(sum(amount) AS DECIMAL(30,4)) AS amount_total
+  FROM ({SPLIT_PENDING}) WHERE description IS NOT NULL GROUP BY 1
+) QUALIFY rank <= 100
+"""
+RUNNING_BANK_BALANCE = f"""
+SELECT line_id, ledger_id, date, amount,
+       CAST(sum(CASE WHEN account = 'Bank' THEN 0 ELSE amount END)
+            OVER (PARTITION BY ledger_id ORDER BY date, line_id ROWS UNBOUNDED PRECEDING) AS DECIMAL(30,4))
+         AS bank_running
+FROM ({FINAL})
+"""
+FLAG_FOR_REVIEW = f"""
+SELECT line_id, ledger_id, account, confidence,
+       CASE WHEN categorized_by IN ('AI', 'Manual') THEN categorized_by ELSE 'Rules' END AS method,
+       CASE coalesce(confidence, 'low') WHEN 'low' THEN 'review' WHEN 'medium' THEN 'check' ELSE 'ok' END
+         AS review_status
+FROM ({FINAL})
+"""
+REVIEW_QUEUE = f"""
+SELECT ledger_id, CAST(rank AS INTEGER) AS rank, line_id, date, description, amount, account, confidence FROM (
+  SELECT *, row_number() OVER (PARTITION BY ledger_id ORDER BY abs(amount) DESC, line_id) AS rank
+  FROM ({FINAL}) WHERE coalesce(confidence, 'low') = 'low'
+) WHERE rank <= 50
+"""
