@@ -1,9 +1,11 @@
 """Reading the small configuration tables into the driver, with a size bound.
 
 The chart, the keyword rules and the merchant table are configuration, not
-data: a few dozen rows each. The categorizers compile them into one column
-expression, so they are read once on the driver. Reading is bounded: a table
-beyond `MAX_CONFIG_ROWS` rows is refused rather than collected.
+data: usually a few dozen rows each, at most a few hundred thousand. The
+categorizers compile them into a column expression (or, for long keyword
+lists, an automaton shipped with the function), so they are read once on the
+driver. Reading is bounded: a table beyond `MAX_CONFIG_ROWS` rows is refused
+rather than collected.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.constants import ASSET, EXPENSE, REVENUE
 
-MAX_CONFIG_ROWS = 5000
+MAX_CONFIG_ROWS = 200_000
 
 
 def bounded_collect(df: DataFrame, what: str) -> list:

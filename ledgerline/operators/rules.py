@@ -4,7 +4,9 @@ The rules are compiled into one CASE WHEN chain over the upper-cased
 description, ordered by (priority, keyword position): the first branch that
 hits is the lowest-priority rule with an occurring keyword, and within it the
 first listed keyword that occurs. The chain runs inside whole-stage codegen
-with no shuffle and no join; CASE WHEN stops at the first hit.
+with no shuffle and no join; CASE WHEN stops at the first hit. Rule tables
+with more keywords than `keyword_index.CHAIN_LIMIT` use an Aho-Corasick
+automaton instead, with the same first-match result.
 
 The match result is built once as a struct. Filtering on it directly would
 let the optimizer push the filter below the projection and evaluate the
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerline.constants import (
     BY_RULES, EXPENSE, HIGH, LOW, OTHER_EXPENSE, OTHER_INCOME, REVENUE, UNCATEGORIZED,
 )
+from ledgerline.operators import keyword_index
 from ledgerline.operators.config import Chart, Keyword
 
 RULE_MATCH_FIELDS = "account string, account_type string, confidence string, matched_keyword string, " \
@@ -48,18 +51,20 @@ def rule_match(upper_text: Column, keywords: list[Keyword]) -> Column:
     once by the caller; keywords are upper-cased too, so case never matters.
     A null description, or no occurring keyword, gives the Uncategorized miss.
     """
-    text = upper_text
+    hits = [F.struct(
+        F.lit(k.account).alias("account"),
+        F.lit(k.account_type).cast("string").alias("account_type"),
+        F.lit(HIGH).alias("confidence"),
+        F.lit(k.keyword_upper).alias("matched_keyword"),
+        F.lit(k.priority).cast("int").alias("rule_priority"),
+        F.lit(k.position).cast("int").alias("keyword_position"),
+    ) for k in keywords]
+    if len(keywords) > keyword_index.CHAIN_LIMIT:
+        index = keyword_index.first_hit_index(upper_text, [k.keyword_upper for k in keywords])
+        return F.coalesce(keyword_index.pick(index, hits), _miss())
     chain = None
-    for k in keywords:
-        hit = F.struct(
-            F.lit(k.account).alias("account"),
-            F.lit(k.account_type).cast("string").alias("account_type"),
-            F.lit(HIGH).alias("confidence"),
-            F.lit(k.keyword_upper).alias("matched_keyword"),
-            F.lit(k.priority).cast("int").alias("rule_priority"),
-            F.lit(k.position).cast("int").alias("keyword_position"),
-        )
-        cond = text.contains(k.keyword_upper)
+    for k, hit in zip(keywords, hits):
+        cond = upper_text.contains(k.keyword_upper)
         chain = F.when(cond, hit) if chain is None else chain.when(cond, hit)
     return _miss() if chain is None else chain.otherwise(_miss())
 

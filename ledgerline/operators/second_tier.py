@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.constants import BY_AI, EXPENSE, LOW, MEDIUM, REVENUE, UNCATEGORIZED
+from ledgerline.operators import keyword_index
 from ledgerline.operators.config import Chart, Merchant
 from ledgerline.operators.rules import CATEGORIZED_COLUMNS, default_by_sign, sign_corrected
 
@@ -23,15 +24,17 @@ def merchant_match(upper_text: Column, merchants: list[Merchant]) -> Column:
 
     `upper_text` is the upper-cased description, computed once by the caller.
     """
-    text = upper_text
+    hits = [F.struct(F.lit(m.keyword).alias("merchant_keyword"), F.lit(m.account).alias("account"),
+                     F.lit(m.priority).cast("int").alias("merchant_priority")) for m in merchants]
+    if not merchants:
+        return F.lit(None).cast("struct<merchant_keyword:string,account:string,merchant_priority:int>")
+    if len(merchants) > keyword_index.CHAIN_LIMIT:
+        index = keyword_index.first_hit_index(upper_text, [m.keyword_upper for m in merchants])
+        return keyword_index.pick(index, hits)
     chain = None
-    for m in merchants:
-        hit = F.struct(F.lit(m.keyword).alias("merchant_keyword"), F.lit(m.account).alias("account"),
-                       F.lit(m.priority).cast("int").alias("merchant_priority"))
-        cond = text.contains(m.keyword_upper)
+    for m, hit in zip(merchants, hits):
+        cond = upper_text.contains(m.keyword_upper)
         chain = F.when(cond, hit) if chain is None else chain.when(cond, hit)
-    if chain is None:
-        return F.lit(None).cast("struct<merchant_keyword:string,account:string,merchant_priority:int>")
     return chain
 
 

@@ -137,3 +137,16 @@ def test_balance_check_tolerance(spark):
         return journal.balance_check(j).collect()[0]["balanced"]
     assert check("10.00", "9.99") is False
     assert check("10.00", "9.995") is True
+
+
+def test_large_keyword_tables_use_the_automaton_with_the_same_result(spark, small_dir, monkeypatch):
+    from ledgerline.operators import keyword_index
+    from ledgerline.plans.books import BookRun
+    run = BookRun.open(spark, small_dir, "automaton_test")
+    chained = second_tier.resolve_pending(rules.categorize(run.clean, run.keywords, run.chart),
+                                          run.merchants, run.chart).collect()
+    monkeypatch.setattr(keyword_index, "CHAIN_LIMIT", 0)
+    categorized = rules.categorize(run.clean, run.keywords, run.chart)
+    assert "ArrowEvalPython" in categorized._jdf.queryExecution().executedPlan().toString()
+    automaton = second_tier.resolve_pending(categorized, run.merchants, run.chart).collect()
+    assert sorted(chained) == sorted(automaton)
