@@ -172,7 +172,7 @@ def reviewer_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rules_only_trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trial balance of every ledger after keyword rules alone."""
     run = BookRun.open(spark, tables_dir, "rules_only_trial_balance")
-    return journal.trial_balance(run.rules_only_journal())
+    return journal.trial_balance(run.rules_only_journal(persisted=False))
 
 
 def compare_stages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

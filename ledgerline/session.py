@@ -13,9 +13,12 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, app_name: str = "ledgerline",
-                  extra: dict | None = None) -> SparkSession:
+                  driver_memory: str = "8g", extra: dict | None = None) -> SparkSession:
+    """A session for local runs. `driver_memory` sizes the single JVM of local
+    mode (it only applies when this call starts the JVM)."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
