@@ -285,8 +285,7 @@ def possible_duplicate_transactions_job(spark: SparkSession, tables_dir: str) ->
 
 
 def late_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    run = BookRun.open(spark, tables_dir, "late_lines")
-    return audit.late_lines(run.clean, run.inputs.bank_lines)
+    return audit.late_lines(BookRun.open(spark, tables_dir, "late_lines").cleaned)
 
 
 def date_format_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:

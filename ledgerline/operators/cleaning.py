@@ -20,7 +20,7 @@ from ledgerline.functions.text import is_missing_token, known_text
 
 CLEAN_COLUMNS = ["line_id", "ledger_id", "date", "description", "amount"]
 AMOUNT_FIELDS = ("amount_text", "debit_text", "credit_text")
-RAW_FIELDS = ["line_id", "ledger_id", "layout", "date_text", "description", *AMOUNT_FIELDS]
+RAW_FIELDS = ["line_id", "ledger_id", "layout", "date_text", "description", *AMOUNT_FIELDS, "received_at"]
 
 
 def distinct_lines(bank_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -108,15 +108,16 @@ def correct_rule_signs(matched: DataFrame, chart: Chart) -> DataFrame:
     }).drop("_wrong")
 
 
-def categorize(clean: DataFrame, keywords: list[Keyword], chart: Chart) -> DataFrame:
+def categorize(clean: DataFrame, keywords: list[Keyword], chart: Chart, carry: tuple[str, ...] = ()) -> DataFrame:
     """Rules then sign correction; every row is labelled 'Rules'.
 
     Besides the categorized columns, keeps rule_priority, keyword_position,
-    rule_account and sign_corrected for the rule audits.
+    rule_account and sign_corrected for the rule audits, and any `carry`
+    columns of the input.
     """
     out = correct_rule_signs(match_rules(clean, keywords), chart)
     return out.withColumn("categorized_by", F.lit(BY_RULES)).select(
-        *CATEGORIZED_COLUMNS, "rule_priority", "keyword_position", "rule_account", "sign_corrected")
+        *CATEGORIZED_COLUMNS, "rule_priority", "keyword_position", "rule_account", "sign_corrected", *carry)
 
 
 def split_pending(categorized: DataFrame) -> tuple[DataFrame, DataFrame]:

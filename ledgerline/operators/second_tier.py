@@ -71,10 +71,11 @@ def settle(answer_account: Column, answer_confidence: Column, amount: Column, ch
                     answer_confidence.alias("confidence"))
 
 
-def merge_settled(categorized: DataFrame, settled: Column) -> DataFrame:
+def merge_settled(categorized: DataFrame, settled: Column, carry: tuple[str, ...] = ()) -> DataFrame:
     """Replace the pending rows' account fields with `settled`; other rows unchanged."""
     pending = F.col("account") == UNCATEGORIZED
     return categorized.withColumn("_s", F.when(pending, settled)).select(
+        *carry,
         "line_id", "ledger_id", "date", "description", "amount",
         F.when(pending, F.col("_s.account")).otherwise(F.col("account")).alias("account"),
         F.when(pending, F.col("_s.account_type")).otherwise(F.col("account_type")).alias("account_type"),
@@ -84,8 +85,12 @@ def merge_settled(categorized: DataFrame, settled: Column) -> DataFrame:
     )
 
 
-def resolve_pending(categorized: DataFrame, merchants: list[Merchant], chart: Chart) -> DataFrame:
-    """Settle pending lines with the merchant table, falling back to the amount's sign."""
+def resolve_pending(categorized: DataFrame, merchants: list[Merchant], chart: Chart,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
+    """Settle pending lines with the merchant table, falling back to the amount's sign.
+
+    Returns the categorized columns, plus any `carry` columns of the input.
+    """
     pending = F.col("account") == UNCATEGORIZED
     # The lookup runs only for pending rows, once, into its own column.
     looked_up = (categorized.withColumn("_upper", F.when(pending, F.upper(F.col("description"))))
@@ -93,5 +98,5 @@ def resolve_pending(categorized: DataFrame, merchants: list[Merchant], chart: Ch
     fallback, _ = default_by_sign(F.col("amount"))
     answer = F.coalesce(F.col("_hit.account"), fallback)
     confidence = F.when(F.col("_hit").isNotNull(), F.lit(MEDIUM)).otherwise(F.lit(LOW))
-    return merge_settled(looked_up, settle(answer, confidence, F.col("amount"), chart)).select(
-        *CATEGORIZED_COLUMNS)
+    return merge_settled(looked_up, settle(answer, confidence, F.col("amount"), chart), carry).select(
+        *CATEGORIZED_COLUMNS, *carry)

@@ -11,6 +11,12 @@ under the run's folder, then read back. Later stages and all reports read
 the written table: the rule and merchant chains never run twice, lineage is
 cut at every stage (a lost executor recomputes one stage, not the flow),
 and every report of a run agrees on the same categorized lines.
+
+Stages a job never reads twice are not written: when only the final lines
+are wanted, rules, merchants and corrections run in the stage that writes
+them. The categorized table is always written before anything filters on
+its account (the pending lines), since a filter on the match result would be
+pushed below it and repeat the match.
 """
 
 from __future__ import annotations
@@ -26,17 +32,23 @@ from ledgerline.sources.tables import BookInputs, load_inputs
 
 
 class BookRun:
-    """One run of the books over a folder of input tables."""
+    """One run of the books over a folder of input tables.
+
+    The second tier uses the merchant table unless a language-model `client`
+    (`client(prompt) -> (status, text)`) is given, in which case pending lines
+    are batched, scored with it and settled from its replies.
+    """
 
-    def __init__(self, spark: SparkSession, inputs: BookInputs, store: TableStore):
+    def __init__(self, spark: SparkSession, inputs: BookInputs, store: TableStore, client=None):
         self.spark = spark
         self.inputs = inputs
         self.store = store
+        self.client = client
 
     @classmethod
-    def open(cls, spark: SparkSession, tables_dir: str, label: str) -> BookRun:
+    def open(cls, spark: SparkSession, tables_dir: str, label: str, client=None) -> BookRun:
         """A run over `tables_dir` writing into a fresh folder of the work root."""
-        return cls(spark, load_inputs(spark, tables_dir), TableStore.fresh(spark, label))
+        return cls(spark, load_inputs(spark, tables_dir), TableStore.fresh(spark, label), client)
 
     # configuration -----------------------------------------------------
     @cached_property
@@ -91,16 +103,29 @@ class BookRun:
     def pending(self) -> DataFrame:
         return rules.split_pending(self.categorized)[0].select(*cleaning.CLEAN_COLUMNS)
 
+    def _categorized_for_next_stage(self) -> DataFrame:
+        """The written categorized table if this run wrote it, else its expression."""
+        if "categorized" in self.__dict__:
+            return self.categorized
+        return rules.categorize(self.clean, self.keywords, self.chart)
+
+    def _resolved_expression(self) -> DataFrame:
+        if self.client is None:
+            return second_tier.resolve_pending(self._categorized_for_next_stage(), self.merchants, self.chart)
+        from ledgerline.plans.model_rounds import settle_with_model
+        model_store = TableStore(self.spark, self.store.path("model"))
+        return settle_with_model(self.categorized, self.pending, self.chart, self.client, model_store)
+
     @cached_property
     def resolved(self) -> DataFrame:
-        """Rule misses settled by the merchant table (persisted)."""
-        df = second_tier.resolve_pending(self.categorized, self.merchants, self.chart)
-        return self.store.save(df, "resolved")
+        """Rule misses settled by the merchant table, or by the model client (persisted)."""
+        return self.store.save(self._resolved_expression(), "resolved")
 
     @cached_property
     def final(self) -> DataFrame:
         """Settled lines with reviewers' winning corrections merged (persisted)."""
-        df = overrides.apply_overrides(self.resolved, self.inputs.corrections, self.chart)
+        settled = self.resolved if "resolved" in self.__dict__ else self._resolved_expression()
+        df = overrides.apply_overrides(settled, self.inputs.corrections, self.chart)
         return self.store.save(df, "final")
 
     @cached_property

@@ -38,6 +38,15 @@ def score_pending(pending: DataFrame, chart: Chart, client: Callable[[str], tupl
     return scored.join(prompts.select("batch_key", "batch_id", "line_ids"), "batch_key")
 
 
+def settle_with_model(categorized: DataFrame, pending: DataFrame, chart: Chart, client: Callable[[str], tuple],
+                      store: TableStore, batch_size: int = 50,
+                      sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """All lines, pending ones settled by scoring them with `client` (calls written first)."""
+    scored = score_pending(pending, chart, client, store, batch_size, sleep)
+    log = model_batches.as_call_log(scored.drop("batch_id", "line_ids"), store.read("prompts"))
+    return model_log.resolve_with_model_log(categorized, log, chart)
+
+
 def _prompts_for(due: DataFrame, clean: DataFrame, chart: Chart) -> DataFrame:
     """Rebuild each due batch's prompt from its logged line_ids and the clean lines."""
     lines = due.select("batch_id", F.posexplode("line_ids").alias("pos", "line_id"))

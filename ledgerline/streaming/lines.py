@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.money import round_cents
 from ledgerline.operators import cleaning, journal, rules, second_tier
 from ledgerline.operators.config import Chart, Keyword, Merchant
 from ledgerline.operators.rules import CATEGORIZED_COLUMNS
@@ -61,19 +62,24 @@ def _settled(cleaned: DataFrame, keywords: list[Keyword], merchants: list[Mercha
 
 def categorized_stream(cleaned: DataFrame, keywords: list[Keyword], merchants: list[Merchant],
                        chart: Chart) -> DataFrame:
-    """Rows for the file sink: kept lines settled by rules and merchants, plus rejected lines' flags."""
-    kept = _settled(cleaned, keywords, merchants, chart).select(
-        *CATEGORIZED_COLUMNS,
-        *[F.lit(None).cast("boolean").alias(c) for c in ("missing_date", "missing_description", "missing_amount")],
-        F.lit(KEPT).alias("kind"))
-    rejected = cleaning.rejected_lines(cleaned).select(
+    """Rows for the file sink: kept lines settled by rules and merchants, rejected lines' flags.
+
+    One branch over the de-duplicated stream (so one de-duplication state):
+    every row goes through the rules and merchants, and the account fields
+    of rejected rows are blanked.
+    """
+    flags = ("missing_date", "missing_description", "missing_amount")
+    kept = ~(F.col("missing_date") | F.col("missing_description") | F.col("missing_amount"))
+    rows = cleaned.select("line_id", "ledger_id", "date", F.col("clean_description").alias("description"),
+                          F.col("clean_amount").alias("amount"), *flags,
+                          F.when(kept, F.lit(KEPT)).otherwise(F.lit(REJECTED)).alias("kind"))
+    carry = (*flags, "kind")
+    settled = second_tier.resolve_pending(rules.categorize(rows, keywords, chart, carry), merchants, chart, carry)
+    is_kept = F.col("kind") == KEPT
+    return settled.select(
         "line_id", "ledger_id",
-        *[F.lit(None).cast(t).alias(c) for c, t in (("date", "date"), ("description", "string"),
-                                                    ("amount", "decimal(20,4)"), ("account", "string"),
-                                                    ("account_type", "string"), ("confidence", "string"),
-                                                    ("matched_keyword", "string"), ("categorized_by", "string"))],
-        "missing_date", "missing_description", "missing_amount", F.lit(REJECTED).alias("kind"))
-    return kept.unionByName(rejected)
+        *[F.when(is_kept, F.col(c)).alias(c) for c in CATEGORIZED_COLUMNS[2:]],
+        *[F.when(~is_kept, F.col(c)).alias(c) for c in flags], "kind")
 
 
 def start_categorize_lines(spark: SparkSession, bank_lines_path: str, ledgers: DataFrame, keywords, merchants,
@@ -123,7 +129,6 @@ def trial_balance_stream(cleaned: DataFrame, keywords, merchants, chart: Chart)
 
 def current_trial_balance(spark: SparkSession, change_path: str) -> DataFrame:
     """The trial balance table from the stream's change table, rounded after subtracting."""
-    from ledgerline.functions.money import round_cents
     rows = latest_rows(spark, change_path, ["ledger_id", "account"])
     return rows.select("ledger_id", "account", round_cents(F.col("debit_sum")).alias("debit"),
                        round_cents(F.col("credit_sum")).alias("credit"),

@@ -99,18 +99,15 @@ def test_model_batches_cover_pending_once(spark, run):
     assert sample["prompt_line"].startswith(f"{sample['description_index']}. ")
 
 
-def test_scored_batches_settle_like_the_merchant_table(spark, run, scratch_dir):
-    from ledgerline.operators import model_log
-    from ledgerline.plans import model_rounds
-    from ledgerline.sources.store import TableStore
-    client = model_batches.MerchantTableModel(run.merchants)
-    scored = model_rounds.score_pending(run.pending, run.chart, client, TableStore(spark, scratch_dir))
-    assert {r["outcome"] for r in scored.select("outcome").distinct().collect()} == {"answered"}
-    log = model_batches.as_call_log(scored.drop("batch_id", "line_ids"),
-                                    TableStore(spark, scratch_dir).read("prompts"))
-    settled = model_log.resolve_with_model_log(run.categorized, log, run.chart)
-    by_merchants = {r["line_id"]: (r["account"], r["confidence"]) for r in run.resolved.collect()}
-    assert {r["line_id"]: (r["account"], r["confidence"]) for r in settled.collect()} == by_merchants
+def test_model_client_second_tier_settles_like_the_merchant_table(spark, small_dir):
+    client = model_batches.MerchantTableModel(BookRun.open(spark, small_dir, "client_probe").merchants)
+    by_model = BookRun.open(spark, small_dir, "model_tier", client=client)
+    by_merchants = BookRun.open(spark, small_dir, "merchant_tier")
+    settled = by_model.resolved
+    scored = by_model.store.read("model/scored")
+    assert {r[0] for r in scored.select("outcome").distinct().collect()} == {"answered"}
+    want = {r["line_id"]: (r["account"], r["confidence"]) for r in by_merchants.resolved.collect()}
+    assert {r["line_id"]: (r["account"], r["confidence"]) for r in settled.collect()} == want
 
 
 def test_jobs_without_reference_sql_run(spark, small_dir):
