@@ -35,16 +35,3 @@ def parse_date_columns(df, text: Column, date_order: Column, date_col: str = "da
         cond = F.col(k).isNotNull()
         fmt = F.when(cond, F.lit(tried[k][0])) if fmt is None else fmt.when(cond, F.lit(tried[k][0]))
     return out.withColumns({date_col: date, fmt_col: fmt}).drop(*names)
-
-
-def parse_date_with_format(text: Column, date_order: Column) -> Column:
-    """struct<date, fmt> of the first format that fits (single-expression form)."""
-    def chain(formats):
-        out = None
-        for name, shape, pattern in formats:
-            parsed = F.try_to_date(text, pattern)
-            cond = text.rlike(shape) & parsed.isNotNull()
-            value = F.struct(parsed.alias("date"), F.lit(name).alias("fmt"))
-            out = F.when(cond, value) if out is None else out.when(cond, value)
-        return out
-    return F.when(date_order == F.lit(MONTH_FIRST), chain(MONTH_FIRST_FORMATS)).otherwise(chain(DAY_FIRST_FORMATS))

@@ -24,9 +24,6 @@ from ledgerline.constants import (
 from ledgerline.operators import keyword_index
 from ledgerline.operators.config import Chart, Keyword
 
-RULE_MATCH_FIELDS = "account string, account_type string, confidence string, matched_keyword string, " \
-                    "rule_priority int, keyword_position int"
-
 CATEGORIZED_COLUMNS = [
     "line_id", "ledger_id", "date", "description", "amount",
     "account", "account_type", "confidence", "matched_keyword", "categorized_by",

@@ -25,7 +25,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, journal, overrides, rules, second_tier
 from ledgerline.operators.config import Chart, Keyword, Merchant
