@@ -17,7 +17,8 @@ A run settles only line_ids not seen before (redeliveries change nothing),
 then recomputes the trial balance of the changed ledgers alone: those with
 new lines, or with lines named by new corrections. Unchanged ledgers' rows
 are carried over; a changed ledger's rows are replaced whole, so accounts it
-no longer uses disappear. A run with no new input writes nothing.
+no longer uses disappear. A run that changes no ledger commits nothing, so
+the trial balance stays as it was (its empty input folders are never read).
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from ledgerline.sources.store import list_children, path_exists
 
 
 class LedgerReports:
+    """The stored trial balance of every ledger, kept in the folder `root`."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
