@@ -150,6 +150,8 @@ def rule_hit_counts(categorized: DataFrame, keywords: list[Keyword]) -> DataFram
     hits = (categorized.filter(F.col("rule_priority").isNotNull())
             .groupBy(F.col("rule_priority").alias("priority"), F.col("keyword_position").alias("position"))
             .agg(F.count(F.lit(1)).alias("hits"), F.count_if(F.col("sign_corrected")).alias("sign_corrected")))
+    # At most one row per rule keyword, and the rule table was read with a row
+    # bound (MAX_CONFIG_ROWS): a proven-small side, safe to broadcast.
     return (all_keywords.join(F.broadcast(hits), ["priority", "position"], "left")
             .select("priority", "position", "keyword",
                     F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
