@@ -170,9 +170,21 @@ def reviewer_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rules_only_trial_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trial balance of every ledger after keyword rules alone."""
-    run = BookRun.open(spark, tables_dir, "rules_only_trial_balance")
-    return journal.trial_balance(run.rules_only_journal(persisted=False))
+    """Trial balance of every ledger after keyword rules alone.
+
+    One pass: de-duplicate, clean, match rules and post in one stage, then
+    sum. Rejected lines stay in the stream and post nothing, so no filter is
+    pushed below the cleaning to evaluate it twice, and nothing but the
+    de-duplication and the small per-account sums is shuffled.
+    """
+    inp = load_inputs(spark, tables_dir)
+    keywords, chart = read_rule_keywords(inp.rules), read_chart(inp.chart)
+    cleaned = cleaning.cleaned_distinct_lines(inp.bank_lines, inp.ledgers, cleaning.CLEANING_FIELDS)
+    kept = ~(F.col("missing_date") | F.col("missing_description") | F.col("missing_amount"))
+    rows = cleaned.select("line_id", "ledger_id", "date", F.col("clean_description").alias("description"),
+                          F.col("clean_amount").alias("amount"), kept.alias("kept"))
+    categorized = rules.categorize(rows, keywords, chart, carry=("kept",))
+    return journal.trial_balance(journal.post_journal(categorized, only=F.col("kept")))
 
 
 def compare_stages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,18 +20,24 @@ from ledgerline.functions.text import is_missing_token, known_text
 
 CLEAN_COLUMNS = ["line_id", "ledger_id", "date", "description", "amount"]
 AMOUNT_FIELDS = ("amount_text", "debit_text", "credit_text")
-RAW_FIELDS = ["line_id", "ledger_id", "layout", "date_text", "description", *AMOUNT_FIELDS, "received_at"]
+CLEANING_FIELDS = ["line_id", "ledger_id", "layout", "date_text", "description", *AMOUNT_FIELDS]
+RAW_FIELDS = [*CLEANING_FIELDS, "received_at"]
 
 
 def distinct_lines(bank_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One row per line_id, keeping `columns` (default: the fields cleaning reads).
-
-    A redelivered line is identical in every column, so a plain DISTINCT
-    over the kept columns removes copies. It plans as a hash aggregation
-    with map-side partial de-duplication; dropping duplicates by key alone
-    would keep `first()` of every string column and fall back to sorting.
+    """One row per line_id, keeping `columns` (default: the fields cleaning reads, and arrival time).
+
+    A redelivered line is identical in every column, so DISTINCT over the
+    kept columns removes copies. The lines are first hash-partitioned on
+    line_id alone, which already places all copies of a line together: the
+    DISTINCT then runs within each partition as a hash aggregation, with no
+    second shuffle and no hashing of long text columns for placement.
+    Copies usually arrive in different files, so a map-side partial
+    de-duplication before the shuffle would rarely remove anything.
+    Dropping duplicates by key alone would keep `first()` of every string
+    column, which plans as a sort aggregation.
     """
-    return bank_lines.select(*(columns or RAW_FIELDS)).distinct()
+    return bank_lines.select(*(columns or RAW_FIELDS)).repartition("line_id").distinct()
 
 
 def with_date_order(lines: DataFrame, ledgers: DataFrame) -> DataFrame:
@@ -114,9 +120,9 @@ def import_quality(cleaned: DataFrame) -> DataFrame:
         "skipped", (F.col("lines") - F.col("skipped")).alias("kept"), "bad_amount_text")
 
 
-def cleaned_distinct_lines(bank_lines: DataFrame, ledgers: DataFrame) -> DataFrame:
+def cleaned_distinct_lines(bank_lines: DataFrame, ledgers: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """De-duplicated lines with their ledger's date order and cleaned fields."""
-    return clean_fields(with_date_order(distinct_lines(bank_lines), ledgers))
+    return clean_fields(with_date_order(distinct_lines(bank_lines, columns), ledgers))
 
 
 def parse_dates(cleaned: DataFrame) -> DataFrame:

@@ -21,12 +21,12 @@ BALANCE_COLUMNS = ["ledger_id", "account", "debit", "credit", "balance"]
 _SIDES_TYPE = "array<struct<side:int,account:string,debit:decimal(20,4),credit:decimal(20,4),entry_type:string>>"
 
 
-def post_journal(final: DataFrame, bank: str = BANK) -> DataFrame:
+def post_journal(final: DataFrame, bank: str = BANK, only=None) -> DataFrame:
     """Two lines per row not 'Uncategorized', each for |amount|, debit side first.
 
     amount < 0 debits the row's account and credits the bank; otherwise (zero
     included) the bank is debited and the row's account credited. Only the
-    sign decides.
+    sign decides. `only`, a boolean column, further limits the rows posted.
     """
     zero = F.lit(0).cast(AMOUNT_TYPE)
     size = F.abs(F.col("amount")).cast(AMOUNT_TYPE)
@@ -40,8 +40,10 @@ def post_journal(final: DataFrame, bank: str = BANK) -> DataFrame:
     # Pending rows generate no lines. A filter on the account would be pushed
     # below the projection that computes it and repeat the categorizing
     # expressions; an empty array keeps them evaluated once per row.
-    sides = F.when(F.col("account") != UNCATEGORIZED, F.array(side1, side2)).otherwise(
-        F.array().cast(_SIDES_TYPE))
+    posted = F.col("account") != UNCATEGORIZED
+    if only is not None:
+        posted = posted & F.coalesce(only, F.lit(False))
+    sides = F.when(posted, F.array(side1, side2)).otherwise(F.array().cast(_SIDES_TYPE))
     return final.select("line_id", "ledger_id", "date", "description", F.inline(sides)).select(*JOURNAL_COLUMNS)
 
 

@@ -150,14 +150,9 @@ class BookRun:
     def pnl_totals(self) -> DataFrame:
         return self.store.save(reports.pnl_totals(self.final), "pnl_totals")
 
-    def rules_only_journal(self, persisted: bool = True) -> DataFrame:
-        """Journal of the rule hits alone; pending lines post nothing.
-
-        With `persisted=False` the rules run inside the posting stage instead
-        of reading the categorized table, for callers that need nothing else.
-        """
-        categorized = self.categorized if persisted else rules.categorize(self.clean, self.keywords, self.chart)
-        return journal.post_journal(categorized)
+    def rules_only_journal(self) -> DataFrame:
+        """Journal of the rule hits alone; pending lines post nothing."""
+        return journal.post_journal(self.categorized)
 
     def second_tier_journal(self) -> DataFrame:
         """Journal after the merchant second tier, before corrections."""
