@@ -15,7 +15,7 @@ from ledgerline.operators import (
     audit, classifier, cleaning, journal, model_batches, model_log, overrides, reports, review, rules,
     second_tier,
 )
-from ledgerline.operators.config import read_chart, read_rule_keywords
+from ledgerline.operators.config import read_chart, read_merchants, read_rule_keywords
 from ledgerline.operators.rules import CATEGORIZED_COLUMNS
 from ledgerline.plans.books import BookRun
 from ledgerline.plans import model_rounds
@@ -508,3 +508,22 @@ def export_categorized_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run.store.path("export_csv")
     csv_export.write_export(run.final, path)
     return csv_export.read_export(spark, path)
+
+
+def close_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trial balance per ledger of the rows loaded from landed export files.
+
+    The upload path: each mappable file is profiled, split, mapped and
+    cleaned (see load_landing_files), then its rows are categorized by the
+    rules and the merchant table and posted like bank lines. A loaded row is
+    identified by (file_id, record_no); its line_id here is a 64-bit hash of
+    that pair, used only to carry the row through the journal.
+    """
+    inp = load_inputs(spark, tables_dir)
+    loader = LandingLoader(TableStore.fresh(spark, "close_landing_files"))
+    rows = loader.load(inp.export_files, inp.column_roles, inp.ledgers)
+    lines = rows.select(F.xxhash64("file_id", "record_no").alias("line_id"), "ledger_id", "date",
+                        "description", "amount")
+    keywords, merchants, chart = read_rule_keywords(inp.rules), read_merchants(inp.merchants), read_chart(inp.chart)
+    settled = second_tier.resolve_pending(rules.categorize(lines, keywords, chart), merchants, chart)
+    return journal.trial_balance(journal.post_journal(settled))

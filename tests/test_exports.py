@@ -137,3 +137,14 @@ def test_landing_jobs_on_tables(spark, small_dir):
     loaded = jobs.load_landing_files_job(spark, small_dir)
     assert loaded.filter(F.col("date").isNull() | F.col("amount").isNull()).count() == 0
     assert loaded.select("file_id", "record_no").distinct().count() == loaded.count()
+
+
+def test_close_landing_files_balances_against_loaded_rows(spark, small_dir):
+    from ledgerline.functions.money import round_cents
+    tb = jobs.close_landing_files_job(spark, small_dir).cache()
+    per_ledger = {r[0]: (r[1], r[2]) for r in tb.groupBy("ledger_id").agg(F.sum("debit"), F.sum("credit")).collect()}
+    assert per_ledger and all(d == c for d, c in per_ledger.values())
+    loaded = jobs.load_landing_files_job(spark, small_dir)
+    sums = {r[0]: r[1] for r in loaded.groupBy("ledger_id").agg(round_cents(F.sum("amount"))).collect()}
+    bank = {r["ledger_id"]: r["balance"] for r in tb.filter(F.col("account") == "Bank").collect()}
+    assert bank == {k: v for k, v in sums.items() if k in bank} and set(bank) == set(sums)
