@@ -19,6 +19,7 @@ from ledgerline.operators.config import read_chart, read_merchants, read_rule_ke
 from ledgerline.operators.rules import CATEGORIZED_COLUMNS
 from ledgerline.plans.books import BookRun
 from ledgerline.plans import model_rounds
+from ledgerline.plans.ingest import LineStore
 from ledgerline.plans.landing import LandingLoader
 from ledgerline.plans.refresh import LedgerReports
 from ledgerline.sources import csv_export, exports
@@ -30,8 +31,13 @@ from ledgerline.streaming import lines as lines_stream
 
 
 def ingest_bank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean typed transactions, one per distinct line; writes quarantine and quality."""
-    return BookRun.open(spark, tables_dir, "ingest_bank_lines").ingest()
+    """Clean typed transactions, one per distinct line, appended to a line table.
+
+    Rejected lines go to the same table's quarantine partition and a quality
+    snapshot is recorded; a rerun into the same folder adds only new line_ids.
+    """
+    inp = load_inputs(spark, tables_dir)
+    return LineStore(TableStore.fresh(spark, "ingest_bank_lines")).ingest(inp.bank_lines, inp.ledgers)
 
 
 def parse_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -114,3 +114,18 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     shuffled = inp.bank_lines.repartition(7)
     clean = cleaning.kept_lines(cleaning.cleaned_distinct_lines(shuffled, inp.ledgers))
     assert not oracle.diff(oracle.rows_of_spark(run.clean), oracle.rows_of_spark(clean))
+
+
+def test_line_store_ingests_each_line_once(spark, small_dir, scratch_dir):
+    from ledgerline.plans.ingest import LineStore
+    inp = load_inputs(spark, small_dir)
+    run = BookRun.open(spark, small_dir, "line_store_test")
+    target = LineStore(TableStore(spark, f"{scratch_dir}/lines"))
+    half = F.pmod(F.xxhash64("line_id"), F.lit(2)) == 0
+    first = target.ingest(inp.bank_lines.filter(half), inp.ledgers).count()
+    second = target.ingest(inp.bank_lines, inp.ledgers).count()
+    assert target.ingest(inp.bank_lines, inp.ledgers).count() == 0
+    assert first + second == run.clean.count()
+    assert not oracle.diff(oracle.rows_of_spark(run.clean), oracle.rows_of_spark(target.clean_lines()))
+    assert not oracle.diff(oracle.rows_of_spark(run.quarantine), oracle.rows_of_spark(target.quarantine()))
+    assert not oracle.diff(oracle.rows_of_spark(run.quality), oracle.rows_of_spark(target.quality()))
