@@ -24,11 +24,16 @@ from pyspark.sql import functions as F
 from ledgerline.operators import cleaning
 from ledgerline.sources.store import TableStore, list_children, path_exists
 
-KIND = F.when(~(F.col("missing_date") | F.col("missing_description") | F.col("missing_amount")),
-              F.lit("kept")).otherwise(F.lit("rejected"))
+
+def _kind():
+    """'kept' when date, description and amount are all known, else 'rejected'."""
+    return F.when(~(F.col("missing_date") | F.col("missing_description") | F.col("missing_amount")),
+                  F.lit("kept")).otherwise(F.lit("rejected"))
 
 
 class LineStore:
+    """The stored line table of one feed, with its quarantine and quality snapshots."""
+
     def __init__(self, store: TableStore):
         self.store = store
 
@@ -41,7 +46,7 @@ class LineStore:
         existing = self._lines()
         fresh = bank_lines if existing is None else bank_lines.join(existing.select("line_id"), "line_id", "left_anti")
         cleaned = cleaning.cleaned_distinct_lines(fresh, ledgers).withColumns(
-            {"kind": KIND, "ingest_run": F.lit(run)})
+            {"kind": _kind(), "ingest_run": F.lit(run)})
         cleaned.write.mode("append").partitionBy("kind").parquet(self.store.path("lines"))
         self.store.save(cleaning.import_quality(self.store.read("lines")), f"quality/run={run}")
         return cleaning.kept_lines(self.store.read("lines").filter(
