@@ -148,3 +148,13 @@ def test_close_landing_files_balances_against_loaded_rows(spark, small_dir):
     sums = {r[0]: r[1] for r in loaded.groupBy("ledger_id").agg(round_cents(F.sum("amount"))).collect()}
     bank = {r["ledger_id"]: r["balance"] for r in tb.filter(F.col("account") == "Bank").collect()}
     assert bank == {k: v for k, v in sums.items() if k in bank} and set(bank) == set(sums)
+
+
+def test_landing_load_recovers_from_a_load_cut_short(spark, export_files, roles, ledgers, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    loader = LandingLoader(store)
+    full = loader.load(export_files, roles, ledgers).count()
+    # A load that appended its rows but died before recording its files: the rows are there again.
+    store.append(store.read("transactions"), "transactions")
+    assert store.read("transactions").count() == 2 * full
+    assert loader.transactions().count() == full

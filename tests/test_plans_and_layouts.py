@@ -89,3 +89,12 @@ def test_shadowed_keywords(spark):
            for r in rules.shadowed_keywords(read_rule_keywords(rules_df), spark).collect()}
     assert out == {(2, 2): ("printer paper", 2, 1, "PRINTER"), (3, 1): ("CAB INSURANCE", 1, 1, "CAB"),
                    (3, 2): ("cab", 1, 1, "CAB")}
+
+
+def test_flagship_trial_balance_is_one_pass(spark, small_dir):
+    from ledgerline import jobs
+    plan = _executed(jobs.rules_only_trial_balance(spark, small_dir))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    first_keys = sorted(line.split("hashpartitioning(")[1].split("#")[0] for line in exchanges)
+    assert first_keys == ["ledger_id", "line_id"], plan  # the de-dup, then the per-account sums
+    assert "SortAggregate" not in plan and "ArrowEvalPython" not in plan and "Generate" in plan
