@@ -247,45 +247,55 @@ def coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pnl_by_account_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger, type and account: signed and absolute totals of the final lines (written)."""
     return BookRun.open(spark, tables_dir, "pnl_by_account").pnl_lines
 
 
 def pnl_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger: revenue and expenses as sums of absolute per-account totals, net and result (written)."""
     return BookRun.open(spark, tables_dir, "pnl_totals").pnl_totals
 
 
 def headline_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger: signed revenue, absolute expense sum, net and result."""
     return reports.headline_metrics(BookRun.open(spark, tables_dir, "headline_metrics").final)
 
 
 def pnl_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three signed rows per ledger for charting: revenue, negated expenses, net profit."""
     return reports.pnl_summary(BookRun.open(spark, tables_dir, "pnl_summary").pnl_totals)
 
 
 def trial_balance_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ledger's trial balance as a display table with a TOTALS row and dollar text."""
     return reports.trial_balance_report(BookRun.open(spark, tables_dir, "trial_balance_report").trial_balance)
 
 
 def pnl_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ledger's profit-and-loss statement laid out as numbered lines."""
     run = BookRun.open(spark, tables_dir, "pnl_statement")
     return reports.pnl_statement(run.pnl_lines, run.pnl_totals)
 
 
 def monthly_pnl_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger and calendar month: the profit-and-loss totals of that month alone."""
     return reports.monthly_pnl(BookRun.open(spark, tables_dir, "monthly_pnl").final)
 
 
 def bank_balance_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger: the Bank balance reconciled with the sum of settled amounts."""
     run = BookRun.open(spark, tables_dir, "bank_balance_check")
     return reports.bank_balance_check(run.trial_balance, run.final)
 
 
 def unused_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger with books: chart accounts that received no journal line."""
     run = BookRun.open(spark, tables_dir, "unused_accounts")
     return reports.unused_accounts(run.trial_balance, run.chart)
 
 
 def ledger_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger: clean line count, date range, money in, money out and net."""
     run = BookRun.open(spark, tables_dir, "ledger_activity")
     return reports.ledger_activity(run.inputs.ledgers, run.clean)
 
@@ -294,44 +304,54 @@ def ledger_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_bank_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each final line with its ledger's running Bank balance in date order."""
     return audit.running_bank_balance(BookRun.open(spark, tables_dir, "running_bank_balance").final)
 
 
 def possible_duplicate_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of distinct lines sharing ledger, date, amount and normalized text."""
     return audit.possible_duplicate_transactions(
         BookRun.open(spark, tables_dir, "possible_duplicate_transactions").clean)
 
 
 def late_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean lines received more than 30 days after their date."""
     return audit.late_lines(BookRun.open(spark, tables_dir, "late_lines").cleaned)
 
 
 def date_format_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger and matched date format, the number of lines (null: none fit)."""
     inp = load_inputs(spark, tables_dir)
     return audit.date_format_profile(cleaning.cleaned_distinct_lines(inp.bank_lines, inp.ledgers))
 
 
 def amount_parse_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger, amount field and failing text: how many lines carry it."""
     return audit.amount_parse_failures(cleaning.distinct_lines(load_inputs(spark, tables_dir).bank_lines))
 
 
 def approx_distinct_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger: clean lines and an estimate of distinct normalized descriptions."""
     return audit.approx_distinct_descriptions(BookRun.open(spark, tables_dir, "approx_distinct").clean)
 
 
 def approx_amount_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger and account: lines and approximate median and 95th percentile of |amount|."""
     return audit.approx_amount_quantiles(BookRun.open(spark, tables_dir, "approx_quantiles").final)
 
 
 def approx_top_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most frequent normalized descriptions, estimated with a bounded sketch."""
     return audit.approx_top_descriptions(BookRun.open(spark, tables_dir, "approx_top").clean)
 
 
 def top_uncategorized_descriptions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 most frequent normalized descriptions no rule matched."""
     return audit.top_uncategorized_descriptions(BookRun.open(spark, tables_dir, "top_uncategorized").pending)
 
 
 def merchant_hit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant entry: pending lines it settles and their amount total."""
     run = BookRun.open(spark, tables_dir, "merchant_hit_counts")
     return audit.merchant_hit_counts(second_tier.match_merchants(run.pending, run.merchants), run.merchants)
 
@@ -340,15 +360,18 @@ def merchant_hit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_for_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each final line's method and review status."""
     flagged = review.flag_for_review(BookRun.open(spark, tables_dir, "flag_for_review").final)
     return flagged.select("line_id", "ledger_id", "account", "confidence", "method", "review_status")
 
 
 def review_queue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger, the 50 largest lines needing review."""
     return review.review_queue(review.flag_for_review(BookRun.open(spark, tables_dir, "review_queue").final))
 
 
 def review_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded random sample of up to 20 final lines per ledger and review status."""
     return review.review_sample(review.flag_for_review(BookRun.open(spark, tables_dir, "review_sample").final))
 
 
@@ -356,23 +379,28 @@ def review_sample_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_model_replies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each results element of status-200 replies that are one strict JSON object."""
     return model_log.parse_model_replies(load_inputs(spark, tables_dir).model_calls)
 
 
 def model_call_outcomes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per logged batch: final status, outcome under the retry policy, retry due or not."""
     return model_log.model_call_outcomes(load_inputs(spark, tables_dir).model_calls)
 
 
 def model_usage_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily model call volume, status mix, tokens and lines sent."""
     return model_log.model_usage_by_day(load_inputs(spark, tables_dir).model_calls)
 
 
 def align_predictions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per batch and position: the line, whether the batch failed, and its validated answer."""
     inp = load_inputs(spark, tables_dir)
     return model_log.align_predictions(inp.model_calls, read_chart(inp.chart))
 
 
 def model_answer_rejections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reply elements that decide no line, with the reason."""
     inp = load_inputs(spark, tables_dir)
     return model_log.model_answer_rejections(inp.model_calls, read_chart(inp.chart))
 
@@ -385,6 +413,7 @@ def resolve_with_model_log_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def correct_model_signs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pending line: the model's valid answer and the sign-checked final account."""
     run = BookRun.open(spark, tables_dir, "correct_model_signs")
     return model_log.correct_model_signs(run.categorized, run.inputs.model_calls, run.chart)
 
