@@ -506,3 +506,37 @@ SELECT ledger_id, CAST(rank AS INTEGER) AS rank, line_id, date, description, amo
   FROM ({FINAL}) WHERE coalesce(confidence, 'low') = 'low'
 ) WHERE rank <= 50
 """
+
+# Report layouts ---------------------------------------------------------------------------
+
+
+def dollars(x: str) -> str:
+    return f"('$' || CASE WHEN ({x}) < 0 THEN '-' ELSE '' END || format('{{:,.2f}}', abs({x})))"
+
+
+TRIAL_BALANCE_REPORT = f"""
+WITH tb AS ({TRIAL_BALANCE}),
+rows AS (
+  SELECT ledger_id, 0 AS section, account, debit, credit, balance FROM tb
+  UNION ALL
+  SELECT ledger_id, 1, 'TOTALS', sum(debit), sum(credit), sum(balance) FROM tb GROUP BY ledger_id
+)
+SELECT ledger_id, CAST(row_number() OVER (PARTITION BY ledger_id ORDER BY section, account) AS INTEGER) AS line,
+       account, {dollars('debit')} AS debit, {dollars('credit')} AS credit, {dollars('balance')} AS balance
+FROM rows
+"""
+PNL_STATEMENT = f"""
+WITH l AS ({PNL_BY_ACCOUNT}), t AS ({PNL_TOTALS}),
+rows AS (
+  SELECT ledger_id, CASE WHEN account_type = 'REVENUE' THEN 0 ELSE 2 END AS part,
+         CASE WHEN account_type = 'REVENUE' THEN 'revenue' ELSE 'expenses' END AS section,
+         account AS label, amount FROM l
+  UNION ALL SELECT ledger_id, 1, 'revenue', 'TOTAL REVENUE', revenue FROM t
+  UNION ALL SELECT ledger_id, 3, 'expenses', 'TOTAL EXPENSES', expenses FROM t
+  UNION ALL SELECT ledger_id, 4, 'net', CASE WHEN net >= 0 THEN 'NET PROFIT' ELSE 'NET LOSS' END,
+                   CAST(abs(net) AS DECIMAL(30,4)) FROM t
+)
+SELECT ledger_id, CAST(row_number() OVER (PARTITION BY ledger_id ORDER BY part, label) AS INTEGER) AS line,
+       section, label, amount
+FROM rows
+"""

@@ -49,6 +49,8 @@ CASES = {
     "pnl_totals": (jobs.pnl_totals_job, S.PNL_TOTALS),
     "headline_metrics": (jobs.headline_metrics_job, S.HEADLINE_METRICS),
     "pnl_summary": (jobs.pnl_summary_job, S.PNL_SUMMARY),
+    "trial_balance_report": (jobs.trial_balance_report_job, S.TRIAL_BALANCE_REPORT),
+    "pnl_statement": (jobs.pnl_statement_job, S.PNL_STATEMENT),
     "monthly_pnl": (jobs.monthly_pnl_job, S.MONTHLY_PNL),
     "bank_balance_check": (jobs.bank_balance_check_job, S.BANK_BALANCE_CHECK),
     "unused_accounts": (jobs.unused_accounts_job, S.UNUSED_ACCOUNTS),
