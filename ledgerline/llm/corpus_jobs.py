@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import benchmark_hits
+from ledgerline.llm.similar_texts import similar_groups
 from ledgerline.llm.url_rules import judge_urls
 from ledgerline.sources.tables import read_table
 
@@ -35,3 +36,9 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hits.select(
         F.col("id").alias("doc_id"), "n_words", covered.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-identical texts that each document belongs to."""
+    groups = similar_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("group").alias("component_id"))
