@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.selection import rows_named
 from ledgerline.llm.text import shifted, words
 from ledgerline.sources.store import TableStore
 
@@ -99,8 +100,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 10,
     lengths = [row[0] for row in few.select(F.size("words")).distinct().collect()]  # under `window` numbers
     judged = store.save(_suspects(texts, items.where(F.size("words") >= window), few if lengths else None, window),
                         "judged")
-    suspects = judged.where("suspect").select(F.col("id").alias("suspect_id"))
-    again = texts.join(suspects, F.col("id").eqNullSafe(F.col("suspect_id")), "left_semi")
+    again = rows_named(texts, judged.where("suspect").select("id"), "id")
     hits = None
     for length in [window, *sorted(lengths)]:
         wanted = items.where(F.size("words") >= window if length == window else F.size("words") == length)
