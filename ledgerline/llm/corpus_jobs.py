@@ -5,11 +5,18 @@ Each takes (spark, tables_dir) and returns a DataFrame over the whole tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import benchmark_hits
+from ledgerline.llm.licenses import BASE_NOTICES, licence_places
+from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.personal_data import personal_data_spans
+from ledgerline.llm.secrets import secret_spans
 from ledgerline.llm.similar_texts import similar_groups
+from ledgerline.llm.spans import as_text
 from ledgerline.llm.url_rules import judge_urls
 from ledgerline.sources.tables import read_table
 
@@ -42,3 +49,51 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-identical texts that each document belongs to."""
     groups = similar_groups(read_table(spark, tables_dir, "documents"), words=4, percent=85)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", F.col("group").alias("component_id"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices of every document and where the plain phrases stand."""
+    found = licence_places(read_table(spark, tables_dir, "documents"))
+    base = F.filter("places", lambda place: place["notice"] < len(BASE_NOTICES))
+    found = found.withColumn("base", base)
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(f"{places}.label")), ",")
+
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"), F.array_max("base.start").alias("last_word"),
+        labels("base").alias("base_labels"), labels("places").alias("labels"),
+        F.coalesce(F.array_max("places.score"), F.lit(0.0)).alias("score"))
+
+
+def _span_columns(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
+    """Counts of the given kinds, a digest of their spans, and all spans as text."""
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span["kind"].isin(*kinds))
+    return found.select(F.col("id").alias("doc_id"), *[of(kind) for kind in kinds],
+                        F.sha2(as_text(base), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans"))
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets of every document: credential forms and strings that pass as random."""
+    return _span_columns(secret_spans(read_table(spark, tables_dir, "documents")), ("assign", "access", "hex"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data of every document."""
+    return _span_columns(personal_data_spans(read_table(spark, tables_dir, "documents")),
+                         ("email", "ip", "card", "phone"))
+
+
+def word_tokenizer_file() -> str:
+    """The default tokenizer's file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents, tokenized and packed into windows of 2,048 tokens."""
+    return pack_documents(read_table(spark, tables_dir, "documents"), word_tokenizer_file()).withColumnRenamed(
+        "id", "doc_id")
