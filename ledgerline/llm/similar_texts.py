@@ -4,8 +4,8 @@ Two texts link when their shingle sets have a Jaccard similarity of at least
 `percent` per cent. Under any fixed order of all shingles, two such sets
 share one of the first few shingles of each (their prefixes). The join uses
 two orders at once: texts meet on a common prefix shingle of the first order,
-a meeting must also share one of the second, and only pairs that pass both
-filters are compared in full. Both orders put frequent shingles last, so that
+a meeting must also have enough shingles of the second order's prefixes in
+common, and only pairs that pass both filters are compared in full. Both orders put frequent shingles last, so that
 passages shared by many unrelated texts seldom bring those together.
 
 Texts with equal sets are one class, of which one member is compared. Links
@@ -132,10 +132,15 @@ class _Join:
 
     def links(self, pairs: DataFrame, second: DataFrame, name: str) -> DataFrame:
         """The pairs (a, b) that link, out of candidates that met on the first order."""
-        one = second.select(F.col("id").alias("a"), F.col("second").alias("second_a"))
-        two = second.select(F.col("id").alias("b"), F.col("second").alias("second_b"))
-        pairs = self.store.save(pairs.distinct().join(one, "a").join(two, "b")
-                                .where(F.arrays_overlap("second_a", "second_b")).select("a", "b"), f"{name}-pairs")
+        one = second.toDF("a", "size_a", "second_a")
+        two = second.toDF("b", "size_b", "second_b")
+        # Whichever prefix ends first in the order, its shingles that both sets hold are in both prefixes.
+        # So the sets have no more in common than the prefixes have, and all that follows one of them.
+        most = F.size(F.array_intersect("second_a", "second_b")) + F.greatest(
+            F.col("size_a") - F.size("second_a"), F.col("size_b") - F.size("second_b"))
+        enough = (100 + self.percent) * most >= self.percent * (F.col("size_a") + F.col("size_b"))
+        pairs = self.store.save(pairs.distinct().join(one, "a").join(two, "b").where(enough).select("a", "b"),
+                                f"{name}-pairs")
         named = self.store.save(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{name}-ids")
         schema = T.StructType([T.StructField("id", self.id_type), T.StructField("shingles", T.ArrayType(T.LongType()))])
         sets = self.store.save(rows_named(self.texts, named, "id").mapInArrow(_whole_sets(self.words), schema)
@@ -167,8 +172,10 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, id_c
     met = (met.join(several.select("shingle"), "shingle").join(members, "id")
            .select("shingle", F.col("leader").alias("id"), "n_shingles").distinct())
     met = store.save(met, "met")
-    second = (marks.where(F.size("second") > 0).select("id", "second").join(members.select("id", "leader"), "id")
-              .groupBy("leader").agg(F.max("second").alias("second")).withColumnRenamed("leader", "id"))
+    second = (marks.where(F.size("second") > 0).select("id", "n_shingles", "second")
+              .join(members.select("id", "leader"), "id")
+              .groupBy("leader").agg(F.max("n_shingles").alias("n_shingles"), F.max("second").alias("second"))
+              .withColumnRenamed("leader", "id"))
     second = store.save(rows_named(second, store.save(met.select("id").distinct(), "met-ids"), "id"), "second")
 
     # one text of each shingle against its others
