@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.decontamination import benchmark_hits
 from ledgerline.llm.licenses import BASE_NOTICES, licence_places
+from ledgerline.llm.neighbours import nearest_neighbours
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.personal_data import personal_data_spans
+from ledgerline.llm.quality import judge_quality
 from ledgerline.llm.secrets import secret_spans
 from ledgerline.llm.similar_texts import similar_groups
 from ledgerline.llm.spans import as_text
@@ -97,3 +99,21 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, tokenized and packed into windows of 2,048 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), word_tokenizer_file()).withColumnRenamed(
         "id", "doc_id")
+
+
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """Ids of the documents that people found good and not toxic."""
+    return labels.where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document reads like the trusted ones of its language."""
+    judged = judge_quality(read_table(spark, tables_dir, "documents"),
+                           trusted_documents(read_table(spark, tables_dir, "labels")))
+    return judged.withColumnRenamed("id", "doc_id")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector."""
+    found = nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.withColumnRenamed("id", "vec_id")

@@ -19,7 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.spans import SPAN, add_matches
+from ledgerline.llm.selection import sized
+from ledgerline.llm.spans import SPAN, add_matches, covered
 from ledgerline.sources.store import TableStore
 
 ASSIGNMENT = (r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
@@ -95,9 +96,10 @@ def _ranked(kind: str, rank: int):
 
 def secret_spans(documents: DataFrame, false_share: float = 0.05, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
-    """Per document: `id` and `spans`, an array of (kind, start, end) sorted by start.
+    """Per document: `id`, `spans`, an array of (kind, start, end) sorted by start, and `text_hash`.
 
-    Kinds are assign, access, hex and random.
+    Kinds are assign, access, hex and random. `text_hash` is the text's 64-bit
+    hash, which tells rows with equal ids apart.
     """
     store = TableStore.fresh(documents.sparkSession, "secret-spans")
     frame = documents.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
@@ -111,7 +113,7 @@ def secret_spans(documents: DataFrame, false_share: float = 0.05, id_column: str
         F.least(F.floor(_deviation(m["found"]) * 10), F.lit(BINS)).cast("int").alias("bin")))
     mixed = F.filter("long", lambda m: m["found"].rlike("[A-Za-z]"))
     known = F.concat(*[F.transform(kind, _ranked(kind, rank)) for rank, kind in enumerate(("assign", "access", "hex"))])
-    frame = frame.withColumn("long", mixed).select("id", known.alias("known"), tested.alias("tested"))
+    frame = frame.withColumn("long", mixed).select("id", F.xxhash64("text").alias("text_hash"), known.alias("known"), tested.alias("tested"))
     frame = store.save(frame, "strings")
 
     last = _thresholds(frame.select(F.inline("tested")), false_share)
@@ -121,4 +123,16 @@ def secret_spans(documents: DataFrame, false_share: float = 0.05, id_column: str
         passing = F.filter(passing, lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
         frame = frame.withColumn("known", F.concat("known", F.transform(passing, _ranked("random", 3))))
     return frame.select("id", F.transform(F.sort_array("known"), lambda s: F.struct(
-        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).cast(f"array<{SPAN}>").alias("spans"))
+        s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).cast(f"array<{SPAN}>").alias("spans"), "text_hash")
+
+
+def hide_secrets(documents: DataFrame, label: str = "[secret]", id_column: str = "doc_id",
+                 text_column: str = "text") -> DataFrame:
+    """The documents, all columns kept, with every secret in their texts replaced by `label`."""
+    found = secret_spans(documents, id_column=id_column, text_column=text_column)
+    found = found.where(F.size("spans") > 0).dropDuplicates(["id", "text_hash"])
+    rows = documents.select(F.struct("*").alias("row"))
+    text = F.col(f"row.{text_column}")
+    same = F.col(f"row.{id_column}").eqNullSafe(F.col("id")) & (F.xxhash64(text) == F.col("text_hash"))
+    hidden = F.when(F.col("spans").isNotNull(), covered(text, F.col("spans"), label)).otherwise(text)
+    return rows.join(sized(found), same, "left").select(F.col("row").withField(text_column, hidden).alias("row")).select("row.*")

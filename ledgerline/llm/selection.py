@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 1_000_000  # ids up to this many are sent to every executor (about 50 MB)
 
 
-def _sized(ids: DataFrame) -> DataFrame:
+def sized(ids: DataFrame) -> DataFrame:
+    """The table marked to be sent to all executors if it has few rows."""
     return F.broadcast(ids) if ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else ids
 
 
@@ -17,11 +18,11 @@ def rows_named(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
 
     Few ids travel to the rows; more of them are joined by a shuffle.
     """
-    named = _sized(ids.toDF("named_id"))
-    return rows.join(named, F.col(column).eqNullSafe(F.col("named_id")), "left_semi")
+    named = sized(ids.toDF("named_id"))
+    return rows.join(named, rows[column].eqNullSafe(named["named_id"]), "left_semi")
 
 
 def rows_not_named(rows: DataFrame, ids: DataFrame, column: str) -> DataFrame:
     """The rows whose `column` is not in the one-column table `ids`, a null matching a null."""
-    named = _sized(ids.toDF("named_id"))
-    return rows.join(named, F.col(column).eqNullSafe(F.col("named_id")), "left_anti")
+    named = sized(ids.toDF("named_id"))
+    return rows.join(named, rows[column].eqNullSafe(named["named_id"]), "left_anti")

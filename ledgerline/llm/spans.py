@@ -39,3 +39,15 @@ def add_matches(frame: DataFrame, name: str, text: str, pattern: str) -> DataFra
 def as_text(spans: Column) -> Column:
     """Spans written as kind:start:end, comma-joined."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def covered(text: Column, spans: Column, label: str) -> Column:
+    """The text with every span, or run of overlapping spans, replaced by `label`; spans are sorted by start."""
+    def cover(so_far: Column, span: Column) -> Column:
+        new = span["start"] >= so_far["at"]
+        before = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
+        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"),
+                        F.when(new, F.concat(so_far["out"], before, F.lit(label))).otherwise(so_far["out"]).alias("out"))
+
+    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cover, lambda done: F.concat(
+        done["out"], F.substring(text, done["at"] + 1, F.char_length(text))))
