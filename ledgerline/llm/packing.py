@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,13 @@ from pyspark.sql import types as T
 from ledgerline.llm.packing_plan import plan_windows
 from ledgerline.sources.store import TableStore
 
-REMEMBERED = 500_000  # words whose ids a worker keeps at hand (about 100 MB)
+REMEMBERED = 1_000_000  # words whose ids a worker keeps at hand (about 250 MB)
 SPREAD = 64           # parts in which the pieces of one length are numbered
 
 
+_MARKS = "!#$%&*+,-./:;=?|"
+
+
 class WordTokenizer:
     """Ids of texts from a tokenizer that never joins words across white space, each word encoded once."""
 
@@ -45,11 +49,15 @@ class WordTokenizer:
     def _learn(self, words: set[str]) -> None:
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        # a word and the mark after it are encoded apart, as the tokenizer does
-        marked = {word for word in words if word[-1] in ".,!?|" and word[:-1].isalpha()}
-        plain = list((words - marked) | {part for word in marked for part in (word[:-1], word[-1])})
-        self._known.update(zip(plain, self._encode(plain)))
-        self._known.update({word: self._known[word[:-1]] + self._known[word[-1]] for word in marked})
+        # Small and capital letters have the same ids, and letters are encoded apart from the marks after them.
+        parts = {}
+        for word in words:
+            letters = word.rstrip(_MARKS)
+            parts[word] = ((letters.lower() if letters.isascii() else letters, word[len(letters):])
+                           if letters.isalpha() else (word, ""))
+        new = [part for part in {part for pair in parts.values() for part in pair} if part not in self._known]
+        self._known.update(zip(new, self._encode(new)))
+        self._known.update({word: self._known[one] + self._known[two] for word, (one, two) in parts.items()})
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
@@ -64,11 +72,17 @@ class WordTokenizer:
             return b"".join(map(self._known.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """The worker's tokenizer, which later tasks of the same worker use again."""
+    return WordTokenizer(definition)
+
+
 def _cut(definition: str, end_id: int, window: int):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        tokenizer = _tokenizer(definition)
         for batch in batches:
             of, starts, lengths, checks, totals = [], [], [], [], []
             for number, text in enumerate(batch.column("text")):
