@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.selection import rows_named
+from ledgerline.llm.selection import rows_named, sized
 from ledgerline.sources.store import TableStore
 
 SYMBOLS = 48
@@ -141,7 +141,7 @@ def judge_quality(documents: DataFrame, trusted_ids: DataFrame, low: float = 0.0
     overall = trusted.agg(bound(low).alias("all_least"), bound(high).alias("all_most"))
     by_language = trusted.groupBy("lang").agg(bound(low).alias("least"), bound(high).alias("most"))
     least, most = overall.first()
-    judged = scores.join(by_language, "lang", "left").select(
+    judged = scores.join(sized(by_language), "lang", "left").select(
         "id", "lang", "perplexity", F.coalesce("least", F.lit(least).cast("double"), F.lit(0.0)).alias("least"),
         F.coalesce("most", F.lit(most).cast("double"), F.lit(float("inf"))).alias("most"))
     return judged.withColumn("keep", F.coalesce(F.col("perplexity").between(F.col("least"), F.col("most")), F.lit(False)))
