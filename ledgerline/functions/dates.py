@@ -35,3 +35,8 @@ def parse_date_columns(df, text: Column, date_order: Column, date_col: str = "da
         cond = F.col(k).isNotNull()
         fmt = F.when(cond, F.lit(tried[k][0])) if fmt is None else fmt.when(cond, F.lit(tried[k][0]))
     return out.withColumns({date_col: date, fmt_col: fmt}).drop(*names)
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import utc_date
 from ledgerline.constants import LOW, MEDIUM, UNCATEGORIZED
 from ledgerline.functions import replies
 from ledgerline.operators.config import Chart
@@ -96,7 +97,7 @@ def model_usage_by_day(model_calls: DataFrame) -> DataFrame:
     """Daily call volume, status mix, token use and lines sent (UTC days)."""
     calls = distinct_calls(model_calls)
     status = F.col("status")
-    return calls.groupBy(F.to_date("called_at").alias("day")).agg(
+    return calls.groupBy(utc_date(F.col("called_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("calls"),
         F.countDistinct("batch_id").alias("batches"),
         F.count_if(status == 200).alias("ok"),

@@ -70,6 +70,8 @@ def retry_failed_batches(model_calls: DataFrame, clean: DataFrame, chart: Chart,
         due = store.save(due.select("batch_id", "attempt", "line_ids"), f"due/round={rnd}")
         if due.limit(1).count() == 0:
             break
+        if rnd > 1:  # the batches of this round failed just now
+            sleep(2.0 ** (rnd - 1))
         prompts = _prompts_for(due, clean, chart).join(due.select("batch_id", "attempt"), "batch_id")
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

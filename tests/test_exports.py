@@ -80,6 +80,12 @@ def test_split_records_matches_csv_module():
     assert exports.split_records(b"a,b\n\nc,d\n", ",") == [["a", "b"], [], ["c", "d"]]
 
 
+def test_split_records_only_at_line_feeds_and_with_fields_of_any_length():
+    assert exports.split_records(b"1\r2,3\r\n4,5\n", ",") == [["1\r2", "3"], ["4", "5"]]
+    rest = "x,y\n" * 50_000  # a quote that is never closed, made up for the test
+    assert exports.split_records(f'a,b\n1,"{rest}'.encode(), ",") == [["a", "b"], ["1", rest]]
+
+
 def test_read_bank_export_and_map_columns(spark, export_files, roles):
     records = exports.export_records(export_files).cache()
     info = {r["file_id"]: r for r in exports.read_bank_export(records).collect()}

@@ -145,3 +145,15 @@ def test_reply_reading_matches_python_json(spark):
                       e.get("confidence") if isinstance(e.get("confidence"), str) else None)
                      if isinstance(e, dict) else (None, None, None)) for e in results]
             assert [tuple(x) for x in row["elems"]] == want, text
+
+
+def test_utc_date_ignores_the_session_time_zone(spark):
+    from ledgerline.functions.dates import utc_date
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Australia/Sydney")
+        rows = spark.sql("select timestamp_seconds(86399) t union all select timestamp_seconds(86400) union all "
+                         "select timestamp_seconds(-1)").select(utc_date("t").cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert sorted(row[0] for row in rows) == ["1969-12-31", "1970-01-01", "1970-01-02"]
