@@ -16,6 +16,7 @@ from ledgerline.llm.neighbours import nearest_neighbours
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.personal_data import personal_data_spans
 from ledgerline.llm.quality import judge_quality
+from ledgerline.llm.repeated_lines import repeated_spans
 from ledgerline.llm.secrets import secret_spans
 from ledgerline.llm.similar_texts import similar_groups
 from ledgerline.llm.spans import as_text
@@ -117,3 +118,9 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth vector."""
     found = nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
     return found.withColumnRenamed("id", "vec_id")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passages of every document that an earlier document, or place, already holds."""
+    found = repeated_spans(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.size("spans").cast("long").alias("n_removed"), "spans")

@@ -18,6 +18,7 @@ from ledgerline.llm.packing import pack_documents  # noqa: E402
 from ledgerline.llm.packing_plan import plan_windows  # noqa: E402
 from ledgerline.llm.personal_data import personal_data_spans  # noqa: E402
 from ledgerline.llm.quality import judge_quality  # noqa: E402
+from ledgerline.llm.repeated_lines import repeated_spans  # noqa: E402
 from ledgerline.llm.secrets import hide_secrets, secret_spans  # noqa: E402
 from ledgerline.llm.similar_texts import similar_groups  # noqa: E402
 from ledgerline.llm.url_rules import judge_urls  # noqa: E402
@@ -154,10 +155,17 @@ def test_quality_tells_shouted_text_from_trusted(spark):
     assert all(keep[i] for i in range(60)) and not keep[60] and not keep[61] and not keep[62]
 
 
+def test_repeated_passages_keep_their_first_place(spark):
+    line = "One two three four five six seven eight."
+    texts = [None, "", f"é start\n{line}\nshort line", f"short line\n{line.upper()}  {line}", "nothing here"]
+    rows = {r["id"]: [tuple(s) for s in r["spans"]] for r in repeated_spans(_docs(spark, texts)).collect()}
+    assert rows == {0: [], 1: [], 2: [], 3: [(11, 51), (51, 93)], 4: []}
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
-    for result in (similar_groups(docs), benchmark_hits(docs, items), licence_places(docs), secret_spans(docs),
+    for result in (similar_groups(docs), repeated_spans(docs), benchmark_hits(docs, items), licence_places(docs), secret_spans(docs),
                    personal_data_spans(docs), pack_documents(docs, corpus_jobs.word_tokenizer_file()),
                    judge_quality(docs, docs.select("doc_id"))):
         assert result.count() == 0
