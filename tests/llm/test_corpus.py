@@ -6,22 +6,19 @@ import itertools
 import zlib
 
 import numpy as np
-import pytest
-
-pytest.importorskip("ledgerline.llm")
-
-from ledgerline.llm import corpus_jobs  # noqa: E402
-from ledgerline.llm.decontamination import benchmark_hits  # noqa: E402
-from ledgerline.llm.licenses import licence_places  # noqa: E402
-from ledgerline.llm.neighbours import nearest_neighbours  # noqa: E402
-from ledgerline.llm.packing import pack_documents  # noqa: E402
-from ledgerline.llm.packing_plan import plan_windows  # noqa: E402
-from ledgerline.llm.personal_data import personal_data_spans  # noqa: E402
-from ledgerline.llm.quality import judge_quality  # noqa: E402
-from ledgerline.llm.repeated_lines import repeated_spans  # noqa: E402
-from ledgerline.llm.secrets import hide_secrets, secret_spans  # noqa: E402
-from ledgerline.llm.similar_texts import similar_groups  # noqa: E402
-from ledgerline.llm.url_rules import judge_urls  # noqa: E402
+
+from ledgerline.llm import corpus_jobs
+from ledgerline.llm.decontamination import benchmark_hits
+from ledgerline.llm.licenses import licence_places
+from ledgerline.llm.neighbours import nearest_neighbours
+from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.packing_plan import plan_windows
+from ledgerline.llm.personal_data import personal_data_spans
+from ledgerline.llm.quality import judge_quality
+from ledgerline.llm.repeated_lines import repeated_spans
+from ledgerline.llm.secrets import hide_secrets, secret_spans
+from ledgerline.llm.similar_texts import similar_groups
+from ledgerline.llm.url_rules import judge_urls
 
 DOCS = "doc_id long, text string, lang string, words string"  # a further column named like an inner one
 
