@@ -7,10 +7,13 @@ session's `spark.checkpoint.dir` (see `ledgerline.sources.store`).
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.constants import LOW
+from ledgerline.constants import LOW, UNCATEGORIZED
 from ledgerline.operators import (
     audit, classifier, cleaning, journal, model_batches, model_log, overrides, reports, review, rules,
     second_tier,
@@ -27,17 +30,27 @@ from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import load_inputs
 from ledgerline.streaming import lines as lines_stream
 
+
+
+def _store(spark: SparkSession, label: str, folder: str | None) -> TableStore:
+    """The tables of an earlier call in `folder`, to continue with, or a new folder."""
+    return TableStore(spark, folder) if folder else TableStore.fresh(spark, label)
+
+
 # Cleaning --------------------------------------------------------------------
 
 
-def ingest_bank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_bank_lines(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Clean typed transactions, one per distinct line, appended to a line table.
 
     Rejected lines go to the same table's quarantine partition and a quality
-    snapshot is recorded; a rerun into the same folder adds only new line_ids.
+    snapshot is recorded; a rerun with the same `folder` adds only new line_ids
+    and returns the whole table again.
     """
     inp = load_inputs(spark, tables_dir)
-    return LineStore(TableStore.fresh(spark, "ingest_bank_lines")).ingest(inp.bank_lines, inp.ledgers)
+    lines = LineStore(_store(spark, "ingest_bank_lines", folder))
+    lines.ingest(inp.bank_lines, inp.ledgers)
+    return lines.clean_lines()
 
 
 def parse_dates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,11 +457,15 @@ def map_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exports.map_columns(records, inp.column_roles)
 
 
-def load_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Profile, map and clean every landed file into the transactions table."""
+def load_landing_files_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Profile, map and clean every landed file into the transactions table.
+
+    A rerun with the same `folder` loads only new files and returns the whole table.
+    """
     inp = load_inputs(spark, tables_dir)
-    loader = LandingLoader(TableStore.fresh(spark, "load_landing_files"))
-    return loader.load(inp.export_files, inp.column_roles, inp.ledgers)
+    loader = LandingLoader(_store(spark, "load_landing_files", folder))
+    loader.load(inp.export_files, inp.column_roles, inp.ledgers)
+    return loader.transactions()
 
 
 def read_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -467,23 +484,29 @@ def build_model_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "batch_id", "description_index", "line_id", "prompt_line")
 
 
-def score_model_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the pending lines' batches with the offline merchant-table model; one row per batch."""
+def score_model_batches_job(spark: SparkSession, tables_dir: str, client: Callable[[str], tuple],
+                            sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Send each batch of pending lines to `client`, which returns (status, reply text); one row per batch."""
     run = BookRun.open(spark, tables_dir, "score_model_batches")
-    client = model_batches.MerchantTableModel(run.merchants)
-    scored = model_rounds.score_pending(run.pending, run.chart, client, run.store)
+    scored = model_rounds.score_pending(run.pending, run.chart, client, run.store, sleep=sleep)
     return scored.select("batch_id", "attempts", "status", "outcome", "reply", "line_ids")
 
 
-def retry_model_batches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Retry the logged batches still due (offline model), then settle all pending lines."""
+def retry_model_batches_job(spark: SparkSession, tables_dir: str, client: Callable[[str], tuple],
+                            sleep: Callable[[float], None] = time.sleep) -> DataFrame:
+    """Send the logged batches still due to `client` again, then settle all pending lines."""
     run = BookRun.open(spark, tables_dir, "retry_model_batches")
-    client = model_batches.MerchantTableModel(run.merchants)
-    log = model_rounds.retry_failed_batches(run.inputs.model_calls, run.clean, run.chart, client, run.store)
+    log = model_rounds.retry_failed_batches(run.inputs.model_calls, run.clean, run.chart, client, run.store, sleep)
     settled = model_log.resolve_with_model_log(run.categorized, log, run.chart)
     return run.store.save(settled, "settled")
 
 
+def model_backlog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ledger, the pending lines that no logged batch lists yet, to size the next batch run."""
+    run = BookRun.open(spark, tables_dir, "model_backlog")
+    return model_log.model_backlog(run.pending, run.inputs.model_calls)
+
+
 # Streaming -------------------------------------------------------------------------
 
 
@@ -491,42 +514,60 @@ def _bank_lines_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/bank_lines.parquet"
 
 
-def stream_categorize_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stream the bank lines through cleaning, rules and merchants; return the sink's kept rows."""
+def stream_categorize_lines_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Stream the bank lines through cleaning, rules and merchants; return the sink's kept rows.
+
+    Like the other streams, it goes on where the last call with the same `folder` stopped.
+    """
     run = BookRun.open(spark, tables_dir, "stream_categorize_lines")
+    store = _store(spark, "stream_categorize_lines", folder)
     query = lines_stream.start_categorize_lines(
         spark, _bank_lines_path(tables_dir), run.inputs.ledgers, run.keywords, run.merchants, run.chart,
-        run.store.path("categorized"), run.store.path("_checkpoint"))
+        store.path("categorized"), store.path("_checkpoint"))
     query.awaitTermination()
-    return lines_stream.read_categorized_output(spark, run.store.path("categorized")).select(*CATEGORIZED_COLUMNS)
+    return lines_stream.read_categorized_output(spark, store.path("categorized")).select(*CATEGORIZED_COLUMNS)
 
 
-def stream_trial_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_trial_balance_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Keep per-ledger trial balances current from the streamed bank lines."""
     run = BookRun.open(spark, tables_dir, "stream_trial_balance")
+    store = _store(spark, "stream_trial_balance", folder)
     lines = lines_stream.read_line_stream(spark, _bank_lines_path(tables_dir))
     agg = lines_stream.trial_balance_stream(lines_stream.cleaned_stream(lines, run.inputs.ledgers),
                                             run.keywords, run.merchants, run.chart)
-    lines_stream.start_change_table(agg, run.store.path("changes"), run.store.path("_checkpoint")).awaitTermination()
-    return lines_stream.current_trial_balance(spark, run.store.path("changes"))
+    lines_stream.start_change_table(agg, store.path("changes"), store.path("_checkpoint")).awaitTermination()
+    return lines_stream.current_trial_balance(spark, store.path("changes"))
 
 
-def stream_import_quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_import_quality_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Keep per-ledger import quality counts current from the streamed bank lines."""
     run = BookRun.open(spark, tables_dir, "stream_import_quality")
+    store = _store(spark, "stream_import_quality", folder)
     lines = lines_stream.read_line_stream(spark, _bank_lines_path(tables_dir))
     agg = lines_stream.import_quality_stream(lines_stream.cleaned_stream(lines, run.inputs.ledgers))
-    lines_stream.start_change_table(agg, run.store.path("changes"), run.store.path("_checkpoint")).awaitTermination()
-    return lines_stream.current_import_quality(spark, run.store.path("changes"))
+    lines_stream.start_change_table(agg, store.path("changes"), store.path("_checkpoint")).awaitTermination()
+    return lines_stream.current_import_quality(spark, store.path("changes"))
+
+
+def close_without_second_tier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Books closed on rules and reviewers' corrections alone, and per ledger what stays open.
+
+    Writes the journal, trial balance, profit-and-loss lines and the open lines.
+    """
+    run = BookRun.open(spark, tables_dir, "close_without_second_tier", use_second_tier=False)
+    posted = run.final.where(F.col("account") != UNCATEGORIZED)
+    run.store.save(run.final.where(F.col("account") == UNCATEGORIZED), "open_lines")
+    run.store.save(reports.pnl_by_account(posted), "pnl_lines")
+    return reports.close_summary(run.final, posted, run.trial_balance)
 
 
 # Incremental reports, classifier, export ---------------------------------------------
 
 
-def refresh_ledger_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bring the stored trial balances up to date with the lines and corrections received."""
+def refresh_ledger_reports_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Bring the trial balances stored in `folder` up to date with the lines and corrections received."""
     run = BookRun.open(spark, tables_dir, "refresh_ledger_reports")
-    reports_store = LedgerReports(spark, run.store.path("ledger_reports"))
+    reports_store = LedgerReports(spark, folder or run.store.path("ledger_reports"))
     return reports_store.refresh(run.inputs.bank_lines, run.inputs.ledgers, run.inputs.corrections,
                                  run.keywords, run.merchants, run.chart)
 

@@ -200,3 +200,10 @@ def correct_model_signs(categorized: DataFrame, model_calls: DataFrame, chart: C
     settled = _settled_by_log(pending.join(answers, "line_id", "left"), chart)
     return settled.select("line_id", "amount", "answered_account",
                           F.col("_s.account").alias("account"), F.col("_s.confidence").alias("confidence"))
+
+
+def model_backlog(pending: DataFrame, calls: DataFrame) -> DataFrame:
+    """Per ledger, the number and text length of the pending lines that no logged call lists."""
+    listed = calls.select(F.explode("line_ids").alias("line_id")).distinct()
+    return pending.join(listed, "line_id", "left_anti").groupBy("ledger_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.char_length("description")).alias("characters"))

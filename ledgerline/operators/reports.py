@@ -181,3 +181,19 @@ def ledger_activity(ledgers: DataFrame, clean: DataFrame) -> DataFrame:
     return joined.select("ledger_id", "ledger_name", F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
                          "first_date", "last_date", money_in.alias("money_in"), money_out.alias("money_out"),
                          (money_in - money_out).cast(SUM_TYPE).alias("net"))
+
+
+def close_summary(final: DataFrame, posted: DataFrame, balances: DataFrame) -> DataFrame:
+    """Per ledger: its lines, those still open, and the profit and loss and bank balance of the posted ones."""
+    def or_zero(value, kind: str):
+        return F.coalesce(value, F.lit(0)).cast(kind)
+
+    still_open = F.col("account") == UNCATEGORIZED
+    counts = final.groupBy("ledger_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(still_open).alias("open_lines"),
+        or_zero(F.sum(F.when(still_open, F.col("amount"))), SUM_TYPE).alias("open_amount"))
+    bank = balances.where(F.col("account") == BANK).select("ledger_id", F.col("balance").alias("bank_balance"))
+    return counts.join(pnl_totals(posted), "ledger_id", "left").join(bank, "ledger_id", "left").select(
+        "ledger_id", "lines", "open_lines", "open_amount",
+        *[or_zero(F.col(name), SUM_TYPE).alias(name) for name in ("revenue", "expenses", "net")],
+        or_zero(F.col("bank_balance"), balances.schema["balance"].dataType).alias("bank_balance"))

@@ -36,19 +36,23 @@ class BookRun:
 
     The second tier uses the merchant table unless a language-model `client`
     (`client(prompt) -> (status, text)`) is given, in which case pending lines
-    are batched, scored with it and settled from its replies.
+    are batched, scored with it and settled from its replies. Without
+    `use_second_tier`, lines that no rule matches wait for a reviewer.
     """
 
-    def __init__(self, spark: SparkSession, inputs: BookInputs, store: TableStore, client=None):
+    def __init__(self, spark: SparkSession, inputs: BookInputs, store: TableStore, client=None,
+                 use_second_tier: bool = True):
         self.spark = spark
         self.inputs = inputs
         self.store = store
         self.client = client
+        self.use_second_tier = use_second_tier
 
     @classmethod
-    def open(cls, spark: SparkSession, tables_dir: str, label: str, client=None) -> BookRun:
+    def open(cls, spark: SparkSession, tables_dir: str, label: str, client=None,
+             use_second_tier: bool = True) -> BookRun:
         """A run over `tables_dir` writing into a fresh folder of the work root."""
-        return cls(spark, load_inputs(spark, tables_dir), TableStore.fresh(spark, label), client)
+        return cls(spark, load_inputs(spark, tables_dir), TableStore.fresh(spark, label), client, use_second_tier)
 
     # configuration -----------------------------------------------------
     @cached_property
@@ -110,6 +114,8 @@ class BookRun:
         return rules.categorize(self.clean, self.keywords, self.chart)
 
     def _resolved_expression(self) -> DataFrame:
+        if not self.use_second_tier:
+            return self._categorized_for_next_stage()
         if self.client is None:
             return second_tier.resolve_pending(self._categorized_for_next_stage(), self.merchants, self.chart)
         from ledgerline.plans.model_rounds import settle_with_model

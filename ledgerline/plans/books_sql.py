@@ -249,6 +249,12 @@ CATEGORIZE = (f"SELECT line_id, ledger_id, date, description, amount, account, a
               f"matched_keyword, categorized_by FROM ({CATEGORIZED})")
 SPLIT_PENDING = (f"SELECT line_id, ledger_id, date, description, amount FROM ({CATEGORIZED}) "
                  "WHERE account = 'Uncategorized'")
+MODEL_BACKLOG = f"""
+SELECT ledger_id, count(*) AS lines, CAST(sum(length(description)) AS BIGINT) AS characters
+FROM ({SPLIT_PENDING})
+WHERE line_id NOT IN (SELECT id FROM (SELECT unnest(line_ids) AS id FROM model_calls) WHERE id IS NOT NULL)
+GROUP BY ledger_id
+"""
 RESOLVE_PENDING = RESOLVED
 APPLY_OVERRIDES = FINAL
 POST_JOURNAL = JOURNAL

@@ -12,7 +12,7 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 sys.path.insert(0, ROOT)
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from ledgerline.session import build_session  # noqa: E402
+from ledgerline.session import build_session
 
 
 def _data_dir() -> str:

@@ -99,19 +99,59 @@ def test_model_batches_cover_pending_once(spark, run):
     assert sample["prompt_line"].startswith(f"{sample['description_index']}. ")
 
 
-def test_model_client_second_tier_settles_like_the_merchant_table(spark, small_dir):
-    client = model_batches.MerchantTableModel(BookRun.open(spark, small_dir, "client_probe").merchants)
-    by_model = BookRun.open(spark, small_dir, "model_tier", client=client)
-    by_merchants = BookRun.open(spark, small_dir, "merchant_tier")
-    settled = by_model.resolved
-    scored = by_model.store.read("model/scored")
-    assert {r[0] for r in scored.select("outcome").distinct().collect()} == {"answered"}
-    want = {r["line_id"]: (r["account"], r["confidence"]) for r in by_merchants.resolved.collect()}
-    assert {r["line_id"]: (r["account"], r["confidence"]) for r in settled.collect()} == want
+def _client(failures):
+    """A made-up model that fails as listed and then calls every line an expense."""
+    def answer(prompt, left={}):
+        waiting = left.setdefault(prompt, list(failures))
+        if waiting:
+            status = waiting.pop(0)
+            if status is None:
+                raise TimeoutError
+            return status, ""
+        numbers = [line.split(". ")[0] for line in prompt.splitlines() if line.endswith(")") and ". " in line]
+        results = [f'{{"description_index": {n}, "account": "Other Expense", "confidence": "medium"}}'
+                   for n in numbers if n.isdigit()]
+        return 200, f'{{"results": [{", ".join(results)}]}}'
+    return answer
+
+
+def test_model_client_settles_the_pending_lines(spark, small_dir):
+    by_model = BookRun.open(spark, small_dir, "model_tier", client=_client([]))
+    pending = {r["line_id"] for r in by_model.pending.collect()}
+    rows = [r for r in by_model.resolved.collect() if r["line_id"] in pending]
+    assert len(rows) == len(pending) > 0
+    assert all(r["account"] == ("Other Income" if r["amount"] >= 0 else "Other Expense") for r in rows)
+
+
+def test_model_jobs_retry_through_failures(spark, small_dir):
+    scored = jobs.score_model_batches_job(spark, small_dir, _client([429, None]), sleep=lambda seconds: None).collect()
+    assert scored and {(r["attempts"], r["status"], r["outcome"]) for r in scored} == {(3, 200, "answered")}
+    settled = jobs.retry_model_batches_job(spark, small_dir, _client([]), sleep=lambda seconds: None)
+    lines = BookRun.open(spark, small_dir, "retried_lines").clean.count()
+    assert settled.count() == settled.where("account <> 'Uncategorized'").count() == lines
+
+
+def test_close_without_second_tier_shows_open_lines(spark, small_dir):
+    final = BookRun.open(spark, small_dir, "no_second_tier", use_second_tier=False).final.collect()
+    found = {r["ledger_id"]: r for r in jobs.close_without_second_tier_job(spark, small_dir).collect()}
+    assert set(found) == {r["ledger_id"] for r in final} and any(r["open_lines"] for r in found.values())
+    for ledger, row in found.items():
+        lines = [r for r in final if r["ledger_id"] == ledger]
+        waiting = [r["amount"] for r in lines if r["account"] == "Uncategorized"]
+        assert (row["lines"], row["open_lines"], row["open_amount"]) == (len(lines), len(waiting), sum(waiting))
+        moved = sum(r["amount"] for r in lines if r["account"] not in ("Uncategorized", "Bank"))  # bank to bank moves nothing
+        assert abs(row["bank_balance"] - moved) <= 0.01
+        by_account = defaultdict(int)
+        for r in lines:
+            if r["account"] != "Uncategorized":
+                by_account[r["account_type"], r["account"]] += r["amount"]
+        for name, kind in (("revenue", "REVENUE"), ("expenses", "EXPENSE")):
+            assert row[name] == sum(abs(total) for (of, _), total in by_account.items() if of == kind)
+        assert row["net"] == row["revenue"] - row["expenses"]
 
 
 def test_jobs_without_reference_sql_run(spark, small_dir):
     for job in (jobs.shadowed_keywords_job, jobs.review_sample_job, jobs.export_categorized_job,
                 jobs.pnl_statement_job, jobs.trial_balance_report_job, jobs.correct_model_signs_job,
-                jobs.model_answer_rejections_job, jobs.parse_model_replies_job, jobs.retry_model_batches_job):
+                jobs.model_answer_rejections_job, jobs.parse_model_replies_job):
         assert job(spark, small_dir).count() >= 0

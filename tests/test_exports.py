@@ -164,3 +164,28 @@ def test_landing_load_recovers_from_a_load_cut_short(spark, export_files, roles,
     store.append(store.read("transactions"), "transactions")
     assert store.read("transactions").count() == 2 * full
     assert loader.transactions().count() == full
+
+
+class _CutShort(TableStore):
+    """A store whose process dies just before it records the loaded files."""
+
+    def append(self, df, name):
+        if name == "loaded_files":
+            raise KeyboardInterrupt
+        super().append(df, name)
+
+
+def test_repeated_load_returns_every_row_of_the_one_cut_short(spark, export_files, roles, ledgers, scratch_dir):
+    with pytest.raises(KeyboardInterrupt):
+        LandingLoader(_CutShort(spark, scratch_dir)).load(export_files, roles, ledgers)
+    loader = LandingLoader(TableStore(spark, scratch_dir))
+    rows = {(r["file_id"], r["record_no"]) for r in loader.load(export_files, roles, ledgers).collect()}
+    assert rows and rows == {(r["file_id"], r["record_no"]) for r in loader.transactions().collect()}
+    assert loader.profiles().count() == export_files.count()
+
+
+def test_jobs_called_twice_on_a_folder_return_the_same_table(spark, small_dir, scratch_dir):
+    for job in (jobs.ingest_bank_lines, jobs.load_landing_files_job, jobs.stream_import_quality_job):
+        folder = f"{scratch_dir}/{job.__name__}"
+        first, again = (sorted(map(str, job(spark, small_dir, folder).collect())) for _ in range(2))
+        assert first and first == again

@@ -53,6 +53,7 @@ CASES = {
     "pnl_statement": (jobs.pnl_statement_job, S.PNL_STATEMENT),
     "monthly_pnl": (jobs.monthly_pnl_job, S.MONTHLY_PNL),
     "bank_balance_check": (jobs.bank_balance_check_job, S.BANK_BALANCE_CHECK),
+    "model_backlog": (jobs.model_backlog_job, S.MODEL_BACKLOG),
     "unused_accounts": (jobs.unused_accounts_job, S.UNUSED_ACCOUNTS),
     "ledger_activity": (jobs.ledger_activity_job, S.LEDGER_ACTIVITY),
     "running_bank_balance": (jobs.running_bank_balance_job, S.RUNNING_BANK_BALANCE),
