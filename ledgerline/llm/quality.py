@@ -3,9 +3,9 @@
 The model is an interpolated modified Kneser-Ney model of runs of four
 symbols. A symbol is a small letter or a class of other characters, so there
 are few enough runs for all their counts to fit one array, whatever the size
-of the corpus: counts over all trusted texts are summed across the cluster,
-and the finished model goes to every executor. A document passes if its
-perplexity lies between two quantiles of the trusted documents of its
+of the corpus: counts over all trusted texts are summed across the cluster.
+The model is a table of contexts, and a document's perplexity comes from
+joining its own run counts with that table. A document passes if its perplexity lies between two quantiles of the trusted documents of its
 language, with some margin. Half of the trusted documents train the model, the
 other half, new to it, set the quantiles. Text that fits the model too badly,
 or too well because it repeats itself, is rejected.
@@ -105,14 +105,43 @@ def train(texts: DataFrame) -> np.ndarray:
     return kneser_ney(counts.reshape((SYMBOLS,) * ORDER)).ravel()
 
 
-def _score(model: np.ndarray):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = [float(np.exp(-model[runs_of(text.as_py())].mean(dtype=np.float64)))
-                      if text.is_valid and text.as_py() else None for text in batch.column("text")]
-            yield pa.record_batch({"id": batch.column("id"), "lang": batch.column("lang"),
-                                   "perplexity": pa.array(values, pa.float64())})
-    return score
+def model_table(model: np.ndarray) -> pa.Table:
+    """The model by context: the log probability of each symbol after it. It has SYMBOLS ** 3 rows, 25 MB."""
+    contexts = SYMBOLS ** (ORDER - 1)
+    ends = np.arange(0, SYMBOLS * contexts + 1, SYMBOLS, dtype=np.int32)
+    return pa.table({"context": np.arange(contexts, dtype=np.int64), "logs": pa.ListArray.from_arrays(ends, model)})
+
+
+def _runs_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document, its different runs, each with the times it occurs packed on top of its number."""
+    for batch in batches:
+        for start in range(0, len(batch), 500):  # 500 documents at once bound the memory of a worker
+            some = batch.slice(start, 500)
+            packed = []
+            for text in some.column("text"):
+                runs, times = np.unique(runs_of(text.as_py() or ""), return_counts=True)
+                packed.append(runs + times * SYMBOLS ** ORDER)
+            yield pa.record_batch({"row": some.column("row"), "id": some.column("id"), "lang": some.column("lang"),
+                                   "runs": pa.array(packed, pa.list_(pa.int64()))})
+
+
+def perplexities(texts: DataFrame, model: DataFrame) -> DataFrame:
+    """`id`, `lang` and `perplexity` of each row, by joining its run counts with the model.
+
+    The counts of a document never leave the task that made them: the model
+    has a fixed largest size and is sent to them, and each task adds up its
+    documents before anything is shuffled.
+    """
+    schema = T.StructType([T.StructField("row", T.LongType()), texts.schema["id"], T.StructField("lang", T.StringType()),
+                           T.StructField("runs", T.ArrayType(T.LongType()))])
+    run = F.col("packed") % SYMBOLS ** ORDER
+    counts = (texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_runs_of_documents, schema)
+              .select("row", "id", "lang", F.explode_outer("runs").alias("packed"))
+              .select("row", "id", "lang", F.floor(run / SYMBOLS).alias("context"), (run % SYMBOLS).cast("int").alias("symbol"),
+                      F.floor(F.col("packed") / SYMBOLS ** ORDER).alias("times")))
+    logs = F.sum(F.col("times") * F.get("logs", F.col("symbol")).cast("double"))
+    return (counts.join(F.broadcast(model), "context", "left").groupBy("row", "id", "lang")
+            .agg(F.exp(-logs / F.sum("times")).alias("perplexity")).drop("row"))
 
 
 def judge_quality(documents: DataFrame, trusted_ids: DataFrame, low: float = 0.002, high: float = 0.998,
@@ -129,9 +158,8 @@ def judge_quality(documents: DataFrame, trusted_ids: DataFrame, low: float = 0.0
     trusted_ids = trusted_ids.toDF("trusted_id").distinct()
     half = F.pmod(F.xxhash64("trusted_id"), F.lit(2))
     model = train(rows_named(texts, trusted_ids.where(half == 0), "id"))
-    schema = T.StructType([texts.schema["id"], T.StructField("lang", T.StringType()),
-                           T.StructField("perplexity", T.DoubleType())])
-    scores = store.save(texts.mapInArrow(_score(model), schema), "scores")
+    model = store.save(documents.sparkSession.createDataFrame(model_table(model)), "model")
+    scores = store.save(perplexities(texts, model), "scores")
 
     def bound(share: float) -> Column:
         wider = 1 / margin if share < 0.5 else margin
