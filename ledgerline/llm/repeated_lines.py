@@ -3,11 +3,12 @@
 Texts are cut into units, at line ends and sentence ends. Units equal after
 lower-casing and joining white space share a 128-bit digest. Of each digest
 the occurrence with the smallest (id, start) stays; all later ones are listed
-for removal with their offsets in the original text.
+for removal with their offsets in the original text. A short unit says little
+by itself, so it only counts as repeated together with its neighbours.
 
 Defined results for odd input: a null or empty text has no units; rows without
-an id are left out; rows with equal ids and texts are one document; units of
-fewer than `least_words` words always stay; further columns are ignored.
+an id are left out; rows with equal ids and texts are one document; a
+short unit at the edge of a repeated passage stays; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -27,18 +28,34 @@ from ledgerline.sources.store import TableStore
 _UNIT = re.compile(r"[^\n.!?]+[.!?]*")
 
 
+def units_of(text: str, least_words: int) -> Iterator[tuple[int, int, str]]:
+    """Start, end and normalised wording of every unit of a text.
+
+    A unit of fewer than `least_words` words is worded with its neighbours on
+    both sides, as many as it takes; at an end of the text it may stay too short
+    and is then left out.
+    """
+    found = [(unit.start(), unit.end(), words) for unit in _UNIT.finditer(text) if (words := unit[0].lower().split())]
+    for at, (start, end, words) in enumerate(found):
+        size, reach = len(words), 0
+        while size < least_words and reach < at and at + reach + 1 < len(found):
+            reach += 1
+            size += len(found[at - reach][2]) + len(found[at + reach][2])
+        if size >= least_words:
+            wording = " ".join(word for unit in found[at - reach:at + reach + 1] for word in unit[2])
+            yield start, end, f"{reach} {len(words)} {wording}" if reach else wording
+
+
 def _units(least_words: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             of, starts, ends, digests = [], [], [], []
             for number, text in enumerate(batch.column("text")):
-                for unit in _UNIT.finditer(text.as_py() or ""):
-                    words = unit[0].lower().split()
-                    if len(words) >= least_words:
-                        of.append(number)
-                        starts.append(unit.start())
-                        ends.append(unit.end())
-                        digests.append(hashlib.blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=16).digest())
+                for start, end, wording in units_of(text.as_py() or "", least_words):
+                    of.append(number)
+                    starts.append(start)
+                    ends.append(end)
+                    digests.append(hashlib.blake2b(wording.encode("utf-8", "replace"), digest_size=16).digest())
             halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
             yield pa.record_batch({"id": batch.column("id").take(pa.array(of, pa.int64())),
                                    "start": pa.array(starts, pa.int32()), "end": pa.array(ends, pa.int32()),

@@ -159,6 +159,14 @@ def test_repeated_passages_keep_their_first_place(spark):
     assert rows == {0: [], 1: [], 2: [], 3: [(11, 51), (51, 93)], 4: []}
 
 
+def test_short_sentences_go_with_the_passage_around_them(spark):
+    passage = "One two three four five six seven eight. Nine ten. Eleven twelve thirteen fourteen fifteen sixteen seventeen now."
+    texts = [f"Alpha beta. {passage} Gamma.", f"Delta. {passage} Epsilon zeta.", "Nine ten. Other words stand here. Nine ten."]
+    rows = {r["id"]: [texts[r["id"]][s["start"]:s["end"]].strip() for s in r["spans"]]
+            for r in repeated_spans(_docs(spark, texts)).collect()}
+    assert rows == {0: [], 1: [part.strip() + "." for part in passage.split(".")[:3]], 2: []}
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
