@@ -69,11 +69,12 @@ def repeated_spans(documents: DataFrame, least_words: int = 8, id_column: str =
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     schema = T.StructType([texts.schema["id"], T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
                            T.StructField("high", T.LongType()), T.StructField("low", T.LongType())])
-    units = TableStore.fresh(documents.sparkSession, "repeated-lines").save(
-        texts.mapInArrow(_units(least_words), schema), "units")
+    store = TableStore.fresh(documents.sparkSession, "repeated-lines")
+    units = store.save(texts.mapInArrow(_units(least_words), schema), "units")
     place = F.struct("id", "start")
     first = (units.groupBy("high", "low").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where("first < last").select("high", "low", "first"))
+    first = store.save(first, "first")  # as a table of its own, so that Spark can split the join at a frequent unit
     later = units.join(first, ["high", "low"]).where(place > F.col("first")).select("id", "start", "end").distinct()
     spans = later.groupBy(F.col("id").alias("span_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     ids = texts.select("id").distinct()
