@@ -586,20 +586,39 @@ def export_categorized_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return csv_export.read_export(spark, path)
 
 
+def landed_lines(rows: DataFrame) -> DataFrame:
+    """Loaded rows of landed files as clean lines, identified by their file and record number."""
+    return rows.select(F.struct("file_id", "record_no").alias("line_id"), "ledger_id", "date", "description", "amount")
+
+
+def book_landed_rows(spark: SparkSession, tables_dir: str, rows: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Take the rows that load_landing_files returns through the full books.
+
+    `corrections` has the columns of the corrections table, with file_id and
+    record_no in place of line_id. Writes the journal, trial balance,
+    profit-and-loss lines and totals, review list and CSV export, and returns
+    every row with its final account and review status.
+    """
+    places = corrections.select(F.struct("file_id", "record_no").alias("line_id"), "correction_id", "new_account",
+                                "reviewer", "made_at")
+    run = BookRun(spark, load_inputs(spark, tables_dir), TableStore.fresh(spark, "book_landed_rows"),
+                  lines=landed_lines(rows), corrections=places)
+    run.write_all()
+    return run.final.select("line_id.*", *[name for name in CATEGORIZED_COLUMNS if name != "line_id"],
+                            review.review_status(F.col("confidence")).alias("review_status"))
+
+
 def close_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trial balance per ledger of the rows loaded from landed export files.
 
     The upload path: each mappable file is profiled, split, mapped and
     cleaned (see load_landing_files), then its rows are categorized by the
-    rules and the merchant table and posted like bank lines. A loaded row is
-    identified by (file_id, record_no); its line_id here is a 64-bit hash of
-    that pair, used only to carry the row through the journal.
+    rules and the merchant table and posted like bank lines.
     """
     inp = load_inputs(spark, tables_dir)
     loader = LandingLoader(TableStore.fresh(spark, "close_landing_files"))
     rows = loader.load(inp.export_files, inp.column_roles, inp.ledgers)
-    lines = rows.select(F.xxhash64("file_id", "record_no").alias("line_id"), "ledger_id", "date",
-                        "description", "amount")
+    lines = landed_lines(rows)
     keywords, merchants, chart = read_rule_keywords(inp.rules), read_merchants(inp.merchants), read_chart(inp.chart)
     settled = second_tier.resolve_pending(rules.categorize(lines, keywords, chart), merchants, chart)
     return journal.trial_balance(journal.post_journal(settled))

@@ -9,8 +9,9 @@ in one pass over the text whatever the table's size. It runs as an
 Arrow-batched pandas UDF; the automaton is built once per Python worker from
 the (bounded) keyword list shipped with the function.
 
-The UDF returns the position, in matching order, of the first keyword that
-occurs, so callers map it back to the entry's fields with one array lookup.
+The UDF returns the fields of the first entry, in matching order, whose keyword
+occurs. The entries travel with the function, so the plan has the same size
+for any table.
 """
 
 from __future__ import annotations
@@ -18,14 +19,19 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHAIN_LIMIT = 256
 
 
-def first_hit_index(upper_text: Column, keywords_upper: list[str]) -> Column:
-    """0-based index of the first keyword (in list order) occurring in `upper_text`, or null."""
+def first_hit(upper_text: Column, keywords_upper: list[str], entries: list[tuple], schema: str) -> Column:
+    """The entry, as a struct of `schema`, of the first keyword (in list order) in `upper_text`, or null.
+
+    The first field of an entry is never null.
+    """
     keys = list(keywords_upper)
     empty_at = next((i for i, k in enumerate(keys) if k == ""), None)
+    names = T.StructType.fromDDL(schema).names
     cache: dict = {}
 
     def automaton():
@@ -39,27 +45,17 @@ def first_hit_index(upper_text: Column, keywords_upper: list[str]) -> Column:
             cache["a"] = auto
         return cache["a"]
 
-    @F.pandas_udf("int")
-    def lookup(texts: pd.Series) -> pd.Series:
-        auto = automaton()
-        out = []
-        for t in texts:
-            if t is None:
-                out.append(None)
-                continue
-            best = empty_at
-            for _, idx in auto.iter(t):
-                if best is None or idx < best:
-                    best = idx
-            out.append(best)
-        return pd.Series(out, dtype="Int32")
-
-    return lookup(upper_text)
+    def best_entry(text: str | None) -> tuple:
+        if text is None:
+            return (None,) * len(names)
+        hits = [i for _, i in automaton().iter(text)] if any(keys) else []
+        if empty_at is not None:
+            hits.append(empty_at)
+        return entries[min(hits)] if hits else (None,) * len(names)
 
+    @F.pandas_udf(schema)
+    def lookup(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([best_entry(text) for text in texts], columns=names, dtype=object)
 
-def pick(index: Column, values: list[Column]) -> Column:
-    """values[index] (0-based) from a constant array; null for a null index.
-
-    The null test is explicit: element_at must never see a missing index.
-    """
-    return F.when(index.isNotNull(), F.element_at(F.array(*values), index + 1))
+    found = lookup(upper_text)
+    return F.when(found[names[0]].isNotNull(), found)

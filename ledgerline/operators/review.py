@@ -9,21 +9,25 @@ most k rows per task through the shuffle, never its whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.constants import BY_AI, BY_MANUAL, BY_RULES, LOW, MEDIUM
 
 
+def review_status(confidence: Column) -> Column:
+    """Whether a person must review a line (low or no confidence), may check it, or can trust it."""
+    return (F.when(F.coalesce(confidence, F.lit(LOW)) == LOW, F.lit("review"))
+            .when(confidence == MEDIUM, F.lit("check"))
+            .otherwise(F.lit("ok")))
+
+
 def flag_for_review(final: DataFrame) -> DataFrame:
     """Each line's method (AI, Manual, else Rules) and review state (review, check, ok)."""
     method = F.when(F.col("categorized_by").isin(BY_AI, BY_MANUAL), F.col("categorized_by")).otherwise(F.lit(BY_RULES))
     confidence = F.coalesce(F.col("confidence"), F.lit(LOW))
-    status = (F.when(confidence == LOW, F.lit("review"))
-              .when(confidence == MEDIUM, F.lit("check"))
-              .otherwise(F.lit("ok")))
     return final.select("line_id", "ledger_id", "account", "confidence",
-                        method.alias("method"), status.alias("review_status"),
+                        method.alias("method"), review_status(F.col("confidence")).alias("review_status"),
                         "date", "description", "amount")
 
 

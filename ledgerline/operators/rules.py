@@ -30,6 +30,10 @@ CATEGORIZED_COLUMNS = [
 ]
 
 
+MATCH_FIELDS = ("account string, account_type string, confidence string, matched_keyword string, "
+                "rule_priority int, keyword_position int")
+
+
 def _miss() -> Column:
     return F.struct(
         F.lit(UNCATEGORIZED).alias("account"),
@@ -48,6 +52,10 @@ def rule_match(upper_text: Column, keywords: list[Keyword]) -> Column:
     once by the caller; keywords are upper-cased too, so case never matters.
     A null description, or no occurring keyword, gives the Uncategorized miss.
     """
+    if len(keywords) > keyword_index.CHAIN_LIMIT:
+        entries = [(k.account, k.account_type, HIGH, k.keyword_upper, k.priority, k.position) for k in keywords]
+        return F.coalesce(keyword_index.first_hit(upper_text, [k.keyword_upper for k in keywords], entries, MATCH_FIELDS),
+                          _miss())
     hits = [F.struct(
         F.lit(k.account).alias("account"),
         F.lit(k.account_type).cast("string").alias("account_type"),
@@ -56,9 +64,6 @@ def rule_match(upper_text: Column, keywords: list[Keyword]) -> Column:
         F.lit(k.priority).cast("int").alias("rule_priority"),
         F.lit(k.position).cast("int").alias("keyword_position"),
     ) for k in keywords]
-    if len(keywords) > keyword_index.CHAIN_LIMIT:
-        index = keyword_index.first_hit_index(upper_text, [k.keyword_upper for k in keywords])
-        return F.coalesce(keyword_index.pick(index, hits), _miss())
     chain = None
     for k, hit in zip(keywords, hits):
         cond = upper_text.contains(k.keyword_upper)

@@ -24,13 +24,14 @@ def merchant_match(upper_text: Column, merchants: list[Merchant]) -> Column:
 
     `upper_text` is the upper-cased description, computed once by the caller.
     """
-    hits = [F.struct(F.lit(m.keyword).alias("merchant_keyword"), F.lit(m.account).alias("account"),
-                     F.lit(m.priority).cast("int").alias("merchant_priority")) for m in merchants]
     if not merchants:
         return F.lit(None).cast("struct<merchant_keyword:string,account:string,merchant_priority:int>")
     if len(merchants) > keyword_index.CHAIN_LIMIT:
-        index = keyword_index.first_hit_index(upper_text, [m.keyword_upper for m in merchants])
-        return keyword_index.pick(index, hits)
+        entries = [(m.keyword, m.account, m.priority) for m in merchants]
+        return keyword_index.first_hit(upper_text, [m.keyword_upper for m in merchants], entries,
+                                       "merchant_keyword string, account string, merchant_priority int")
+    hits = [F.struct(F.lit(m.keyword).alias("merchant_keyword"), F.lit(m.account).alias("account"),
+                     F.lit(m.priority).cast("int").alias("merchant_priority")) for m in merchants]
     chain = None
     for m, hit in zip(merchants, hits):
         cond = upper_text.contains(m.keyword_upper)

@@ -25,8 +25,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import cleaning, journal, overrides, reports, rules, second_tier
+from ledgerline.operators import cleaning, journal, overrides, reports, review, rules, second_tier
 from ledgerline.operators.config import read_chart, read_merchants, read_rule_keywords
+from ledgerline.sources import csv_export
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import BookInputs, load_inputs
 
@@ -38,15 +39,22 @@ class BookRun:
     (`client(prompt) -> (status, text)`) is given, in which case pending lines
     are batched, scored with it and settled from its replies. Without
     `use_second_tier`, lines that no rule matches wait for a reviewer.
+
+    The lines come from the bank feed and the corrections table, unless the
+    caller gives clean `lines` and `corrections` of its own. Their line_id may
+    have any type that can be compared.
     """
 
     def __init__(self, spark: SparkSession, inputs: BookInputs, store: TableStore, client=None,
-                 use_second_tier: bool = True):
+                 use_second_tier: bool = True, lines: DataFrame | None = None,
+                 corrections: DataFrame | None = None):
         self.spark = spark
         self.inputs = inputs
         self.store = store
         self.client = client
         self.use_second_tier = use_second_tier
+        self.lines = lines
+        self.corrections = inputs.corrections if corrections is None else corrections
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str, label: str, client=None,
@@ -80,7 +88,7 @@ class BookRun:
 
         A filter over the persisted cleaned table: nothing is recomputed.
         """
-        return cleaning.kept_lines(self.cleaned)
+        return cleaning.kept_lines(self.cleaned) if self.lines is None else self.lines
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -131,7 +139,7 @@ class BookRun:
     def final(self) -> DataFrame:
         """Settled lines with reviewers' winning corrections merged (persisted)."""
         settled = self.resolved if "resolved" in self.__dict__ else self._resolved_expression()
-        df = overrides.apply_overrides(settled, self.inputs.corrections, self.chart)
+        df = overrides.apply_overrides(settled, self.corrections, self.chart)
         return self.store.save(df, "final")
 
     @cached_property
@@ -156,6 +164,21 @@ class BookRun:
     def pnl_totals(self) -> DataFrame:
         return self.store.save(reports.pnl_totals(self.final), "pnl_totals")
 
+    @cached_property
+    def review_list(self) -> DataFrame:
+        return self.store.save(review.review_queue(review.flag_for_review(self.final)), "review_list")
+
+    @cached_property
+    def export_path(self) -> str:
+        """The folder of the six-column CSV export, written on first use."""
+        path = self.store.path("export_csv")
+        csv_export.write_export(self.final, path)
+        return path
+
+    def write_all(self) -> None:
+        """Write the journal and every report, review list and export of the final lines."""
+        _ = self.trial_balance, self.pnl_lines, self.pnl_totals, self.review_list, self.export_path
+
     def rules_only_journal(self) -> DataFrame:
         """Journal of the rule hits alone; pending lines post nothing."""
         return journal.post_journal(self.categorized)

@@ -189,3 +189,19 @@ def test_jobs_called_twice_on_a_folder_return_the_same_table(spark, small_dir, s
         folder = f"{scratch_dir}/{job.__name__}"
         first, again = (sorted(map(str, job(spark, small_dir, folder).collect())) for _ in range(2))
         assert first and first == again
+
+
+def test_landed_rows_go_through_the_full_books(spark, small_dir):
+    from ledgerline.constants import BY_MANUAL, UNCATEGORIZED
+    rows = jobs.load_landing_files_job(spark, small_dir).cache()
+    one = rows.orderBy("file_id", "record_no").first()
+    corrections = spark.createDataFrame(  # made up for the test: the later valid one wins
+        [(one["file_id"], one["record_no"], 1, "Bank", "a", 1), (one["file_id"], one["record_no"], 2, "bank", "a", 2)],
+        "file_id long, record_no int, correction_id long, new_account string, reviewer string, made_at int")
+    booked = jobs.book_landed_rows(spark, small_dir, rows, corrections).cache()
+    same = ["file_id", "record_no", "ledger_id", "date", "description", "amount"]
+    assert booked.select(same).exceptAll(rows.select(same)).isEmpty() and booked.count() == rows.count()
+    assert booked.where(F.col("account") == UNCATEGORIZED).isEmpty()
+    changed = booked.where(F.col("categorized_by") == BY_MANUAL).collect()
+    assert [(r["file_id"], r["record_no"], r["account"], r["review_status"]) for r in changed] == [
+        (one["file_id"], one["record_no"], "Bank", "ok")]

@@ -150,3 +150,12 @@ def test_large_keyword_tables_use_the_automaton_with_the_same_result(spark, smal
     assert "ArrowEvalPython" in categorized._jdf.queryExecution().executedPlan().toString()
     automaton = second_tier.resolve_pending(categorized, run.merchants, run.chart).collect()
     assert sorted(chained) == sorted(automaton)
+
+
+def test_thousands_of_merchants_plan_as_fast_as_few(spark):
+    from ledgerline.operators.config import Merchant
+    merchants = [Merchant(n, f"shop {n:05}", f"SHOP {n:05}", "Other Expense") for n in range(5000)]
+    lines = spark.createDataFrame([("AT SHOP 04999 AND SHOP 00017",), ("NOWHERE",), (None,)], "text string")
+    found = lines.select(second_tier.merchant_match(lines["text"], merchants).alias("hit"))
+    assert len(found._jdf.queryExecution().analyzed().toString()) < 5000
+    assert [r["hit"] and tuple(r["hit"]) for r in found.collect()] == [("shop 00017", "Other Expense", 17), None, None]
