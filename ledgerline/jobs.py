@@ -363,6 +363,13 @@ def top_uncategorized_descriptions_job(spark: SparkSession, tables_dir: str) ->
     return audit.top_uncategorized_descriptions(BookRun.open(spark, tables_dir, "top_uncategorized").pending)
 
 
+def rule_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New keyword rules to consider: pending descriptions and the account reviewers chose most for them."""
+    run = BookRun.open(spark, tables_dir, "rule_candidates")
+    winners = overrides.winning_corrections(run.corrections, run.chart)
+    return audit.rule_candidates(run.pending, winners, run.inputs.chart)
+
+
 def merchant_hit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per merchant entry: pending lines it settles and their amount total."""
     run = BookRun.open(spark, tables_dir, "merchant_hit_counts")

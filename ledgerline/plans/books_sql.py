@@ -492,6 +492,19 @@ SELECT CAST(row_number() OVER (ORDER BY lines DESC, description) AS INTEGER) AS
   FROM ({SPLIT_PENDING}) WHERE description IS NOT NULL GROUP BY 1
 ) QUALIFY rank <= 100
 """
+RULE_CANDIDATES = f"""
+WITH texts AS (
+  SELECT {normalized('description')} AS description, w.new_account
+  FROM ({SPLIT_PENDING}) p LEFT JOIN ({WINNING_CORRECTIONS}) w USING (line_id)
+), votes AS (
+  SELECT description, new_account AS account, count(*) AS votes FROM texts
+  WHERE description <> '' AND new_account IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY description ORDER BY votes DESC, account) = 1
+)
+SELECT description, count(*) AS lines, count(new_account) AS reviewed, account, account_type, votes
+FROM texts JOIN votes USING (description) JOIN chart_accounts USING (account)
+GROUP BY description, account, account_type, votes
+"""
 RUNNING_BANK_BALANCE = f"""
 SELECT line_id, ledger_id, date, amount,
        CAST(sum(CASE WHEN account = 'Bank' THEN 0 ELSE amount END)

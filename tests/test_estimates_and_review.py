@@ -155,3 +155,16 @@ def test_jobs_without_reference_sql_run(spark, small_dir):
                 jobs.pnl_statement_job, jobs.trial_balance_report_job, jobs.correct_model_signs_job,
                 jobs.model_answer_rejections_job, jobs.parse_model_replies_job):
         assert job(spark, small_dir).count() >= 0
+
+
+def test_running_balance_is_the_same_however_a_day_is_split(spark):
+    from ledgerline.operators.audit import running_bank_balance
+    rows = [(n, 1, "2024-01-01" if n < 90 else "2024-01-02", n % 7 - 3, "Bank" if n % 10 == 0 else "Rent") for n in range(100)]
+    final = spark.createDataFrame(rows, "line_id long, ledger_id long, date string, amount int, account string")
+    total, expected = 0, []
+    for n, _, _, amount, account in rows:
+        total += 0 if account == "Bank" else amount
+        expected.append((n, total))
+    for size in (1, 8, 1000):
+        found = running_bank_balance(final, block_lines=size).orderBy("line_id").collect()
+        assert [(r["line_id"], int(r["bank_running"])) for r in found] == expected
