@@ -194,6 +194,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80, id_c
     marks = join.marks()
 
     classes = marks.where("n_shingles > 0").groupBy("high", "low", "n_shingles").agg(F.min("id").alias("leader"))
+    classes = store.save(classes, "classes")  # as a table of its own, so that Spark can split the join at a large class
     members = store.save(marks.select("id", "n_shingles", "high", "low")
                          .join(classes, ["high", "low", "n_shingles"], "left")
                          .select("id", "n_shingles", F.coalesce("leader", "id").alias("leader")).distinct(), "members")
