@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.llm.corpus_jobs import trusted_documents, word_tokenizer_file
+from ledgerline.llm.corpus_jobs import toxic_documents, trusted_documents, word_tokenizer_file
 from ledgerline.llm.decontamination import benchmark_hits
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality import judge_quality
@@ -22,8 +22,9 @@ from ledgerline.sources.tables import read_table
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that don't read like the trusted ones of their language."""
-    judged = judge_quality(docs, trusted_documents(read_table(spark, tables_dir, "labels")))
+    """Drop documents that don't read like the trusted ones of their language, and toxic ones."""
+    labels = read_table(spark, tables_dir, "labels")
+    judged = judge_quality(docs, trusted_documents(labels), toxic_documents(labels))
     return rows_not_named(docs, judged.where("not keep").select("id"), "doc_id")
 
 

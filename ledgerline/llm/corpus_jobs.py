@@ -107,11 +107,16 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
     return labels.where("quality = 1 and toxic = 0").select("doc_id")
 
 
+def toxic_documents(labels: DataFrame) -> DataFrame:
+    """Ids of the documents that people found toxic."""
+    return labels.where("toxic = 1").select("doc_id")
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each document reads like the trusted ones of its language."""
-    judged = judge_quality(read_table(spark, tables_dir, "documents"),
-                           trusted_documents(read_table(spark, tables_dir, "labels")))
-    return judged.withColumnRenamed("id", "doc_id")
+    """Whether each document reads like the trusted ones of its language and holds no toxic words."""
+    labels = read_table(spark, tables_dir, "labels")
+    judged = judge_quality(read_table(spark, tables_dir, "documents"), trusted_documents(labels), toxic_documents(labels))
+    return judged.withColumnRenamed("id", "doc_id").drop("text_hash")
 
 
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,12 +8,15 @@ The model is a table of contexts, and a document's perplexity comes from
 joining its own run counts with that table. A document passes if its perplexity lies between two quantiles of the trusted documents of its
 language, with some margin. Half of the trusted documents train the model, the
 other half, new to it, set the quantiles. Text that fits the model too badly,
-or too well because it repeats itself, is rejected.
+or too well because it repeats itself, is rejected. So is text with a word that
+marks toxic texts (see `toxic_words`); half of the labelled texts give the
+words their scores and the other half sets the limit.
 
 Defined results for odd input: a null or empty text has no perplexity and is
 rejected; a language without trusted documents, or a null one, is measured by
 the quantiles of all trusted documents; without any trusted document every
-text passes; each row is judged by itself; further columns are ignored.
+text passes; without labelled toxic documents none is rejected as toxic; each
+row is judged by itself; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.selection import rows_named, sized
+from ledgerline.llm.toxic_words import toxicity_limit, word_scores, worst_words
 from ledgerline.sources.store import TableStore
 
 SYMBOLS = 48
@@ -121,55 +125,79 @@ def _runs_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             for text in some.column("text"):
                 runs, times = np.unique(runs_of(text.as_py() or ""), return_counts=True)
                 packed.append(runs + times * SYMBOLS ** ORDER)
-            yield pa.record_batch({"row": some.column("row"), "id": some.column("id"), "lang": some.column("lang"),
+            yield pa.record_batch({**{name: some.column(name) for name in ("row", "id", "lang", "text_hash")},
                                    "runs": pa.array(packed, pa.list_(pa.int64()))})
 
 
 def perplexities(texts: DataFrame, model: DataFrame) -> DataFrame:
-    """`id`, `lang` and `perplexity` of each row, by joining its run counts with the model.
+    """`id`, `lang`, `text_hash` and `perplexity` of each row, by joining its run counts with the model.
 
     The counts of a document never leave the task that made them: the model
     has a fixed largest size and is sent to them, and each task adds up its
     documents before anything is shuffled.
     """
     schema = T.StructType([T.StructField("row", T.LongType()), texts.schema["id"], T.StructField("lang", T.StringType()),
-                           T.StructField("runs", T.ArrayType(T.LongType()))])
+                           T.StructField("text_hash", T.LongType()), T.StructField("runs", T.ArrayType(T.LongType()))])
     run = F.col("packed") % SYMBOLS ** ORDER
-    counts = (texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_runs_of_documents, schema)
-              .select("row", "id", "lang", F.explode_outer("runs").alias("packed"))
-              .select("row", "id", "lang", F.floor(run / SYMBOLS).alias("context"), (run % SYMBOLS).cast("int").alias("symbol"),
+    counts = (texts.withColumns({"row": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")}).mapInArrow(_runs_of_documents, schema)
+              .select("row", "id", "lang", "text_hash", F.explode_outer("runs").alias("packed"))
+              .select("row", "id", "lang", "text_hash", F.floor(run / SYMBOLS).alias("context"), (run % SYMBOLS).cast("int").alias("symbol"),
                       F.floor(F.col("packed") / SYMBOLS ** ORDER).alias("times")))
     logs = F.sum(F.col("times") * F.get("logs", F.col("symbol")).cast("double"))
-    return (counts.join(F.broadcast(model), "context", "left").groupBy("row", "id", "lang")
+    return (counts.join(F.broadcast(model), "context", "left").groupBy("row", "id", "lang", "text_hash")
             .agg(F.exp(-logs / F.sum("times")).alias("perplexity")).drop("row"))
 
 
-def judge_quality(documents: DataFrame, trusted_ids: DataFrame, low: float = 0.002, high: float = 0.998,
-                  margin: float = 1.4, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
-    """Per document: `id`, `lang`, `perplexity`, the bounds `least` and `most` of its language, and `keep`.
-
-    `trusted_ids` is a one-column table of the ids of trusted documents; `low`
-    and `high` are the quantiles of their perplexities that bound a language,
-    and the bounds are `margin` times as wide on either side.
+def add_toxicity(scores: DataFrame, texts: DataFrame, trusted_ids: DataFrame, toxic_ids: DataFrame, store: TableStore) -> DataFrame:
+    """Add `toxicity` and the limit `most_toxic` to the scores of the texts; both id tables have columns `id` and `half`."""
+    def labelled(rows: DataFrame, ids: DataFrame, half: int) -> DataFrame:
+        return rows_named(rows, ids.where(F.col("half") == half).select("id"), "id")
+
+    found = word_scores(labelled(texts, toxic_ids, 0), labelled(texts, trusted_ids, 0), store)
+    if found is None:
+        return scores.withColumns({"toxicity": F.lit(None).cast("double"), "most_toxic": F.lit(float("inf"))})
+    table, unknown = found
+    worst = worst_words(texts, sized(table)).withColumnsRenamed({"id": "worst_id", "text_hash": "worst_hash"})
+    same = F.col("id").eqNullSafe(F.col("worst_id")) & (F.col("text_hash") == F.col("worst_hash"))
+    scores = store.save(scores.join(worst, same, "left").drop("worst_id", "worst_hash")
+                        .withColumn("toxicity", F.coalesce("toxicity", F.lit(unknown))), "toxicity")
+    held_out = (labelled(scores, toxic_ids, 1).withColumn("is_toxic", F.lit(True))
+                .unionByName(labelled(scores, trusted_ids, 1).withColumn("is_toxic", F.lit(False))))
+    return scores.withColumn("most_toxic", F.lit(toxicity_limit(held_out)))
+
+
+def judge_quality(documents: DataFrame, trusted_ids: DataFrame, toxic_ids: DataFrame | None = None, low: float = 0.002,
+                  high: float = 0.998, margin: float = 1.4, id_column: str = "doc_id", text_column: str = "text",
+                  language_column: str = "lang") -> DataFrame:
+    """Per document: `id`, `lang`, `text_hash`, `perplexity`, the bounds `least` and `most` of its language, `toxicity`, its limit `most_toxic`, and `keep`.
+
+    `trusted_ids` and `toxic_ids` are one-column tables of the ids of trusted
+    and of toxic documents; `low` and `high` are the quantiles of the trusted
+    ones' perplexities that bound a language, and the bounds are `margin` times
+    as wide on either side. `text_hash` is the text's 64-bit hash, which tells
+    rows with equal ids apart.
     """
     store = TableStore.fresh(documents.sparkSession, "quality")
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                              F.col(language_column).cast("string").alias("lang"))
-    trusted_ids = trusted_ids.toDF("trusted_id").distinct()
-    half = F.pmod(F.xxhash64("trusted_id"), F.lit(2))
-    model = train(rows_named(texts, trusted_ids.where(half == 0), "id"))
+    toxic_ids = trusted_ids.where("false") if toxic_ids is None else toxic_ids
+    trusted_ids, toxic_ids = (ids.toDF("id").distinct().withColumn("half", F.pmod(F.xxhash64("id"), F.lit(2)))
+                              for ids in (trusted_ids, toxic_ids))
+    model = train(rows_named(texts, trusted_ids.where("half = 0").select("id"), "id"))
     model = store.save(documents.sparkSession.createDataFrame(model_table(model)), "model")
     scores = store.save(perplexities(texts, model), "scores")
+    scores = add_toxicity(scores, texts, trusted_ids, toxic_ids, store)
 
     def bound(share: float) -> Column:
         wider = 1 / margin if share < 0.5 else margin
         return F.percentile_approx("perplexity", share, 10_000) * wider
 
-    trusted = rows_named(scores, trusted_ids.where(half == 1), "id").where("perplexity is not null")
+    trusted = rows_named(scores, trusted_ids.where("half = 1").select("id"), "id").where("perplexity is not null")
     overall = trusted.agg(bound(low).alias("all_least"), bound(high).alias("all_most"))
     by_language = trusted.groupBy("lang").agg(bound(low).alias("least"), bound(high).alias("most"))
     least, most = overall.first()
     judged = scores.join(sized(by_language), "lang", "left").select(
-        "id", "lang", "perplexity", F.coalesce("least", F.lit(least).cast("double"), F.lit(0.0)).alias("least"),
-        F.coalesce("most", F.lit(most).cast("double"), F.lit(float("inf"))).alias("most"))
-    return judged.withColumn("keep", F.coalesce(F.col("perplexity").between(F.col("least"), F.col("most")), F.lit(False)))
+        "id", "lang", "text_hash", "perplexity", F.coalesce("least", F.lit(least).cast("double"), F.lit(0.0)).alias("least"),
+        F.coalesce("most", F.lit(most).cast("double"), F.lit(float("inf"))).alias("most"), "toxicity", "most_toxic")
+    fits = F.coalesce(F.col("perplexity").between(F.col("least"), F.col("most")), F.lit(False))
+    return judged.withColumn("keep", fits & F.coalesce(F.col("toxicity") < F.col("most_toxic"), F.lit(True)))

@@ -152,6 +152,17 @@ def test_quality_tells_shouted_text_from_trusted(spark):
     assert all(keep[i] for i in range(60)) and not keep[60] and not keep[61] and not keep[62]
 
 
+def test_quality_rejects_one_insult_in_a_long_text(spark):
+    rng = np.random.default_rng(9)  # texts and insults made up for the test
+    plain = [list(rng.choice(["the", "house", "stands", "near", "a", "river", "and", "trees"], 80)) for _ in range(160)]
+    for number in range(80):
+        plain[number][40] = ["blockhead", "nitwit"][number % 2]
+    docs = _docs(spark, [" ".join(text) for text in plain])
+    toxic, trusted = (spark.createDataFrame([(i,) for i in ids], "doc_id long") for ids in (range(60), range(80, 140)))
+    keep = {r["id"]: r["keep"] for r in judge_quality(docs, trusted, toxic).collect()}
+    assert not any(keep[i] for i in range(80)) and all(keep[i] for i in range(80, 160))
+
+
 def test_repeated_passages_keep_their_first_place(spark):
     line = "One two three four five six seven eight."
     texts = [None, "", f"é start\n{line}\nshort line", f"short line\n{line.upper()}  {line}", "nothing here"]
