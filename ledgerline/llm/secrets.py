@@ -4,10 +4,10 @@ Assignments to password-like names, cloud access keys and long hexadecimal
 strings are found by pattern. Every other long unbroken string takes a battery
 of randomness tests over the alphabet that its characters imply: a chi-squared
 test of even use, a runs test and a serial correlation test. Their joint
-deviation is small for random strings. Long words without digits show how
-often ordinary text looks as random by chance; within each band of lengths,
-strings are reported as far as the expected share of false reports stays
-within `false_share`.
+deviation is small for random strings. Fixed limits for each alphabet and
+length (see `random_strings`) say how small it must be, so a text gets the same
+verdict whatever else the corpus holds. Strings of letters alone are taken for
+words.
 
 Defined results for odd input: a null or empty text has no spans; each row is
 judged by itself, so repeated rows give repeated results; further columns are
@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.random_strings import LONGEST, SHORTEST, limits
 from ledgerline.llm.selection import sized
 from ledgerline.llm.spans import SPAN, add_matches, covered
 from ledgerline.sources.store import TableStore
@@ -32,18 +33,21 @@ LONG_STRING = r"[A-Za-z0-9+/_=-]{16,}"
 _DIGITS, _SMALL = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 ALPHABETS = {  # what a string may be written in, narrowest first
     "hex": _DIGITS + "abcdef",
+    "capital hex": _DIGITS + "ABCDEF",
     "small": _DIGITS + _SMALL,
     "capital": _DIGITS + _SMALL.upper(),
     "base64": _DIGITS + _SMALL + _SMALL.upper() + "+/_=-",
 }
-BINS = 400  # steps of a tenth in which deviations are counted; larger ones share the last
-BANDS = (24, 32, 48, 64)  # lengths at which a new band begins
+
+
+def _by_alphabet(string: Column, values: dict[str, str | list[float]]) -> Column:
+    """The value for the narrowest alphabet that has all signs of the string."""
+    return F.coalesce(*[F.when(string.rlike(f"^[{signs}]+$"), F.lit(values[name])) for name, signs in ALPHABETS.items()])
 
 
 def _deviation(string: Column) -> Column:
     """Sum of the squared deviations of the three tests, for a string of at least 16 characters."""
-    alphabet = F.coalesce(*[F.when(string.rlike(f"^[{signs.replace('-', '')}-]+$" if "-" in signs else f"^[{signs}]+$"),
-                                   F.lit(signs)) for signs in ALPHABETS.values()])
+    alphabet = _by_alphabet(string, ALPHABETS)
 
     def judged(pair: Column) -> Column:
         values, size = pair["values"], pair["size"]
@@ -66,39 +70,18 @@ def _deviation(string: Column) -> Column:
                        judged)[0]
 
 
-def _band(length: Column) -> Column:
-    return sum(((length >= bound).cast("int") for bound in BANDS), F.lit(0))
-
-
-def _thresholds(strings: DataFrame, false_share: float) -> dict[int, int]:
-    """Per band of lengths, the last bin of deviations that is still reported."""
-    counts = strings.groupBy("band", "bin").agg(F.sum((~F.col("word")).cast("long")).alias("strings"),
-                                                F.sum(F.col("word").cast("long")).alias("words"))
-    rows = counts.collect()  # at most bands times bins
-    found = {}
-    for band in range(len(BANDS) + 1):
-        # shorter words look random more easily, so they may stand in for longer ones
-        words = [(r["bin"], r["words"]) for r in rows if r["band"] <= band]
-        strings = [(r["bin"], r["strings"]) for r in rows if r["band"] == band]
-        n_words, n_strings = sum(n for _, n in words), sum(n for _, n in strings)
-        for at in range(BINS + 1):
-            by_chance = (1 + sum(n for b, n in words if b <= at)) / (1 + n_words)
-            reported = sum(n for b, n in strings if b <= at)
-            if reported and n_strings * by_chance <= false_share * reported:
-                found[band] = at
-    return found
-
-
 def _ranked(kind: str, rank: int):
     return lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
                               m["end"].alias("end"))
 
 
-def secret_spans(documents: DataFrame, false_share: float = 0.05, id_column: str = "doc_id",
+def secret_spans(documents: DataFrame, false_share: float = 0.05, missed_share: float = 0.01, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Per document: `id`, `spans`, an array of (kind, start, end) sorted by start, and `text_hash`.
 
-    Kinds are assign, access, hex and random. `text_hash` is the text's 64-bit
+    Kinds are assign, access, hex and random. At most `false_share` of ordinary
+    names pass as random; where random strings stand out clearly from these, at
+    most `missed_share` of them are missed. `text_hash` is the text's 64-bit
     hash, which tells rows with equal ids apart.
     """
     store = TableStore.fresh(documents.sparkSession, "secret-spans")
@@ -107,21 +90,22 @@ def secret_spans(documents: DataFrame, false_share: float = 0.05, id_column: str
         frame = add_matches(frame, name, "text", pattern)
     frame = frame.withColumn("assign", F.filter("assign", lambda m: m["found"].rlike(ASSIGNED)))
     letters = r"^[A-Za-z]+$"
+    allowed = {name: limits(signs, missed_share, false_share) for name, signs in ALPHABETS.items()}
+
+    def looks_random(found: Column) -> Column:
+        length = F.least(F.char_length(found), F.lit(LONGEST)) - SHORTEST
+        return ~found.rlike(letters) & (_deviation(found) <= F.get(_by_alphabet(found, allowed), length))
+
     tested = F.transform("long", lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), m["found"].rlike(letters).alias("word"),
-        _band(m["end"] - m["start"]).alias("band"),
-        F.least(F.floor(_deviation(m["found"]) * 10), F.lit(BINS)).cast("int").alias("bin")))
+        m["start"].alias("start"), m["end"].alias("end"), looks_random(m["found"]).alias("random")))
     mixed = F.filter("long", lambda m: m["found"].rlike("[A-Za-z]"))
     known = F.concat(*[F.transform(kind, _ranked(kind, rank)) for rank, kind in enumerate(("assign", "access", "hex"))])
     frame = frame.withColumn("long", mixed).select("id", F.xxhash64("text").alias("text_hash"), known.alias("known"), tested.alias("tested"))
     frame = store.save(frame, "strings")
 
-    last = _thresholds(frame.select(F.inline("tested")), false_share)
-    if last:
-        allowed = F.create_map(*[F.lit(x) for pair in last.items() for x in pair])
-        passing = F.filter("tested", lambda t: ~t["word"] & F.coalesce(t["bin"] <= allowed[t["band"]], F.lit(False)))
-        passing = F.filter(passing, lambda t: ~F.exists("known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
-        frame = frame.withColumn("known", F.concat("known", F.transform(passing, _ranked("random", 3))))
+    passing = F.filter("tested", lambda t: t["random"] & ~F.exists(
+        "known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"])))
+    frame = frame.withColumn("known", F.concat("known", F.transform(passing, _ranked("random", 3))))
     return frame.select("id", F.transform(F.sort_array("known"), lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).cast(f"array<{SPAN}>").alias("spans"), "text_hash")
 

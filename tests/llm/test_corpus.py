@@ -98,6 +98,18 @@ def test_secrets_and_random_strings(spark):
     assert hidden[2] == 'é [secret]"' and hidden[0] is None and hidden[3] == "token=short"
 
 
+def test_random_strings_are_judged_by_themselves(spark):
+    # keys and page names made up for the test
+    rng = np.random.default_rng(6)
+    keys = ["".join(rng.choice(list("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz0123456789"), 40)) for _ in range(20)]
+    parts = ["how", "to", "paint", "your", "garden", "fence", "before", "winter", "cheap", "bicycle", "repair", "guide"]
+    slugs = ["-".join([*rng.choice(parts, 7), str(n)]) for n in range(1000)]
+    alone = {r["id"]: r["spans"] for r in secret_spans(_docs(spark, keys)).collect()}
+    among = {r["id"]: r["spans"] for r in secret_spans(_docs(spark, [*keys, *slugs])).collect()}
+    assert sum(len(spans) for spans in alone.values()) >= 18
+    assert all(among[n] == alone[n] for n in alone) and sum(len(among[n]) for n in range(20, 1020)) <= 10
+
+
 def test_personal_data_boundaries(spark):
     # addresses and numbers made up for the test
     texts = [None, "é a.b@c.example.org, 10.0.0.1 10.0.0.999", "4111 1111 1111 1111 and +1 (202) 555-0100.", "@x a@b"]
