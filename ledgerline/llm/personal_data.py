@@ -33,6 +33,11 @@ _DIGITS = re.compile(r"[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"[ :#]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+_IBAN_LENGTHS = {country: int(length) for length, countries in (entry.split(":") for entry in """
+15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV 22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA
+23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG 25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM
+28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV 29:BR,EG,PS,QA,UA 30:JO,MU,YE 31:MT,SC 32:LC 33:RU""".split())
+                 for country in countries.split(",")}
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+@")
 
 
@@ -54,6 +59,20 @@ def passes_iban(number: str) -> bool:
     return int("".join(str(int(sign, 36)) for sign in number[4:] + number[:4])) % 97 == 1
 
 
+def own_part(run: str) -> str:
+    """The account number at the start of a run of capitals, digits and spaces: as long as its country's numbers are.
+
+    It is empty if the run doesn't part there, and the whole run if the country has no fixed length.
+    """
+    length = _IBAN_LENGTHS.get(run[:2])
+    if length is None:
+        return run
+    places = [at for at, sign in enumerate(run) if sign != " "]
+    if len(places) < length or run[places[length - 1] + 1:][:1].strip():
+        return ""
+    return run[:places[length - 1] + 1]
+
+
 def find_personal_data(text: str, cues: ahocorasick.Automaton) -> list[tuple[int, int, int]]:
     """(start, number of the kind, end) of every span, sorted."""
     found = []
@@ -97,8 +116,9 @@ def find_personal_data(text: str, cues: ahocorasick.Automaton) -> list[tuple[int
                 take("login", at + 1, match.end() - 1)
         else:
             match = _IBAN.match(text, at + 1)
-            if match and passes_iban(match[1].replace(" ", "")):
-                take("iban", match.start(1), match.end(1))
+            number = own_part(match[1]) if match else ""
+            if number and passes_iban(number.replace(" ", "")):
+                take("iban", match.start(1), match.start(1) + len(number))
     return sorted(found)
 
 

@@ -13,7 +13,7 @@ from ledgerline.llm.licenses import licence_places
 from ledgerline.llm.neighbours import nearest_neighbours
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.packing_plan import plan_windows
-from ledgerline.llm.personal_data import personal_data_spans
+from ledgerline.llm.personal_data import _automaton, find_personal_data, personal_data_spans
 from ledgerline.llm.quality import judge_quality
 from ledgerline.llm.repeated_lines import repeated_spans
 from ledgerline.llm.secrets import hide_secrets, secret_spans
@@ -117,6 +117,15 @@ def test_personal_data_boundaries(spark):
     assert rows == {0: [], 1: [("email", 2, 19), ("ip", 21, 29)], 2: [("card", 0, 19), ("phone", 24, 41)], 3: []}
 
 
+def test_account_numbers_end_at_their_country_s_length():
+    # well-known sample numbers, no real accounts
+    for before, number, after in (("IBAN ", "DE89 3704 0044 0532 0130 00", " BIC COBADEFFXXX"), ("IBAN: ", "DE89370400440532013000", " Thanks"),
+                                  ("IBAN ", "GB82 WEST 1234 5698 7654 32", "."), ("IBAN ", "NO93 8601 1117 947", " 2 days")):
+        found = find_personal_data(before + number + after, _automaton())
+        assert (len(before), 4, len(before) + len(number)) in found
+    assert not [kind for _, kind, _ in find_personal_data("IBAN DE893704004405320130009", _automaton()) if kind == 4]
+
+
 def test_neighbours_match_brute_force(spark):
     vectors = np.random.default_rng(2).standard_normal((400, 16)).astype("float32")
     vectors[10:40] = vectors[0]
