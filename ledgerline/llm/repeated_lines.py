@@ -1,14 +1,15 @@
 """Passages repeated across documents, removed line by line.
 
-Texts are cut into units, at line ends and sentence ends. Units equal after
-lower-casing and joining white space share a 128-bit digest. Of each digest
-the occurrence with the smallest (id, start) stays; all later ones are listed
-for removal with their offsets in the original text. A short unit says little
-by itself, so it only counts as repeated together with its neighbours.
+Texts are cut into units, at line ends and, in longer lines, at sentence ends.
+Units equal after lower-casing and joining white space share a 128-bit digest.
+Of each digest the occurrence with the smallest (id, start) stays; all later
+ones are listed for removal with their offsets in the original text. A short
+sentence inside a line says little by itself, so it counts as repeated together
+with what stands before it or with what follows it.
 
 Defined results for odd input: a null or empty text has no units; rows without
-an id are left out; rows with equal ids and texts are one document; a
-short unit at the edge of a repeated passage stays; further columns are ignored.
+an id are left out; rows with equal ids and texts are one document; further
+columns are ignored.
 """
 
 from __future__ import annotations
@@ -25,25 +26,43 @@ from pyspark.sql import types as T
 
 from ledgerline.sources.store import TableStore
 
-_UNIT = re.compile(r"[^\n.!?]+[.!?]*")
+_LINE = re.compile(r"[^\n]+")
+_SENTENCE = re.compile(r"[^\n.!?]+[.!?]*")
 
 
 def units_of(text: str, least_words: int) -> Iterator[tuple[int, int, str]]:
     """Start, end and normalised wording of every unit of a text.
 
-    A unit of fewer than `least_words` words is worded with its neighbours on
-    both sides, as many as it takes; at an end of the text it may stay too short
-    and is then left out.
+    A line of fewer than `least_words` words is one unit. A sentence of fewer
+    words inside a longer line comes twice, worded with as many units before it
+    and after it as it takes; on a side where the text ends too soon it is left
+    out, and if that holds for both, it is worded with the whole text.
     """
-    found = [(unit.start(), unit.end(), words) for unit in _UNIT.finditer(text) if (words := unit[0].lower().split())]
-    for at, (start, end, words) in enumerate(found):
-        size, reach = len(words), 0
-        while size < least_words and reach < at and at + reach + 1 < len(found):
-            reach += 1
-            size += len(found[at - reach][2]) + len(found[at + reach][2])
-        if size >= least_words:
-            wording = " ".join(word for unit in found[at - reach:at + reach + 1] for word in unit[2])
-            yield start, end, f"{reach} {len(words)} {wording}" if reach else wording
+    found = []  # start, end, words and whether the unit needs its neighbours
+    for line in _LINE.finditer(text):
+        words = line[0].lower().split()
+        if len(words) >= least_words:
+            for unit in _SENTENCE.finditer(text, line.start(), line.end()):
+                if words := unit[0].lower().split():
+                    found.append((unit.start(), unit.end(), words, len(words) < least_words))
+        elif words:
+            found.append((line.start(), line.end(), words, False))
+    for at, (start, end, words, short) in enumerate(found):
+        if not short:
+            yield start, end, " ".join(words)
+            continue
+        alone = True
+        for step in (-1, 1):
+            size, other = len(words), at
+            while size < least_words and 0 <= other + step < len(found):
+                other += step
+                size += len(found[other][2])
+            if size >= least_words:
+                alone = False
+                around = found[min(at, other):max(at, other) + 1]
+                yield start, end, f"{other - at} {len(words)} " + " ".join(word for unit in around for word in unit[2])
+        if alone:
+            yield start, end, f"{at} of {len(found)} " + " ".join(word for unit in found for word in unit[2])
 
 
 def _units(least_words: int):

@@ -188,7 +188,7 @@ def test_repeated_passages_keep_their_first_place(spark):
     line = "One two three four five six seven eight."
     texts = [None, "", f"é start\n{line}\nshort line", f"short line\n{line.upper()}  {line}", "nothing here"]
     rows = {r["id"]: [tuple(s) for s in r["spans"]] for r in repeated_spans(_docs(spark, texts)).collect()}
-    assert rows == {0: [], 1: [], 2: [], 3: [(11, 51), (51, 93)], 4: []}
+    assert rows == {0: [], 1: [], 2: [], 3: [(0, 10), (11, 51), (51, 93)], 4: []}
 
 
 def test_short_sentences_go_with_the_passage_around_them(spark):
@@ -199,6 +199,14 @@ def test_short_sentences_go_with_the_passage_around_them(spark):
     assert rows == {0: [], 1: [part.strip() + "." for part in passage.split(".")[:3]], 2: []}
 
 
+def test_short_lines_and_edges_of_passages_repeat(spark):
+    texts = ["Released under the MIT License.\nSome words of the first text.", "Other words open this one.\nReleased under the MIT License.",
+             "Nine ten. One two three four five six seven eight. Alpha.", "Nine ten. One two three four five six seven eight. Beta."]
+    rows = {r["id"]: [texts[r["id"]][s["start"]:s["end"]].strip() for s in r["spans"]]
+            for r in repeated_spans(_docs(spark, texts)).collect()}
+    assert rows == {0: [], 1: ["Released under the MIT License."], 2: [], 3: ["Nine ten.", "One two three four five six seven eight."]}
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
