@@ -1,12 +1,13 @@
 """A quality classifier: how well a language model of trusted text predicts each document.
 
 The model is an interpolated modified Kneser-Ney model of runs of four
-symbols. A symbol is a small letter or a class of other characters, so there
-are few enough runs for all their counts to fit one array, whatever the size
-of the corpus: counts over all trusted texts are summed across the cluster.
-The model is a table of contexts, and a document's perplexity comes from
-joining its own run counts with that table. A document passes if its perplexity lies between two quantiles of the trusted documents of its
-language, with some margin. Half of the trusted documents train the model, the
+characters, any characters of any script. Its counts cover all trusted texts
+and stay in tables: each order is smoothed by joining it with the next lower
+one. The finished table holds every run of the corpus, so a document's
+perplexity comes from joining its own run counts with it.
+
+A document passes if its perplexity lies between two quantiles of the trusted
+documents of its language, with some margin. Half of the trusted documents train the model, the
 other half, new to it, set the quantiles. Text that fits the model too badly,
 or too well because it repeats itself, is rejected. So is text with a word that
 marks toxic texts (see `toxic_words`); half of the labelled texts give the
@@ -33,119 +34,97 @@ from ledgerline.llm.selection import rows_named, sized
 from ledgerline.llm.toxic_words import toxicity_limit, word_scores, worst_words
 from ledgerline.sources.store import TableStore
 
-SYMBOLS = 48
 ORDER = 4
+BITS = 21  # of a code point
+TOGETHER = 500  # documents handled at once, which bounds the memory of a worker
 
 
-def _symbol_table() -> np.ndarray:
-    """The symbol of each of the first 65,536 code points."""
-    table = np.empty(1 << 16, dtype=np.int32)
-    for code in range(len(table)):
-        sign = chr(code)
-        if "a" <= sign <= "z":
-            table[code] = code - ord("a")
-        elif sign.isupper():
-            table[code] = 26
-        elif sign.isdigit():
-            table[code] = 27
-        elif sign in " \n.,":
-            table[code] = 28 + " \n.,".index(sign)
-        elif sign.isalpha():
-            table[code] = 32 + code % 8
-        else:
-            table[code] = 40 + code % 8
-    return table
-
-
-_TABLE = _symbol_table()
-
-
-def runs_of(text: str) -> np.ndarray:
-    """The number of the run of symbols that ends at each character of the text."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    symbols = np.concatenate((np.full(ORDER - 1, _TABLE[ord("\n")], dtype=np.int32), _TABLE[codes & 0xFFFF]))
-    runs = symbols[:len(codes)]
-    for place in range(1, ORDER):
-        runs = runs * SYMBOLS + symbols[place:len(codes) + place]
-    return runs
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probabilities of the last symbol of every run, from an array of run counts with one axis per symbol."""
-    levels = [counts.astype(np.float32)]
-    while levels[-1].ndim > 1:  # lower orders count the different symbols seen before a run
-        levels.append((levels[-1] > 0).sum(axis=0).astype(np.float32))
-    lower = np.full(1, 1 / counts.shape[-1], dtype=np.float32)
-    for level in reversed(levels):
-        of = [max(float((level == n).sum()), 1.0) for n in (1, 2, 3, 4)]
-        base = of[0] / (of[0] + 2 * of[1])
-        discounts = [0.0] + [min(max(n - (n + 1) * base * of[n] / of[n - 1], 0.0), float(n)) for n in (1, 2, 3)]
-        discount = np.array(discounts, dtype=np.float32)[np.minimum(level, 3).astype(np.int8)]
-        total = level.sum(axis=-1, keepdims=True)
-        seen = total > 0
-        total = np.where(seen, total, 1)
-        left = np.where(seen, discount.sum(axis=-1, keepdims=True) / total, 1)
-        lower = (level - discount) / total + left * lower
-    return np.log(np.maximum(lower, 1e-12)).astype(np.float32)
+def runs_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each character of the text: a hash of the run that ends there, the characters before it as one number, and itself."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64)
+    padded = np.concatenate((np.full(ORDER - 1, ord("\n")), codes))
+    context = np.zeros(len(codes), dtype=np.int64)
+    for place in range(ORDER - 1):
+        context = (context << BITS) + padded[place:len(codes) + place]
+    return context * 0x1E3779B97F4A7C15 ^ codes * 0x42B2AE3D27D4EB4F, context, codes
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SYMBOLS ** ORDER, dtype=np.int64)
+    """The different runs of some documents, with the times that they occur in those that train the model."""
     for batch in batches:
-        for text in batch.column("text"):
-            if text.is_valid:
-                runs, times = np.unique(runs_of(text.as_py()), return_counts=True)
-                counts[runs] += times
-    seen = np.flatnonzero(counts)
-    yield pa.record_batch({"run": seen.astype(np.int64), "times": counts[seen]})
-
-
-def train(texts: DataFrame) -> np.ndarray:
-    """The model of all texts in column `text`, as one flat array over runs."""
-    rows = (texts.select("text").mapInArrow(_count, "run long, times long").groupBy("run")
-            .agg(F.sum("times").alias("times")).toPandas())  # at most SYMBOLS ** ORDER rows
-    counts = np.zeros(SYMBOLS ** ORDER, dtype=np.int64)
-    counts[rows["run"].to_numpy(np.int64)] = rows["times"].to_numpy(np.int64)
-    return kneser_ney(counts.reshape((SYMBOLS,) * ORDER)).ravel()
+        for start in range(0, len(batch), TOGETHER):
+            some = batch.slice(start, TOGETHER)
+            for trains in (True, False):
+                found = [runs_of(text.as_py()) for text, chosen in zip(some.column("text"), some.column("trains"))
+                         if text.is_valid and chosen.as_py() == trains]
+                if found:
+                    runs, contexts, symbols = (np.concatenate(parts) for parts in zip(*found))
+                    runs, first, times = np.unique(runs, return_index=True, return_counts=True)
+                    yield pa.record_batch({"run": runs, "context": contexts[first], "symbol": symbols[first], "times": times * trains})
+
+
+def kneser_ney(counts: DataFrame, store: TableStore) -> DataFrame:
+    """`run` and `log`, the log probability of its last character, for every row of `run`, `context`, `symbol` and `times`."""
+    levels = [counts]
+    for known in reversed(range(ORDER - 1)):  # lower orders count the different characters seen before a run
+        shorter = F.col("context") % F.lit(1 << BITS * known)
+        levels.append(store.save(levels[-1].groupBy(shorter.alias("context"), "symbol").agg(
+            F.count_if(F.col("times") > 0).alias("times")), f"order-{known + 1}"))
+    lower = None
+    for known, level in enumerate(reversed(levels)):
+        times = F.col("times")
+        *of, size = level.agg(*[F.count_if(times == n) for n in (1, 2, 3, 4)], F.count("*")).first()
+        of = [max(n, 1) for n in of]
+        base = of[0] / (of[0] + 2 * of[1])
+        one, two, more = (min(max(n - (n + 1) * base * of[n] / of[n - 1], 0.0), float(n)) for n in (1, 2, 3))
+        level = level.withColumn("discount", F.when(times == 0, 0.0).when(times == 1, one).when(times == 2, two).otherwise(more))
+        totals = level.groupBy("context").agg(F.sum("times").alias("total"), F.sum("discount").alias("left"))
+        if lower is None:
+            level = level.join(F.broadcast(totals), "context").withColumn("lower", F.lit(1 / max(size, 1)))  # one row
+        else:
+            level = (level.join(totals, "context").withColumn("shorter", F.col("context") % F.lit(1 << BITS * (known - 1)))
+                     .join(lower, ["shorter", "symbol"]))
+        chance = F.when(F.col("total") > 0, (times - F.col("discount") + F.col("left") * F.col("lower")) / F.col("total"))
+        level = level.withColumn("chance", F.coalesce(chance, "lower"))
+        lower = level.select(F.col("context").alias("shorter"), "symbol", F.col("chance").alias("lower"))
+    return level.select("run", F.log(F.greatest("chance", F.lit(1e-12))).alias("log"))
 
 
-def model_table(model: np.ndarray) -> pa.Table:
-    """The model by context: the log probability of each symbol after it. It has SYMBOLS ** 3 rows, 25 MB."""
-    contexts = SYMBOLS ** (ORDER - 1)
-    ends = np.arange(0, SYMBOLS * contexts + 1, SYMBOLS, dtype=np.int32)
-    return pa.table({"context": np.arange(contexts, dtype=np.int64), "logs": pa.ListArray.from_arrays(ends, model)})
+def train(texts: DataFrame, ids: DataFrame, store: TableStore) -> DataFrame:
+    """The model of the texts whose id is in the one-column table `ids`, for the runs of all texts."""
+    chosen = sized(ids.toDF("chosen_id").withColumn("chosen", F.lit(True)))
+    texts = texts.join(chosen, F.col("id").eqNullSafe(F.col("chosen_id")), "left").select(
+        "text", F.coalesce("chosen", F.lit(False)).alias("trains"))
+    counts = texts.mapInArrow(_count, "run long, context long, symbol long, times long")
+    counts = store.save(counts.groupBy("run", "context", "symbol").agg(F.sum("times").alias("times")), "run-counts")
+    return store.save(kneser_ney(counts, store), "model")
 
 
 def _runs_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, its different runs, each with the times it occurs packed on top of its number."""
+    """Per document, its different runs, each with the times it occurs."""
     for batch in batches:
-        for start in range(0, len(batch), 500):  # 500 documents at once bound the memory of a worker
-            some = batch.slice(start, 500)
-            packed = []
-            for text in some.column("text"):
-                runs, times = np.unique(runs_of(text.as_py() or ""), return_counts=True)
-                packed.append(runs + times * SYMBOLS ** ORDER)
+        for start in range(0, len(batch), TOGETHER):
+            some = batch.slice(start, TOGETHER)
+            found = [np.unique(runs_of(text.as_py() or "")[0], return_counts=True) for text in some.column("text")]
+            ends = np.cumsum([0, *(len(runs) for runs, _ in found)], dtype=np.int32)
+            runs, times = (np.concatenate(parts) for parts in zip(*found))
+            pairs = pa.StructArray.from_arrays([pa.array(runs), pa.array(times)], ["run", "times"])
             yield pa.record_batch({**{name: some.column(name) for name in ("row", "id", "lang", "text_hash")},
-                                   "runs": pa.array(packed, pa.list_(pa.int64()))})
+                                   "runs": pa.ListArray.from_arrays(ends, pairs)})
 
 
 def perplexities(texts: DataFrame, model: DataFrame) -> DataFrame:
     """`id`, `lang`, `text_hash` and `perplexity` of each row, by joining its run counts with the model.
 
-    The counts of a document never leave the task that made them: the model
-    has a fixed largest size and is sent to them, and each task adds up its
-    documents before anything is shuffled.
+    A model of up to a million runs is sent to the counts; a larger one is joined by a shuffle.
     """
     schema = T.StructType([T.StructField("row", T.LongType()), texts.schema["id"], T.StructField("lang", T.StringType()),
-                           T.StructField("text_hash", T.LongType()), T.StructField("runs", T.ArrayType(T.LongType()))])
-    run = F.col("packed") % SYMBOLS ** ORDER
-    counts = (texts.withColumns({"row": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")}).mapInArrow(_runs_of_documents, schema)
-              .select("row", "id", "lang", "text_hash", F.explode_outer("runs").alias("packed"))
-              .select("row", "id", "lang", "text_hash", F.floor(run / SYMBOLS).alias("context"), (run % SYMBOLS).cast("int").alias("symbol"),
-                      F.floor(F.col("packed") / SYMBOLS ** ORDER).alias("times")))
-    logs = F.sum(F.col("times") * F.get("logs", F.col("symbol")).cast("double"))
-    return (counts.join(F.broadcast(model), "context", "left").groupBy("row", "id", "lang", "text_hash")
-            .agg(F.exp(-logs / F.sum("times")).alias("perplexity")).drop("row"))
+                           T.StructField("text_hash", T.LongType()),
+                           T.StructField("runs", T.ArrayType(T.StructType.fromDDL("run long, times long")))])
+    counts = (texts.withColumns({"row": F.monotonically_increasing_id(), "text_hash": F.xxhash64("text")})
+              .mapInArrow(_runs_of_documents, schema).select("row", "id", "lang", "text_hash", F.inline_outer("runs")))
+    return (counts.join(sized(model), "run", "left").groupBy("row", "id", "lang", "text_hash")
+            .agg(F.exp(-F.sum(F.col("times") * F.col("log")) / F.sum("times")).alias("perplexity")).drop("row"))
 
 
 def add_toxicity(scores: DataFrame, texts: DataFrame, trusted_ids: DataFrame, toxic_ids: DataFrame, store: TableStore) -> DataFrame:
@@ -183,8 +162,7 @@ def judge_quality(documents: DataFrame, trusted_ids: DataFrame, toxic_ids: DataF
     toxic_ids = trusted_ids.where("false") if toxic_ids is None else toxic_ids
     trusted_ids, toxic_ids = (ids.toDF("id").distinct().withColumn("half", F.pmod(F.xxhash64("id"), F.lit(2)))
                               for ids in (trusted_ids, toxic_ids))
-    model = train(rows_named(texts, trusted_ids.where("half = 0").select("id"), "id"))
-    model = store.save(documents.sparkSession.createDataFrame(model_table(model)), "model")
+    model = train(texts, trusted_ids.where("half = 0").select("id"), store)
     scores = store.save(perplexities(texts, model), "scores")
     scores = add_toxicity(scores, texts, trusted_ids, toxic_ids, store)
 

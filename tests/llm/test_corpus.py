@@ -173,6 +173,15 @@ def test_quality_tells_shouted_text_from_trusted(spark):
     assert all(keep[i] for i in range(60)) and not keep[60] and not keep[61] and not keep[62]
 
 
+def test_quality_tells_letters_of_any_script_apart(spark):
+    rng = np.random.default_rng(10)
+    plain = [" ".join(rng.choice(["дом", "стоит", "у", "реки", "и", "леса"], 60)) for _ in range(60)]
+    other = "".join(chr(ord(sign) + 8) if sign != " " else sign for sign in plain[0])  # no words, made up for the test
+    trusted = spark.createDataFrame([(i,) for i in range(50)], "doc_id long")
+    keep = {r["id"]: r["keep"] for r in judge_quality(_docs(spark, [*plain, other]), trusted).collect()}
+    assert all(keep[i] for i in range(60)) and not keep[60]
+
+
 def test_quality_rejects_one_insult_in_a_long_text(spark):
     rng = np.random.default_rng(9)  # texts and insults made up for the test
     plain = [list(rng.choice(["the", "house", "stands", "near", "a", "river", "and", "trees"], 80)) for _ in range(160)]
