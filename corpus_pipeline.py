@@ -9,6 +9,7 @@ stages that compare documents and stay.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.llm.corpus_jobs import toxic_documents, trusted_documents, word_tokenizer_file
 from ledgerline.llm.decontamination import benchmark_hits
@@ -21,11 +22,17 @@ from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a `key` of id and text hash, which tells rows with equal or missing ids apart."""
+    return docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that don't read like the trusted ones of their language, and toxic ones."""
     labels = read_table(spark, tables_dir, "labels")
     judged = judge_quality(docs, trusted_documents(labels), toxic_documents(labels))
-    return rows_not_named(docs, judged.where("not keep").select("id"), "doc_id")
+    rejected = judged.where("not keep").select(F.struct(F.col("id").alias("doc_id"), "text_hash"))
+    return rows_not_named(_keyed(docs), rejected, "key").drop("key")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,8 +43,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that share ten words in a row with a benchmark item."""
-    hits = benchmark_hits(docs, read_table(spark, tables_dir, "benchmark"))
-    return rows_not_named(docs, hits.where("size(spans) > 0").select("id"), "doc_id")
+    docs = _keyed(docs)
+    hits = benchmark_hits(docs, read_table(spark, tables_dir, "benchmark"), id_column="key")
+    return rows_not_named(docs, hits.where("size(spans) > 0").select("id"), "key").drop("key")
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 
+import corpus_pipeline
 from ledgerline.llm import corpus_jobs
 from ledgerline.llm.decontamination import benchmark_hits
 from ledgerline.llm.licenses import licence_places
@@ -216,6 +217,18 @@ def test_short_lines_and_edges_of_passages_repeat(spark):
     assert rows == {0: [], 1: ["Released under the MIT License."], 2: [], 3: ["Nine ten.", "One two three four five six seven eight."]}
 
 
+def test_clean_documents_without_an_id_stay(spark, scratch_dir):
+    item = " ".join(_words(11, 20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    docs = spark.createDataFrame([(None, "a clean text"), (None, ""), (None, item), (7, "another text"), (7, item)], "doc_id long, text string")
+    docs = docs.selectExpr("*", "'en' as lang")
+    good = corpus_pipeline.keep_good_text(spark, docs, scratch_dir)
+    assert sorted(r["text"] for r in good.collect()) == sorted(["a clean text", item, "another text", item])
+    clean = corpus_pipeline.drop_benchmark_passages(spark, docs, scratch_dir)
+    assert sorted(r["text"] for r in clean.collect()) == ["", "a clean text", "another text"]
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
