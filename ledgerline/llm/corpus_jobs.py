@@ -15,8 +15,11 @@ from ledgerline.llm.licenses import BASE_NOTICES, licence_places
 from ledgerline.llm.neighbours import nearest_neighbours
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.personal_data import personal_data_spans
+from ledgerline.llm.pieces import decode_texts, encode_texts
 from ledgerline.llm.quality import judge_quality
+from ledgerline.llm.ranked_search import ranked_search
 from ledgerline.llm.repeated_lines import repeated_spans
+from ledgerline.llm.resampling import resample
 from ledgerline.llm.secrets import secret_spans
 from ledgerline.llm.similar_texts import similar_groups
 from ledgerline.llm.spans import as_text
@@ -129,3 +132,29 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The passages of every document that an earlier document, or place, already holds."""
     found = repeated_spans(read_table(spark, tables_dir, "documents"))
     return found.select(F.col("id").alias("doc_id"), F.size("spans").cast("long").alias("n_removed"), "spans")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that rank highest for the words of each benchmark item."""
+    found = ranked_search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def piece_model_file() -> str:
+    """The default piece model's file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text that they decode to."""
+    encoded = encode_texts(read_table(spark, tables_dir, "documents"), piece_model_file())
+    return decode_texts(encoded, piece_model_file()).select(
+        F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    drawn = resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
