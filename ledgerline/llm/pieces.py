@@ -18,7 +18,6 @@ null text; rows with equal ids are separate; further columns are ignored by
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from string import ascii_letters, punctuation
@@ -30,38 +29,66 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from sentencepiece import SentencePieceProcessor
 
 from ledgerline.llm.word_batches import parts_by_size
 
 SPACE = "▁"  # how the model writes a space
-REMEMBERED_WORDS = 300_000  # words of at most 32 characters whose ids a worker keeps, about 60 MB
+REMEMBERED_WORDS = 400_000  # words of at most 32 characters whose ids a worker keeps, about 80 MB
 REMEMBERED_PAIRS = 200_000
 _NEVER = -float("inf")
 
 
-class PieceModel:
-    """A merge model with byte pieces: `encode` gives a text's ids as bytes, `decode` the texts of ids."""
+class PieceTexts:
+    """The texts that a model's ids stand for."""
 
     def __init__(self, model: bytes):
-        from sentencepiece import SentencePieceProcessor
         reader = SentencePieceProcessor(model_proto=model)
-        self._normalize = reader.normalize
-        self._ids, self._scores, self._bytes, texts = {}, {}, {}, []
+        texts = []
         for number in range(reader.get_piece_size()):
             piece = reader.id_to_piece(number)
             if reader.is_byte(number):
-                self._bytes[int(piece[3:5], 16)] = number
                 texts.append(bytes([int(piece[3:5], 16)]))
             elif reader.is_control(number) or reader.is_unknown(number):
                 texts.append(b"" if reader.is_control(number) else " ⁇ ".encode())
             else:
-                self._ids[piece] = number
-                self._scores[piece] = reader.get_score(number)
                 texts.append(piece.replace(SPACE, " ").encode())
+        self._texts = pa.array(texts, pa.binary())
+        self._adds_space = reader.normalize("a").startswith(SPACE)
+
+    def decode(self, ids: pa.ListArray) -> list[str | None]:
+        """The texts of lists of ids; a missing list gives a missing text."""
+        pieces = self._texts.take(ids.flatten())
+        ends = np.frombuffer(pieces.buffers()[1], dtype=np.int32)[:len(pieces) + 1] if len(pieces) else np.zeros(1, int)
+        joined = pieces.buffers()[2].to_pybytes() if len(pieces) else b""
+        lengths = pc.list_value_length(ids).to_pylist()
+        texts, at = [], 0
+        for length in lengths:
+            if length is None:
+                texts.append(None)
+                continue
+            text = joined[ends[at]:ends[at + length]].decode("utf-8", errors="replace")
+            texts.append(text[1:] if self._adds_space and text.startswith(" ") else text)
+            at += length
+        return texts
+
+
+class PieceModel:
+    """A merge model with byte pieces, which gives the ids of texts."""
+
+    def __init__(self, model: bytes):
+        reader = SentencePieceProcessor(model_proto=model)
+        self._normalize = reader.normalize
+        self._ids, self._scores, self._bytes = {}, {}, {}
+        for number in range(reader.get_piece_size()):
+            piece = reader.id_to_piece(number)
+            if reader.is_byte(number):
+                self._bytes[int(piece[3:5], 16)] = np.int32(number).tobytes()
+            elif not reader.is_control(number) and not reader.is_unknown(number):
+                self._ids[piece] = np.int32(number).tobytes()
+                self._scores[piece] = reader.get_score(number)
         if len(self._bytes) < 256:
             raise ValueError("the model needs a piece for every byte")
-        self._texts = pa.array(texts, pa.binary())
-        self._adds_space = self._normalize("a").startswith(SPACE)
         self._words = re.compile(self._word_pattern())
         self._unknown = re.compile(f"([^{re.escape(''.join(piece for piece in self._ids if len(piece) == 1))}]+)")
         self._edges = {piece: edges for piece in self._ids if (edges := self._merges_at_edges(piece))}
@@ -72,7 +99,7 @@ class PieceModel:
         for piece in self._edges:
             self._pieces.add_word(piece, piece)
         self._pieces.make_automaton()
-        self._agree = lru_cache(REMEMBERED_PAIRS)(self._stay_apart)
+        self._fitting = lru_cache(REMEMBERED_PAIRS)(self._longest_fitting)
         self._known: dict[str, bytes] = {}
 
     def _word_pattern(self) -> str:
@@ -130,31 +157,35 @@ class PieceModel:
             else:
                 j += 1
 
+    def _longest_fitting(self, left: str, piece: str) -> str:
+        """`piece`, or the longest one it begins with, that stays apart from its left neighbour; empty if none does."""
+        while piece and left and not self._stay_apart(left, piece):
+            piece = self._shorter[piece]
+        return piece
+
     def _split(self, text: str) -> list[str]:
         """The pieces of a text whose characters are all pieces."""
-        agree, shorter, longest = self._agree, self._shorter, self._pieces.iter_long
+        longest, fitting = self._pieces.iter_long, self._fitting
         size, failed = len(text), bytearray(len(text) + 1)
-        taken, at, last, piece = [], 0, "", ""
+        taken, at, last = [], 0, ""
         while at < size:
-            piece = piece or next(longest(text, at))[1]
-            end = at + len(piece)
-            if not failed[end] and (not at or agree(last, piece)):
-                taken.append(piece)
-                at, last, piece = end, piece, ""
-                continue
-            piece = shorter[piece]
-            if not piece:
-                failed[at] = 1
-                piece = taken.pop()
-                at -= len(piece)
-                last = taken[-1] if taken else ""
+            piece = fitting(last, next(longest(text, at))[1])
+            while not piece or failed[at + len(piece)]:
+                if piece:
+                    piece = fitting(last, self._shorter[piece])
+                else:
+                    failed[at] = 1
+                    piece = taken.pop()
+                    at -= len(piece)
+                    last = taken[-1] if taken else ""
+            taken.append(piece)
+            at, last = at + len(piece), piece
         return taken
 
     def _word_ids(self, word: str) -> bytes:
-        ids = []
-        for place, run in enumerate(self._unknown.split(word)):  # every second run has no pieces
-            ids += [self._bytes[b] for b in run.encode()] if place % 2 else map(self._ids.__getitem__, self._split(run))
-        return array("i", ids).tobytes()
+        return b"".join(b"".join(map(self._bytes.__getitem__, run.encode()) if place % 2
+                                 else map(self._ids.__getitem__, self._split(run)))
+                        for place, run in enumerate(self._unknown.split(word)))  # every second run has no pieces
 
     def encode(self, text: str) -> bytes:
         """The text's ids as 32-bit numbers."""
@@ -169,22 +200,6 @@ class PieceModel:
                     known[word] = ids
         return b"".join(found)
 
-    def decode(self, ids: pa.ListArray) -> list[str | None]:
-        """The texts of lists of ids; a missing list gives a missing text."""
-        pieces = self._texts.take(ids.flatten())
-        ends = np.frombuffer(pieces.buffers()[1], dtype=np.int32)[:len(pieces) + 1] if len(pieces) else np.zeros(1, int)
-        joined = pieces.buffers()[2].to_pybytes() if len(pieces) else b""
-        lengths = pc.list_value_length(ids).to_pylist()
-        texts, at = [], 0
-        for length in lengths:
-            if length is None:
-                texts.append(None)
-                continue
-            text = joined[ends[at]:ends[at + length]].decode("utf-8", errors="replace")
-            texts.append(text[1:] if self._adds_space and text.startswith(" ") else text)
-            at += length
-        return texts
-
 
 @lru_cache(maxsize=1)
 def _piece_model(model: bytes) -> PieceModel:
@@ -223,7 +238,7 @@ def decode_texts(encoded: DataFrame, model_file: str, ids_column: str = "ids", t
     model = _read(model_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _piece_model(model)
+        pieces = PieceTexts(model)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
