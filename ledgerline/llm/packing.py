@@ -12,6 +12,7 @@ columns are ignored.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -26,50 +27,69 @@ from pyspark.sql import types as T
 from ledgerline.llm.packing_plan import plan_windows
 from ledgerline.sources.store import TableStore
 
-REMEMBERED = 1_000_000  # words whose ids a worker keeps at hand (about 250 MB)
+REMEMBERED = 200_000  # words of at most 32 characters whose ids a worker keeps (about 40 MB)
 SPREAD = 64           # parts in which the pieces of one length are numbered
 
-
 _MARKS = "!#$%&*+,-./:;=?|"
+# how the split pattern of a tokenizer ends that takes letters, digits and marks apart and drops white space
+_APART = r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _takes_words_apart(definition: str) -> bool:
+    """Whether a tokenizer lower-cases texts and encodes words, and the marks after them, each by themselves."""
+    steps = json.loads(definition)
+    lowers = '"Lowercase"' in json.dumps(steps["normalizer"])
+    splits = [step for step in (steps["pre_tokenizer"] or {}).get("pretokenizers", []) if step["type"] == "Split"]
+    return lowers and any(step["invert"] and step["behavior"] == "Removed"
+                          and step["pattern"].get("Regex", "").endswith(_APART) for step in splits)
 
 
 class WordTokenizer:
-    """Ids of texts from a tokenizer that never joins words across white space, each word encoded once."""
+    """Ids of texts. Where the tokenizer takes words apart, each is encoded once, otherwise whole texts are."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_str(definition)
+        self._by_word = _takes_words_apart(definition)
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(done.ids, dtype="<u4").tobytes()
                 for done in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        # Small and capital letters have the same ids, and letters are encoded apart from the marks after them.
+    def _look_up(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of words, which are kept as long as there is room."""
+        known = self._known
+        new = [word for word in words if word not in known]
+        found = {word: known[word] for word in words if word in known} | dict(zip(new, self._encode(new)))
+        if len(known) < REMEMBERED:
+            known.update((word, found[word]) for word in new if len(word) <= 32)
+        return found
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        # ASCII letters have the same ids in capitals, and the marks after them are encoded apart.
         parts = {}
         for word in words:
             letters = word.rstrip(_MARKS)
-            parts[word] = ((letters.lower() if letters.isascii() else letters, word[len(letters):])
-                           if letters.isalpha() else (word, ""))
-        new = [part for part in {part for pair in parts.values() for part in pair} if part not in self._known]
-        self._known.update(zip(new, self._encode(new)))
-        self._known.update({word: self._known[one] + self._known[two] for word, (one, two) in parts.items()})
+            plain = letters.isascii() and letters.isalpha()
+            parts[word] = (letters.lower(), word[len(letters):]) if plain else (word, "")
+        ids = self._look_up({part for pair in parts.values() for part in pair})
+        found = {word: ids[one] + ids[two] for word, (one, two) in parts.items()}
+        if len(self._known) < REMEMBERED:
+            self._known.update((word, found[word]) for word in words if len(word) <= 32)
+        return found
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        if any(sign in text for sign in "\x1c\x1d\x1e\x1f"):  # Python splits at these, the tokenizer doesn't
+        if not self._by_word or any(sign in text for sign in "\x1c\x1d\x1e\x1f"):  # Python splits at these, the tokenizer doesn't
             return self._encode([text])[0]
         words = text.split()
-        try:
-            return b"".join(map(self._known.__getitem__, words))
-        except KeyError:
-            self._learn({word for word in words if word not in self._known} if len(self._known) <= REMEMBERED
-                        else set(words))
-            return b"".join(map(self._known.__getitem__, words))
+        found = list(map(self._known.get, words))
+        if None in found:
+            new = self._learn({word for word, ids in zip(words, found) if ids is None})
+            found = [new[word] if ids is None else ids for word, ids in zip(words, found)]
+        return b"".join(found)
 
 
 @lru_cache(maxsize=1)

@@ -32,11 +32,12 @@ from pyspark.sql import types as T
 
 from ledgerline.llm.selection import rows_named, sized
 from ledgerline.llm.toxic_words import toxicity_limit, word_scores, worst_words
+from ledgerline.llm.word_batches import parts_by_size
 from ledgerline.sources.store import TableStore
 
 ORDER = 4
 BITS = 21  # of a code point
-TOGETHER = 500  # documents handled at once, which bounds the memory of a worker
+TOGETHER = 1_500_000  # bytes of text handled at once, which bounds the memory of a worker
 
 
 def runs_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -52,8 +53,7 @@ def runs_of(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The different runs of some documents, with the times that they occur in those that train the model."""
     for batch in batches:
-        for start in range(0, len(batch), TOGETHER):
-            some = batch.slice(start, TOGETHER)
+        for some in parts_by_size(batch, "text", TOGETHER):
             for trains in (True, False):
                 found = [runs_of(text.as_py()) for text, chosen in zip(some.column("text"), some.column("trains"))
                          if text.is_valid and chosen.as_py() == trains]
@@ -103,8 +103,7 @@ def train(texts: DataFrame, ids: DataFrame, store: TableStore) -> DataFrame:
 def _runs_of_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document, its different runs, each with the times it occurs."""
     for batch in batches:
-        for start in range(0, len(batch), TOGETHER):
-            some = batch.slice(start, TOGETHER)
+        for some in parts_by_size(batch, "text", TOGETHER):
             found = [np.unique(runs_of(text.as_py() or "")[0], return_counts=True) for text in some.column("text")]
             ends = np.cumsum([0, *(len(runs) for runs, _ in found)], dtype=np.int32)
             runs, times = (np.concatenate(parts) for parts in zip(*found))

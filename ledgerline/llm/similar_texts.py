@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 from ledgerline.llm.components import connected_groups
 from ledgerline.llm.selection import rows_named
 from ledgerline.llm.shingles import mix, shingle_set
+from ledgerline.llm.word_batches import parts_by_size
 from ledgerline.sources.store import TableStore
 
 FREQUENT = 20            # shingles in so many texts come last in both orders
@@ -47,10 +48,17 @@ COUNTED = 0.3            # share of the first order in which shingles are counte
 
 BITMAP_LONGS = 8         # 512 bits a text; tells apart near copies of up to some thousand shingles
 
+TOGETHER = 16_000_000    # bytes of text handled at once
+
 _LIMIT = np.uint64(int(COUNTED * 2**64))
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that the memory of a worker follows the length of the texts."""
+    return (part for batch in batches for part in parts_by_size(batch, "text", TOGETHER))
+
+
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
     for text in batch.column("text"):
         yield shingle_set(text.as_buffer().to_pybytes() if text.is_valid else None, words)
@@ -58,7 +66,7 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
 
 def _count_shingles(words: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             distinct = {s.tobytes(): s for s in (s[s < _LIMIT] for s in _sets(batch, words))}
             if distinct:
                 shingles, texts = np.unique(np.concatenate(list(distinct.values())), return_counts=True)
@@ -99,7 +107,7 @@ def _mark(words: int, percent: int, frequent: np.ndarray):
         return [shingles[np.lexsort((key, rank))[:length]] for key in (shingles, mix(shingles ^ _SECOND))]
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             sizes, high, low, bitmaps, first, second, seen = [], [], [], [], [], [], set()
             for shingles in _sets(batch, words):
                 sizes.append(len(shingles))
@@ -123,7 +131,7 @@ def _mark(words: int, percent: int, frequent: np.ndarray):
 
 def _whole_sets(words: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             yield pa.record_batch({"id": batch.column("id"), "shingles": pa.array(
                 [s.view(np.int64) for s in _sets(batch, words)], pa.list_(pa.int64()))})
     return read

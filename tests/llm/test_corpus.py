@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ from ledgerline.llm import corpus_jobs
 from ledgerline.llm.decontamination import benchmark_hits
 from ledgerline.llm.licenses import licence_places
 from ledgerline.llm.neighbours import nearest_neighbours
-from ledgerline.llm.packing import pack_documents
+from ledgerline.llm.packing import WordTokenizer, pack_documents
 from ledgerline.llm.packing_plan import plan_windows
 from ledgerline.llm.personal_data import _automaton, find_personal_data, personal_data_spans
 from ledgerline.llm.quality import judge_quality
@@ -20,6 +21,7 @@ from ledgerline.llm.repeated_lines import repeated_spans
 from ledgerline.llm.secrets import hide_secrets, secret_spans
 from ledgerline.llm.similar_texts import similar_groups
 from ledgerline.llm.url_rules import judge_urls
+from ledgerline.sources.tables import read_table
 
 DOCS = "doc_id long, text string, lang string, words string"  # a further column named like an inner one
 
@@ -154,7 +156,10 @@ def test_packed_pieces_hold_all_ids(spark):
     from tokenizers import Tokenizer
     file = corpus_jobs.word_tokenizer_file()
     tokenizer = Tokenizer.from_file(file)
-    texts = [None, "", "Hello, WORLD!! it's 12 é x\x1cy", " ".join(_words(9, 5000)), "ΟΔΟΣ, ΟΔΟΣ"]
+    texts = [None, "", "Hello, WORLD!! it's 12 é x\x1cy", " ".join(_words(9, 5000)), "ΟΔΟΣ, ΟΔΟΣ",
+             "İ, don't! ÀB,. a<|endoftext|>b"]
+    rng = np.random.default_rng(12)
+    texts += ["".join(rng.choice(list("abAB,.!?-;:'İßéΣς̇ \t\n\u0085漢1٣"), rng.integers(1, 25))) for _ in range(300)]
     pieces = pack_documents(_docs(spark, texts), file).orderBy("id", "start").collect()
     for number, text in enumerate(texts):
         ids, at = tokenizer.encode(text or "", add_special_tokens=False).ids + [1], 0
@@ -163,6 +168,19 @@ def test_packed_pieces_hold_all_ids(spark):
             assert piece["start"] == at and piece["ids_crc32"] == zlib.crc32(some)
             at += piece["length"]
         assert at == len(ids)
+    filled = {}
+    for piece in sorted(pieces, key=lambda p: (p["sequence_id"], p["offset"])):
+        assert piece["offset"] == filled.get(piece["sequence_id"], 0)
+        filled[piece["sequence_id"]] = piece["offset"] + piece["length"]
+    assert max(filled.values()) <= 2048
+
+
+def test_tokenizers_that_keep_spaces_encode_whole_texts():
+    from tokenizers import Tokenizer
+    file = os.path.join(os.path.dirname(corpus_jobs.word_tokenizer_file()), "byte_bpe_50k.json")
+    with open(file, encoding="utf-8") as definition:
+        ids = WordTokenizer(definition.read()).ids("Two words,  and More")
+    assert np.frombuffer(ids, dtype="<u4").tolist() == Tokenizer.from_file(file).encode("Two words,  and More").ids
 
 
 def test_quality_tells_shouted_text_from_trusted(spark):
@@ -229,6 +247,29 @@ def test_clean_documents_without_an_id_stay(spark, scratch_dir):
     assert sorted(r["text"] for r in clean.collect()) == ["", "a clean text", "another text"]
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark, scratch_dir):
+    copy, other = " ".join(_words(13, 40)), " ".join(_words(14, 40))
+    rows = [(5, copy), (3, copy + " more"), (3, other), (None, "a text without id"), (None, "a text without id"), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, scratch_dir)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.where("doc_id is null or doc_id <> 5").distinct().collect()))
+
+
+def test_all_stages_from_documents_to_windows(spark, small_dir):
+    docs = read_table(spark, small_dir, "documents")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, docs.where("false"), small_dir).count() == 0, name
+    packed = corpus_pipeline.run(spark, small_dir).collect()
+    kept = {r["doc_id"] for r in packed}
+    assert 0 < len(kept) < docs.count()
+    texts = [r["text"] for r in docs.collect() if r["doc_id"] in kept]
+    assert len(texts) == len(set(texts)) and None not in texts
+    for doc in kept:
+        pieces = sorted((r["start"], r["length"], r["doc_tokens"]) for r in packed if r["doc_id"] == doc)
+        assert sum(length for _, length, _ in pieces) == pieces[0][2]
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
