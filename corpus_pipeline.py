@@ -2,8 +2,8 @@
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame that is
 written and read again as the next stage's docs. All stages but the last
-return the columns they were given. Rows without an id can't be judged by
-stages that compare documents and stay.
+return the columns they were given. Documents are told apart by id and text, so
+rows that lack an id or share one are judged like all others.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from ledgerline.llm.decontamination import benchmark_hits
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality import judge_quality
 from ledgerline.llm.secrets import hide_secrets
-from ledgerline.llm.selection import rows_not_named
+from ledgerline.llm.selection import rows_named, rows_not_named
 from ledgerline.llm.similar_texts import similar_groups
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import read_table
@@ -37,8 +37,13 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-identical texts."""
-    groups = similar_groups(docs, words=5, percent=80)
-    return rows_not_named(docs, groups.where("id <> group").select("id"), "doc_id").dropDuplicates(["doc_id", "text"])
+    docs = _keyed(docs)
+    groups = similar_groups(docs, words=5, percent=80, id_column="key")
+    kept = rows_not_named(docs, groups.where("id <> group").select("id"), "key")
+    # Only rows repeated with their id are shuffled, which are few if any.
+    repeated = docs.groupBy("key").count().where("count > 1").select("key")
+    return (rows_not_named(kept, repeated, "key")
+            .unionByName(rows_named(kept, repeated, "key").dropDuplicates(["key"])).drop("key"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
