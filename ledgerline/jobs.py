@@ -370,6 +370,14 @@ def rule_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.rule_candidates(run.pending, winners, run.inputs.chart)
 
 
+def try_rule_candidates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What adopting the rules that `rule_candidates` proposes would settle, per ledger and account."""
+    run = BookRun.open(spark, tables_dir, "try_rule_candidates")
+    winners = overrides.winning_corrections(run.corrections, run.chart)
+    candidates = run.store.save(audit.rule_candidates(run.pending, winners, run.inputs.chart), "candidates")
+    return audit.try_rule_candidates(run.pending, candidates, run.chart)
+
+
 def merchant_hit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per merchant entry: pending lines it settles and their amount total."""
     run = BookRun.open(spark, tables_dir, "merchant_hit_counts")

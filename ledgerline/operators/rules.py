@@ -6,7 +6,8 @@ hits is the lowest-priority rule with an occurring keyword, and within it the
 first listed keyword that occurs. The chain runs inside whole-stage codegen
 with no shuffle and no join; CASE WHEN stops at the first hit. Rule tables
 with more keywords than `keyword_index.CHAIN_LIMIT` use an Aho-Corasick
-automaton instead, with the same first-match result.
+automaton instead, and tables too large to compile are joined (see
+`keyword_join`), with the same first-match result.
 
 The match result is built once as a struct. Filtering on it directly would
 let the optimizer push the filter below the projection and evaluate the
@@ -21,8 +22,8 @@ from pyspark.sql import functions as F
 from ledgerline.constants import (
     BY_RULES, EXPENSE, HIGH, LOW, OTHER_EXPENSE, OTHER_INCOME, REVENUE, UNCATEGORIZED,
 )
-from ledgerline.operators import keyword_index
-from ledgerline.operators.config import Chart, Keyword
+from ledgerline.operators import keyword_index, keyword_join
+from ledgerline.operators.config import Chart, Keyword, keyword_frame
 
 CATEGORIZED_COLUMNS = [
     "line_id", "ledger_id", "date", "description", "amount",
@@ -71,9 +72,21 @@ def rule_match(upper_text: Column, keywords: list[Keyword]) -> Column:
     return _miss() if chain is None else chain.otherwise(_miss())
 
 
-def match_rules(clean: DataFrame, keywords: list[Keyword]) -> DataFrame:
+def _rule_entries(keywords: DataFrame) -> DataFrame:
+    """Rule keywords in the columns that the lookup by join takes."""
+    return keywords.select(
+        F.col("keyword_upper").alias("keyword"), F.struct("priority", "position").alias("place"),
+        F.struct("account", "account_type", F.lit(HIGH).alias("confidence"), F.col("keyword_upper").alias("matched_keyword"),
+                 F.col("priority").cast("int").alias("rule_priority"),
+                 F.col("position").cast("int").alias("keyword_position")).alias("entry"))
+
+
+def match_rules(clean: DataFrame, keywords: list[Keyword] | DataFrame) -> DataFrame:
     """Clean lines with their first-match rule fields, before any sign check."""
     upper = clean.withColumn("_upper", F.upper(F.col("description")))
+    if isinstance(keywords, DataFrame):
+        found = keyword_join.with_first_keyword(upper, "_upper", _rule_entries(keywords), "_hit")
+        return found.withColumn("_m", F.coalesce("_hit", _miss())).select(*clean.columns, "_m.*")
     return upper.withColumn("_m", rule_match(F.col("_upper"), keywords)).select(*clean.columns, "_m.*")
 
 
@@ -110,7 +123,8 @@ def correct_rule_signs(matched: DataFrame, chart: Chart) -> DataFrame:
     }).drop("_wrong")
 
 
-def categorize(clean: DataFrame, keywords: list[Keyword], chart: Chart, carry: tuple[str, ...] = ()) -> DataFrame:
+def categorize(clean: DataFrame, keywords: list[Keyword] | DataFrame, chart: Chart,
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """Rules then sign correction; every row is labelled 'Rules'.
 
     Besides the categorized columns, keeps rule_priority, keyword_position,
@@ -143,27 +157,22 @@ def sign_defaults(pending: DataFrame, confidence: str = LOW) -> DataFrame:
                           account_type.alias("account_type"), F.lit(confidence).alias("confidence"))
 
 
-def rule_hit_counts(categorized: DataFrame, keywords: list[Keyword]) -> DataFrame:
+def rule_hit_counts(categorized: DataFrame, keywords: list[Keyword] | DataFrame) -> DataFrame:
     """Per rule keyword: lines it categorized and how many sign correction moved.
 
     Keywords that never win still appear, with zero counts.
     """
-    spark = categorized.sparkSession
-    all_keywords = spark.createDataFrame(
-        [(k.priority, k.position, k.keyword) for k in keywords],
-        "priority int, position int, keyword string")
+    all_keywords = keyword_frame(keywords, categorized.sparkSession).select("priority", "position", "keyword")
     hits = (categorized.filter(F.col("rule_priority").isNotNull())
             .groupBy(F.col("rule_priority").alias("priority"), F.col("keyword_position").alias("position"))
             .agg(F.count(F.lit(1)).alias("hits"), F.count_if(F.col("sign_corrected")).alias("sign_corrected")))
-    # At most one row per rule keyword, and the rule table was read with a row
-    # bound (MAX_CONFIG_ROWS): a proven-small side, safe to broadcast.
-    return (all_keywords.join(F.broadcast(hits), ["priority", "position"], "left")
+    return (all_keywords.join(hits, ["priority", "position"], "left")
             .select("priority", "position", "keyword",
                     F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits"),
                     F.coalesce("sign_corrected", F.lit(0)).cast("bigint").alias("sign_corrected")))
 
 
-def shadowed_keywords(keywords: list[Keyword], spark) -> DataFrame:
+def shadowed_keywords(keywords: list[Keyword] | DataFrame, spark) -> DataFrame:
     """Keywords that can never be reported because an earlier keyword occurs inside them.
 
     Earlier means a lower priority, or an earlier position in the same rule.
@@ -171,9 +180,7 @@ def shadowed_keywords(keywords: list[Keyword], spark) -> DataFrame:
     keywords, so containment is found by an equi-join, not by pairing every
     keyword with every other.
     """
-    kw = spark.createDataFrame(
-        [(k.priority, k.position, k.keyword, k.keyword_upper) for k in keywords],
-        "priority int, position int, keyword string, ku string")
+    kw = keyword_frame(keywords, spark).select("priority", "position", "keyword", F.col("keyword_upper").alias("ku"))
     substrings = F.expr(
         "array_union(array(''), CASE WHEN length(ku) > 0 THEN flatten(transform(sequence(1, length(ku)), "
         "i -> transform(sequence(1, length(ku) - i + 1), n -> substring(ku, i, n)))) ELSE array() END)")

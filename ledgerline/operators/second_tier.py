@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.constants import BY_AI, EXPENSE, LOW, MEDIUM, REVENUE, UNCATEGORIZED
-from ledgerline.operators import keyword_index
+from ledgerline.operators import keyword_index, keyword_join
 from ledgerline.operators.config import Chart, Merchant
 from ledgerline.operators.rules import CATEGORIZED_COLUMNS, default_by_sign, sign_corrected
 
@@ -39,11 +39,21 @@ def merchant_match(upper_text: Column, merchants: list[Merchant]) -> Column:
     return chain
 
 
-def match_merchants(pending: DataFrame, merchants: list[Merchant]) -> DataFrame:
+def with_merchant(lines: DataFrame, text_column: str, merchants: list[Merchant] | DataFrame, name: str) -> DataFrame:
+    """The lines with the merchant entry that their upper-cased text matches, or null, as column `name`."""
+    if not isinstance(merchants, DataFrame):
+        return lines.withColumn(name, F.when(F.col(text_column).isNotNull(), merchant_match(F.col(text_column), merchants)))
+    entries = merchants.select(
+        F.col("keyword_upper").alias("keyword"), F.col("priority").alias("place"),
+        F.struct(F.col("keyword").alias("merchant_keyword"), "account",
+                 F.col("priority").cast("int").alias("merchant_priority")).alias("entry"))
+    return keyword_join.with_first_keyword(lines, text_column, entries, name)
+
+
+def match_merchants(pending: DataFrame, merchants: list[Merchant] | DataFrame) -> DataFrame:
     """Per pending line: the merchant hit ('medium'), or the sign default ('low')."""
     fallback, _ = default_by_sign(F.col("amount"))
-    return (pending.withColumn("_upper", F.upper(F.col("description")))
-            .withColumn("_m", merchant_match(F.col("_upper"), merchants))
+    return (with_merchant(pending.withColumn("_upper", F.upper(F.col("description"))), "_upper", merchants, "_m")
             .select("line_id",
                     F.col("_m.merchant_keyword").alias("merchant_keyword"),
                     F.col("_m.merchant_priority").alias("merchant_priority"),
@@ -86,7 +96,7 @@ def merge_settled(categorized: DataFrame, settled: Column, carry: tuple[str, ...
     )
 
 
-def resolve_pending(categorized: DataFrame, merchants: list[Merchant], chart: Chart,
+def resolve_pending(categorized: DataFrame, merchants: list[Merchant] | DataFrame, chart: Chart,
                     carry: tuple[str, ...] = ()) -> DataFrame:
     """Settle pending lines with the merchant table, falling back to the amount's sign.
 
@@ -94,8 +104,8 @@ def resolve_pending(categorized: DataFrame, merchants: list[Merchant], chart: Ch
     """
     pending = F.col("account") == UNCATEGORIZED
     # The lookup runs only for pending rows, once, into its own column.
-    looked_up = (categorized.withColumn("_upper", F.when(pending, F.upper(F.col("description"))))
-                 .withColumn("_hit", F.when(pending, merchant_match(F.col("_upper"), merchants))))
+    looked_up = with_merchant(categorized.withColumn("_upper", F.when(pending, F.upper(F.col("description")))),
+                              "_upper", merchants, "_hit")
     fallback, _ = default_by_sign(F.col("amount"))
     answer = F.coalesce(F.col("_hit.account"), fallback)
     confidence = F.when(F.col("_hit").isNotNull(), F.lit(MEDIUM)).otherwise(F.lit(LOW))

@@ -40,6 +40,9 @@ class BookRun:
     are batched, scored with it and settled from its replies. Without
     `use_second_tier`, lines that no rule matches wait for a reviewer.
 
+    Keyword and merchant tables are compiled while they are small and joined
+    beyond; `lookup` ("compiled" or "joined") fixes the way.
+
     The lines come from the bank feed and the corrections table, unless the
     caller gives clean `lines` and `corrections` of its own. Their line_id may
     have any type that can be compared.
@@ -47,20 +50,22 @@ class BookRun:
 
     def __init__(self, spark: SparkSession, inputs: BookInputs, store: TableStore, client=None,
                  use_second_tier: bool = True, lines: DataFrame | None = None,
-                 corrections: DataFrame | None = None):
+                 corrections: DataFrame | None = None, lookup: str | None = None):
         self.spark = spark
         self.inputs = inputs
         self.store = store
         self.client = client
         self.use_second_tier = use_second_tier
         self.lines = lines
+        self.lookup = lookup
         self.corrections = inputs.corrections if corrections is None else corrections
 
     @classmethod
     def open(cls, spark: SparkSession, tables_dir: str, label: str, client=None,
-             use_second_tier: bool = True) -> BookRun:
+             use_second_tier: bool = True, lookup: str | None = None) -> BookRun:
         """A run over `tables_dir` writing into a fresh folder of the work root."""
-        return cls(spark, load_inputs(spark, tables_dir), TableStore.fresh(spark, label), client, use_second_tier)
+        return cls(spark, load_inputs(spark, tables_dir), TableStore.fresh(spark, label), client, use_second_tier,
+                   lookup=lookup)
 
     # configuration -----------------------------------------------------
     @cached_property
@@ -69,11 +74,11 @@ class BookRun:
 
     @cached_property
     def keywords(self):
-        return read_rule_keywords(self.inputs.rules)
+        return read_rule_keywords(self.inputs.rules, self.lookup)
 
     @cached_property
     def merchants(self):
-        return read_merchants(self.inputs.merchants)
+        return read_merchants(self.inputs.merchants, self.lookup)
 
     # cleaning ----------------------------------------------------------
     @cached_property

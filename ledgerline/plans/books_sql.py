@@ -505,6 +505,17 @@ SELECT description, count(*) AS lines, count(new_account) AS reviewed, account,
 FROM texts JOIN votes USING (description) JOIN chart_accounts USING (account)
 GROUP BY description, account, account_type, votes
 """
+TRY_RULE_CANDIDATES = f"""
+WITH hits AS (
+  SELECT p.line_id, p.ledger_id, p.amount, c.account FROM ({SPLIT_PENDING}) p
+  JOIN ({RULE_CANDIDATES}) c ON contains(upper(p.description), upper(c.description))
+  QUALIFY row_number() OVER (PARTITION BY p.line_id ORDER BY c.lines DESC, c.description) = 1
+)
+SELECT ledger_id, CASE WHEN account_type = 'REVENUE' AND amount < 0 THEN 'Other Expense'
+                       WHEN account_type = 'EXPENSE' AND amount >= 0 THEN 'Other Income' ELSE account END AS account,
+       count(*) AS lines, sum(amount) AS amount_total
+FROM hits JOIN chart_accounts USING (account) GROUP BY 1, 2
+"""
 RUNNING_BANK_BALANCE = f"""
 SELECT line_id, ledger_id, date, amount,
        CAST(sum(CASE WHEN account = 'Bank' THEN 0 ELSE amount END)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import random
 from decimal import Decimal
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import jobs
 from ledgerline.plans.landing import LandingLoader
-from ledgerline.sources import csv_export, exports
+from ledgerline.sources import csv_export, exports, large_files
 from ledgerline.sources.store import TableStore
 
 ROLES = [("Date", "date"), ("Transaction Date", "date"), ("Description", "description"), ("Details", "description"),
@@ -77,7 +78,46 @@ def test_split_records_matches_csv_module():
         delim = exports.sniff_delimiter(content)[0]
         want = list(csv.reader(io.StringIO(content.decode(), newline=""), delimiter=delim))
         assert exports.split_records(content, delim) == want
-    assert exports.split_records(b"a,b\n\nc,d\n", ",") == [["a", "b"], [], ["c", "d"]]
+
+
+def test_blank_lines_are_no_records():
+    assert exports.split_records(b"a,b\n\nc,d\n", ",") == [["a", "b"], ["c", "d"]]
+    assert exports.split_records(b"\r\n \t \na,b\r\n\r\n  \nc,d\n\n", ",") == [["a", "b"], ["c", "d"]]
+    assert exports.split_records(b"a\tb\n\t\n  \nc\td", "\t") == [["a", "b"], ["", ""], ["c", "d"]]
+    assert exports.split_records(b'a,b\n""\n" "\n"\n\n",x\n', ",") == [["a", "b"], [""], [" "], ["\n\n", "x"]]
+
+
+def _random_file(seed: int, delimiter: str) -> bytes:
+    """Made-up text in which quotes open, close and stand anywhere."""
+    rng = random.Random(seed)
+    return "".join(rng.choice(['"', '""', "\n", "\r\n", "\r", delimiter, " ", "é", "xy", f'{delimiter}"', f'"{delimiter}', '"\n'])
+                   for _ in range(rng.randint(1, 120))).encode()
+
+
+def test_parts_of_a_file_tell_where_records_begin():
+    for seed in range(3000):
+        delimiter = ",;\t|"[seed % 4]
+        content = _random_file(seed, delimiter)
+        size, state, starts = 1 + seed % 13, large_files.BEFORE, [0]
+        for at in range(0, len(content), size):
+            first, state = large_files.read_part(content[at:at + size], delimiter, state)
+            starts += [at + first] if first is not None else []
+        pieces = [content[start:end] for start, end in zip(starts, [*starts[1:], len(content)])]
+        whole = exports.split_records(content, delimiter)
+        assert [record for piece in pieces for record in exports.split_records(piece, delimiter)] == whole, content
+
+
+@pytest.mark.parametrize("part_bytes", [7, 64, 1 << 20])
+def test_large_files_have_the_same_records_however_they_are_cut(spark, export_files, part_bytes):
+    more = [(100 + n, 5, None, None, b"a,b;c\n" + _random_file(n, ",")) for n in range(12)]
+    more.append((200, 5, None, None, b'a,b\n1,"' + b"x,y\n" * 500 + b'"\n\n2,3\n'))
+    files = export_files.unionByName(spark.createDataFrame(more, export_files.schema))
+    expected = {(r["file_id"], no): fields for r in files.collect() if (delimiter := exports.sniff_delimiter(bytes(r["content"]))[0])
+                for no, fields in enumerate(exports.split_records(bytes(r["content"]), delimiter))}
+    if part_bytes < 64:  # too short to hold a header line
+        files, expected = files.where("file_id = 200"), {key: value for key, value in expected.items() if key[0] == 200}
+    found = exports.export_records(files, part_bytes=part_bytes).collect()
+    assert {(r["file_id"], r["record_no"]): r["fields"] for r in found} == expected and len(found) == len(expected)
 
 
 def test_split_records_only_at_line_feeds_and_with_fields_of_any_length():

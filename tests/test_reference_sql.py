@@ -63,6 +63,7 @@ CASES = {
     "amount_parse_failures": (jobs.amount_parse_failures_job, S.AMOUNT_PARSE_FAILURES),
     "top_uncategorized_descriptions": (jobs.top_uncategorized_descriptions_job, S.TOP_UNCATEGORIZED_DESCRIPTIONS),
     "rule_candidates": (jobs.rule_candidates_job, S.RULE_CANDIDATES),
+    "try_rule_candidates": (jobs.try_rule_candidates_job, S.TRY_RULE_CANDIDATES),
     "flag_for_review": (jobs.flag_for_review_job, S.FLAG_FOR_REVIEW),
     "review_queue": (jobs.review_queue_job, S.REVIEW_QUEUE),
     "stream_categorize_lines": (jobs.stream_categorize_lines_job, S.RESOLVE_PENDING),
