@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.constants import LOW, UNCATEGORIZED
 from ledgerline.operators import (
-    audit, classifier, cleaning, journal, model_batches, model_log, overrides, reports, review, rules,
-    second_tier,
+    audit, balance_sheet, classifier, cleaning, journal, model_batches, model_log, overrides, reports, review, rules,
+    second_tier, statements, transfers,
 )
 from ledgerline.operators.config import read_chart, read_merchants, read_rule_keywords
 from ledgerline.operators.rules import CATEGORIZED_COLUMNS
@@ -24,6 +24,7 @@ from ledgerline.plans import model_rounds
 from ledgerline.plans.books import BookRun
 from ledgerline.plans.ingest import LineStore
 from ledgerline.plans.landing import LandingLoader
+from ledgerline.plans.posted_corrections import PostedBooks
 from ledgerline.plans.refresh import LedgerReports
 from ledgerline.sources import csv_export, exports
 from ledgerline.sources.store import TableStore
@@ -250,6 +251,59 @@ def monthly_trial_balance_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return journal.monthly_trial_balance(BookRun.open(spark, tables_dir, "monthly_trial_balance").journal)
 
 
+def post_corrections_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The journal entries that reviewers' corrections add to books already posted.
+
+    A rerun with the same `folder` posts only new corrections and returns all entries again.
+    """
+    run = BookRun.open(spark, tables_dir, "post_corrections")
+    books = PostedBooks(_store(spark, "posted-books", folder))
+    books.open(run.resolved, run.corrections)
+    books.post(run.corrections, run.chart)
+    return books.correction_entries()
+
+
+def balance_sheet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end balance sheets of every ledger; writes rejected entries and opening balances and checks the sums."""
+    run = BookRun.open(spark, tables_dir, "balance_sheet")
+    types = balance_sheet.account_types(run.inputs.chart, run.inputs.balance_accounts)
+    entries = run.store.save(balance_sheet.judged_entries(run.inputs.hand_entries, types), "judged_entries")
+    openings = run.store.save(balance_sheet.judged_openings(run.inputs.opening_balances, types), "judged_openings")
+    run.store.save(entries.where("reason is not null"), "rejected_entries")
+    run.store.save(openings.where("reason is not null"), "rejected_openings")
+    sheets = run.store.save(balance_sheet.balance_sheet(
+        run.journal, entries.where("reason is null"), openings.where("reason is null"), types), "balance_sheets")
+    if not balance_sheet.unbalanced_sheets(sheets).isEmpty():
+        raise RuntimeError("a balance sheet does not balance")
+    return sheets
+
+
+def own_transfers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money moved between a business's own bank accounts: pairs of a line out and a line in."""
+    return transfers.own_transfers(load_inputs(spark, tables_dir).account_lines)
+
+
+def close_all_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close books that span several bank accounts; transfers between them are neither income nor expense.
+
+    Writes the pairs, the settled lines, the journal and the profit-and-loss
+    lines and totals, and checks that every ledger balances.
+    """
+    run = BookRun.open(spark, tables_dir, "close_all_accounts")
+    pairs = run.store.save(transfers.own_transfers(run.inputs.account_lines), "transfers")
+    paired = pairs.select(F.explode(F.array("out_line_id", "in_line_id")).alias("account_line_id"))
+    others = run.inputs.account_lines.join(paired, "account_line_id", "left_anti").withColumnRenamed("account_line_id", "line_id")
+    carry = ("bank_account",)
+    settled = run.store.save(second_tier.resolve_pending(
+        rules.categorize(others, run.keywords, run.chart, carry), run.merchants, run.chart, carry), "settled")
+    run.store.save(reports.pnl_by_account(settled), "pnl_lines")
+    run.store.save(reports.pnl_totals(settled), "pnl_totals")
+    posted = run.store.save(transfers.post_all_accounts(settled, pairs), "journal")
+    if not journal.balance_check(posted).where("not balanced").isEmpty():
+        raise RuntimeError("journal does not balance for at least one ledger")
+    return journal.balances(posted, ["ledger_id", "side", "account"])
+
+
 # Reports -------------------------------------------------------------------------
 
 
@@ -483,6 +537,25 @@ def load_landing_files_job(spark: SparkSession, tables_dir: str, folder: str | N
     return loader.transactions()
 
 
+def load_mapped_files(spark: SparkSession, tables_dir: str, export_files: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Load landed files of which some have a column mapping of their own; lists the files it refuses.
+
+    `mappings` has `file_id` and the header fields for `date`, `description`,
+    `amount`, `debit` and `credit`, null where the file has none.
+    """
+    inp = load_inputs(spark, tables_dir)
+    loader = LandingLoader(TableStore.fresh(spark, "load_mapped_files"))
+    loader.load(export_files, inp.column_roles, inp.ledgers, mappings)
+    return loader.transactions_with_mapping()
+
+
+def statement_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files checked against their own running-balance column, with opening and closing balance."""
+    inp, records = _records(spark, tables_dir, "statement_balances")
+    return statements.statement_balances(exports.mapped_records(records, inp.column_roles, ("fields",)),
+                                         statements.balance_columns(records))
+
+
 def read_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files in the standard Date,Description,Amount layout as typed rows, none dropped."""
     inp = load_inputs(spark, tables_dir)

@@ -50,6 +50,13 @@ def is_bad_amount_text(c: Column) -> Column:
     return c.isNotNull() & ~is_missing_token(c) & ~is_number_text(c)
 
 
+def line_amount() -> Column:
+    """The signed amount of a line by its layout: the amount field, else credit minus debit."""
+    debit, credit = (F.coalesce(parse_number(F.col(name)), F.lit(0)) for name in ("debit_text", "credit_text"))
+    return F.when(F.col("layout") == F.lit("debit_credit"), (credit - debit).try_cast(AMOUNT_TYPE)).otherwise(
+        parse_number(F.col("amount_text")))
+
+
 def clean_fields(lines: DataFrame) -> DataFrame:
     """Add typed fields and fault flags to lines that carry `date_order`.
 
@@ -59,8 +66,6 @@ def clean_fields(lines: DataFrame) -> DataFrame:
     debit = parse_number(F.col("debit_text"))
     credit = parse_number(F.col("credit_text"))
     is_split = F.col("layout") == F.lit("debit_credit")
-    net = (F.coalesce(credit, F.lit(0)) - F.coalesce(debit, F.lit(0))).try_cast(AMOUNT_TYPE)
-    amount = F.when(is_split, net).otherwise(parse_number(F.col("amount_text")))
     bad_text = is_bad_amount_text(F.col("amount_text"))
     for name in AMOUNT_FIELDS[1:]:
         bad_text = bad_text | is_bad_amount_text(F.col(name))
@@ -71,7 +76,7 @@ def clean_fields(lines: DataFrame) -> DataFrame:
             "clean_description": known_text(F.col("description")),
             "debit": F.when(is_split, debit),
             "credit": F.when(is_split, credit),
-            "clean_amount": amount,
+            "clean_amount": line_amount(),
         })
         .withColumns({
             "missing_date": F.col("date").isNull(),

@@ -55,7 +55,8 @@ def journal_listing(journal: DataFrame) -> DataFrame:
         F.nullif(F.col("credit"), F.lit(0)).alias("credit"))
 
 
-def _balances(journal: DataFrame, keys: list) -> DataFrame:
+def balances(journal: DataFrame, keys: list[str]) -> DataFrame:
+    """Debit and credit sums and balance for each combination of `keys`, rounded after subtracting."""
     agg = journal.groupBy(*keys).agg(F.sum("debit").alias("_d"), F.sum("credit").alias("_c"))
     return agg.select(*keys, round_cents(F.col("_d")).alias("debit"), round_cents(F.col("_c")).alias("credit"),
                       round_cents(F.col("_d") - F.col("_c")).alias("balance"))
@@ -63,13 +64,13 @@ def _balances(journal: DataFrame, keys: list) -> DataFrame:
 
 def trial_balance(journal: DataFrame) -> DataFrame:
     """Per ledger and account: debit and credit sums and balance, rounded after subtracting."""
-    return _balances(journal, ["ledger_id", "account"]).select(*BALANCE_COLUMNS)
+    return balances(journal, ["ledger_id", "account"]).select(*BALANCE_COLUMNS)
 
 
 def monthly_trial_balance(journal: DataFrame) -> DataFrame:
     """Per ledger, calendar month and account, as `trial_balance` does per ledger."""
     with_month = journal.withColumn("month", F.trunc("date", "month"))
-    return _balances(with_month, ["ledger_id", "month", "account"]).select(
+    return balances(with_month, ["ledger_id", "month", "account"]).select(
         "ledger_id", "month", "account", "debit", "credit", "balance")
 
 

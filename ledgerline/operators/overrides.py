@@ -22,9 +22,14 @@ def _is_valid(chart: Chart):
     return F.coalesce(F.col("new_account").isin(*chart.names), F.lit(False))
 
 
+def valid_corrections(corrections: DataFrame, chart: Chart) -> DataFrame:
+    """The corrections whose account is one of the chart."""
+    return corrections.filter(_is_valid(chart))
+
+
 def winning_corrections(corrections: DataFrame, chart: Chart) -> DataFrame:
     """line_id, new_account and correction_id of each line's winning valid correction."""
-    valid = corrections.filter(_is_valid(chart))
+    valid = valid_corrections(corrections, chart)
     return valid.groupBy("line_id").agg(
         F.max_by(F.struct("correction_id", "new_account", "reviewer"),
                  F.struct("made_at", "correction_id")).alias("w")

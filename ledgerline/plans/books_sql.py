@@ -570,3 +570,51 @@ SELECT ledger_id, CAST(row_number() OVER (PARTITION BY ledger_id ORDER BY part,
        section, label, amount
 FROM rows
 """
+
+POST_CORRECTIONS = f"""
+WITH valid AS (
+  SELECT c.*, r.ledger_id, r.amount, r.account FROM corrections c JOIN ({RESOLVED}) r USING (line_id)
+  WHERE new_account IN (SELECT account FROM chart_accounts)
+), moves AS (
+  SELECT *, coalesce(lag(new_account) OVER (PARTITION BY line_id ORDER BY made_at, correction_id), account) AS old FROM valid
+)
+SELECT correction_id, line_id, ledger_id, made_at AS posted_at, new_account AS account,
+       CASE WHEN amount < 0 THEN -amount ELSE 0 END AS debit, CASE WHEN amount < 0 THEN 0 ELSE amount END AS credit
+FROM moves WHERE old <> new_account
+UNION ALL
+SELECT correction_id, line_id, ledger_id, made_at, old, CASE WHEN amount < 0 THEN 0 ELSE amount END,
+       CASE WHEN amount < 0 THEN -amount ELSE 0 END
+FROM moves WHERE old <> new_account
+"""
+BALANCE_SHEET = f"""
+WITH types AS (
+  SELECT account, account_type FROM chart_accounts UNION ALL
+  SELECT account, account_type FROM balance_accounts WHERE account NOT IN (SELECT account FROM chart_accounts)
+), entries AS (
+  SELECT * FROM hand_entries WHERE debit_account IN (SELECT account FROM types) AND credit_account IN (SELECT account FROM types)
+), moves AS (
+  SELECT ledger_id, date_trunc('month', date) AS month, account, debit - credit AS net FROM ({JOURNAL}) UNION ALL
+  SELECT ledger_id, date_trunc('month', entry_date), debit_account, amount FROM entries UNION ALL
+  SELECT ledger_id, date_trunc('month', entry_date), credit_account, -amount FROM entries
+), months AS (SELECT DISTINCT ledger_id, month FROM moves),
+openings AS (
+  SELECT o.ledger_id, account, balance AS net FROM opening_balances o JOIN types USING (account)
+  WHERE account_type IN ('ASSET', 'LIABILITY', 'EQUITY')
+), all_moves AS (SELECT * FROM moves UNION ALL SELECT ledger_id, DATE '0001-01-01', account, net FROM openings),
+so_far AS (
+  SELECT m.ledger_id, m.month, a.account, t.account_type, sum(net) AS net
+  FROM months m JOIN all_moves a ON a.ledger_id = m.ledger_id AND a.month <= m.month LEFT JOIN types t ON t.account = a.account
+  GROUP BY ALL
+)
+SELECT ledger_id, CAST(month AS DATE) AS month, account_type, account,
+       CASE WHEN account_type = 'ASSET' THEN net ELSE -net END AS balance
+FROM so_far WHERE account_type IN ('ASSET', 'LIABILITY', 'EQUITY')
+UNION ALL
+SELECT ledger_id, CAST(month AS DATE), 'EQUITY', 'Current Earnings',
+       coalesce(-sum(net) FILTER (WHERE coalesce(account_type, '') NOT IN ('ASSET', 'LIABILITY', 'EQUITY')), 0)
+FROM so_far GROUP BY ledger_id, month
+UNION ALL
+SELECT ledger_id, CAST(month AS DATE), 'EQUITY', 'Opening Difference',
+       coalesce((SELECT sum(net) FROM openings o WHERE o.ledger_id = m.ledger_id), 0)
+FROM months m
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "bank_lines", "ledgers", "export_files", "corrections", "model_calls",
     "chart_accounts", "keyword_rules", "merchant_map", "column_roles",
+    "account_lines", "opening_balances", "hand_entries", "recoded_files", "balance_accounts",
 )
 
 
@@ -22,9 +23,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 class BookInputs:
     """Lazily read input tables of one book-keeping service.
 
-    bank_lines, ledgers, export_files, corrections and model_calls grow with
-    the business; chart_accounts, keyword_rules, merchant_map and
-    column_roles are small configuration tables.
+    Most tables grow with the business; chart_accounts, keyword_rules,
+    merchant_map, column_roles and balance_accounts are small configuration
+    tables.
     """
 
     spark: SparkSession
@@ -69,6 +70,26 @@ class BookInputs:
     def column_roles(self) -> DataFrame:
         return self._read("column_roles")
 
+    @cached_property
+    def account_lines(self) -> DataFrame:
+        return self._read("account_lines")
+
+    @cached_property
+    def opening_balances(self) -> DataFrame:
+        return self._read("opening_balances")
+
+    @cached_property
+    def hand_entries(self) -> DataFrame:
+        return self._read("hand_entries")
+
+    @cached_property
+    def recoded_files(self) -> DataFrame:
+        return self._read("recoded_files")
+
+    @cached_property
+    def balance_accounts(self) -> DataFrame:
+        return self._read("balance_accounts")
+
 
 def load_inputs(spark: SparkSession, base_dir: str) -> BookInputs:
     return BookInputs(spark, base_dir)

@@ -64,6 +64,8 @@ CASES = {
     "top_uncategorized_descriptions": (jobs.top_uncategorized_descriptions_job, S.TOP_UNCATEGORIZED_DESCRIPTIONS),
     "rule_candidates": (jobs.rule_candidates_job, S.RULE_CANDIDATES),
     "try_rule_candidates": (jobs.try_rule_candidates_job, S.TRY_RULE_CANDIDATES),
+    "post_corrections": (jobs.post_corrections_job, S.POST_CORRECTIONS),
+    "balance_sheet": (jobs.balance_sheet_job, S.BALANCE_SHEET),
     "flag_for_review": (jobs.flag_for_review_job, S.FLAG_FOR_REVIEW),
     "review_queue": (jobs.review_queue_job, S.REVIEW_QUEUE),
     "stream_categorize_lines": (jobs.stream_categorize_lines_job, S.RESOLVE_PENDING),
