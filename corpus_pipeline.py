@@ -16,7 +16,7 @@ from ledgerline.llm.decontamination import benchmark_hits
 from ledgerline.llm.packing import pack_documents
 from ledgerline.llm.quality import judge_quality
 from ledgerline.llm.secrets import hide_secrets
-from ledgerline.llm.selection import rows_named, rows_not_named
+from ledgerline.llm.selection import rows_not_named, sized
 from ledgerline.llm.similar_texts import similar_groups
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import read_table
@@ -35,15 +35,25 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return rows_not_named(_keyed(docs), rejected, "key").drop("key")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a `key`: their id, or for missing and repeated ids a large number from id and text.
+
+    `odd` marks the latter. Ids are the smaller keys to shuffle, and few rows need another.
+    """
+    odd = docs.groupBy(F.col("doc_id").alias("odd_id")).count().where("odd_id is null or count > 1")
+    marked = docs.join(sized(odd.select("odd_id", F.lit(True).alias("odd"))), F.col("doc_id").eqNullSafe(F.col("odd_id")), "left")
+    number = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    return (marked.withColumn("odd", F.coalesce("odd", F.lit(False)))
+            .withColumn("key", F.when(F.col("odd"), number).otherwise(F.col("doc_id"))).drop("odd_id"))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-identical texts."""
-    docs = _keyed(docs)
-    groups = similar_groups(docs, words=5, percent=80, id_column="key")
-    kept = rows_not_named(docs, groups.where("id <> group").select("id"), "key")
-    # Only rows repeated with their id are shuffled, which are few if any.
-    repeated = docs.groupBy("key").count().where("count > 1").select("key")
-    return (rows_not_named(kept, repeated, "key")
-            .unionByName(rows_named(kept, repeated, "key").dropDuplicates(["key"])).drop("key"))
+    numbered = _numbered(docs)
+    groups = similar_groups(numbered, words=5, percent=80, id_column="key")
+    kept = rows_not_named(numbered, groups.where("id <> group").select("id"), "key")
+    once = kept.where("not odd").unionByName(kept.where("odd").dropDuplicates(["key"]))  # rows repeated with their id
+    return once.select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
