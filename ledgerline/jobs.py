@@ -26,7 +26,7 @@ from ledgerline.plans.ingest import LineStore
 from ledgerline.plans.landing import LandingLoader
 from ledgerline.plans.posted_corrections import PostedBooks
 from ledgerline.plans.refresh import LedgerReports
-from ledgerline.sources import csv_export, exports
+from ledgerline.sources import csv_export, exports, recoded
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import load_inputs
 from ledgerline.streaming import lines as lines_stream
@@ -392,6 +392,29 @@ def date_format_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.date_format_profile(cleaning.cleaned_distinct_lines(inp.bank_lines, inp.ledgers))
 
 
+def infer_date_order_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each statement file's own dates read day-first or month-first."""
+    lines = cleaning.distinct_lines(load_inputs(spark, tables_dir).bank_lines, ["line_id", "ledger_id", "source_file", "date_text"])
+    return audit.infer_date_order(lines)
+
+
+def partial_word_hits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule keywords that match some lines only inside longer words."""
+    return audit.partial_word_hits(BookRun.open(spark, tables_dir, "partial_word_hits").categorized)
+
+
+def categorizer_accuracy_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often rules, merchant table and language model agreed with reviewers, by stated confidence."""
+    run = BookRun.open(spark, tables_dir, "categorizer_accuracy")
+    pending = run.pending.select("line_id")
+    listed = run.inputs.model_calls.select(F.explode("line_ids").alias("line_id")).distinct()
+    by_model = model_log.resolve_with_model_log(run.categorized, run.inputs.model_calls, run.chart)
+    tiers = {"rules": run.categorized.where(F.col("account") != UNCATEGORIZED),
+             "merchants": run.resolved.join(pending, "line_id", "left_semi"),
+             "model": by_model.join(pending.join(listed, "line_id", "left_semi"), "line_id", "left_semi")}
+    return audit.categorizer_accuracy(tiers, overrides.winning_corrections(run.corrections, run.chart))
+
+
 def amount_parse_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ledger, amount field and failing text: how many lines carry it."""
     return audit.amount_parse_failures(cleaning.distinct_lines(load_inputs(spark, tables_dir).bank_lines))
@@ -549,6 +572,17 @@ def load_mapped_files(spark: SparkSession, tables_dir: str, export_files: DataFr
     return loader.transactions_with_mapping()
 
 
+def load_recoded_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load export files after undoing further encodings of their text; lists those that can't be read or mapped."""
+    inp = load_inputs(spark, tables_dir)
+    store = TableStore.fresh(spark, "load_recoded_files")
+    files = store.save(recoded.restored_files(inp.recoded_files), "restored")
+    store.save(files.where("undone is null").select("file_id"), "unreadable_files")
+    loader = LandingLoader(store)
+    loader.load(files.where("undone is not null").drop("undone"), inp.column_roles, inp.ledgers)
+    return loader.transactions().join(files.select("file_id", "undone"), "file_id")
+
+
 def statement_balances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed files checked against their own running-balance column, with opening and closing balance."""
     inp, records = _records(spark, tables_dir, "statement_balances")

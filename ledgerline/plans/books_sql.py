@@ -618,3 +618,18 @@ SELECT ledger_id, CAST(month AS DATE), 'EQUITY', 'Opening Difference',
        coalesce((SELECT sum(net) FROM openings o WHERE o.ledger_id = m.ledger_id), 0)
 FROM months m
 """
+INFER_DATE_ORDER = f"""
+WITH tried AS (
+  SELECT ledger_id, source_file, line_id, date_order,
+         (SELECT {_date_struct()} FROM (SELECT CASE WHEN l.date_text NOT IN {MISSING} THEN l.date_text END AS t)).date AS date
+  FROM (SELECT * FROM bank_lines QUALIFY row_number() OVER (PARTITION BY line_id) = 1) l,
+       (VALUES ('day-first'), ('month-first')) o(date_order)
+), lines AS (
+  SELECT ledger_id, source_file, line_id, max(date) FILTER (WHERE date_order = 'day-first') AS d,
+         max(date) FILTER (WHERE date_order = 'month-first') AS m FROM tried GROUP BY ALL
+)
+SELECT ledger_id, source_file, count(*) AS lines, count(d) AS day_first, count(m) AS month_first,
+       CASE WHEN count(d) > count(m) THEN 'day-first' WHEN count(d) < count(m) THEN 'month-first'
+            WHEN count(*) FILTER (WHERE d IS DISTINCT FROM m) = 0 THEN 'either' ELSE 'undecided' END AS date_order
+FROM lines GROUP BY 1, 2
+"""

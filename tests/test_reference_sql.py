@@ -66,6 +66,7 @@ CASES = {
     "try_rule_candidates": (jobs.try_rule_candidates_job, S.TRY_RULE_CANDIDATES),
     "post_corrections": (jobs.post_corrections_job, S.POST_CORRECTIONS),
     "balance_sheet": (jobs.balance_sheet_job, S.BALANCE_SHEET),
+    "infer_date_order": (jobs.infer_date_order_job, S.INFER_DATE_ORDER),
     "flag_for_review": (jobs.flag_for_review_job, S.FLAG_FOR_REVIEW),
     "review_queue": (jobs.review_queue_job, S.REVIEW_QUEUE),
     "stream_categorize_lines": (jobs.stream_categorize_lines_job, S.RESOLVE_PENDING),
