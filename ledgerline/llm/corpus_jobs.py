@@ -129,8 +129,8 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The passages of every document that an earlier document, or place, already holds."""
-    found = repeated_spans(read_table(spark, tables_dir, "documents"))
+    """The passages of every document, of 30 words or more, that an earlier document, or place, already holds."""
+    found = repeated_spans(read_table(spark, tables_dir, "documents"), least_run=30)
     return found.select(F.col("id").alias("doc_id"), F.size("spans").cast("long").alias("n_removed"), "spans")
 
 

@@ -235,6 +235,14 @@ def test_short_lines_and_edges_of_passages_repeat(spark):
     assert rows == {0: [], 1: ["Released under the MIT License."], 2: [], 3: ["Nine ten.", "One two three four five six seven eight."]}
 
 
+def test_short_repeated_runs_can_stay(spark):
+    lines = [f"{n} two three four five six seven eight nine ten." for n in ("One", "Another", "Third")]
+    texts = ["\n".join(lines), f"New words.\n{lines[0]}\n{lines[1]}\nOther words.\n{lines[2]}", lines[1], f"Start. {lines[0]}\n\n{lines[2]}"]
+    rows = {r["id"]: [texts[r["id"]][s["start"]:s["end"]].strip() for s in r["spans"]]
+            for r in repeated_spans(_docs(spark, texts), least_run=20).collect()}
+    assert rows == {0: [], 1: lines[:2], 2: [], 3: [lines[0], lines[2]]}
+
+
 def test_clean_documents_without_an_id_stay(spark, scratch_dir):
     item = " ".join(_words(11, 20))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
@@ -253,7 +261,8 @@ def test_one_of_each_group_stays_whatever_the_ids(spark, scratch_dir):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_each(spark, docs, scratch_dir)
     assert kept.columns == docs.columns
-    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.where("doc_id is null or doc_id <> 5").distinct().collect()))
+    expected = [row for row in set(rows) if row != (3, copy + " more")]  # its id is repeated, so the copy with id 5 stays
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, expected))
 
 
 def test_all_stages_from_documents_to_windows(spark, small_dir):
