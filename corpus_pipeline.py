@@ -48,7 +48,10 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-identical texts."""
+    """Keep the document with the smallest id of each group of near-identical texts.
+
+    Those with a missing or repeated id only stay if no other document is in the group.
+    """
     numbered = _numbered(docs)
     groups = similar_groups(numbered, words=5, percent=80, id_column="key")
     kept = rows_not_named(numbered, groups.where("id <> group").select("id"), "key")
