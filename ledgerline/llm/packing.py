@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,10 +28,11 @@ from pyspark.sql import types as T
 from ledgerline.llm.packing_plan import plan_windows
 from ledgerline.sources.store import TableStore
 
-REMEMBERED = 200_000  # words of at most 32 characters whose ids a worker keeps (about 40 MB)
+REMEMBERED = 400_000  # words of at most 32 characters whose ids a worker keeps (about 80 MB)
 SPREAD = 64           # parts in which the pieces of one length are numbered
 
-_MARKS = "!#$%&*+,-./:;=?|"
+# words, cut before the marks that follow their ASCII letters
+_WORD = re.compile(r"[A-Za-z]++(?![^\s!#$%&*+,\-./:;=?|])|\S+")
 # how the split pattern of a tokenizer ends that takes letters, digits and marks apart and drops white space
 _APART = r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -58,36 +60,19 @@ class WordTokenizer:
         return [np.array(done.ids, dtype="<u4").tobytes()
                 for done in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _look_up(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of words, which are kept as long as there is room."""
-        known = self._known
-        new = [word for word in words if word not in known]
-        found = {word: known[word] for word in words if word in known} | dict(zip(new, self._encode(new)))
-        if len(known) < REMEMBERED:
-            known.update((word, found[word]) for word in new if len(word) <= 32)
-        return found
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        # ASCII letters have the same ids in capitals, and the marks after them are encoded apart.
-        parts = {}
-        for word in words:
-            letters = word.rstrip(_MARKS)
-            plain = letters.isascii() and letters.isalpha()
-            parts[word] = (letters.lower(), word[len(letters):]) if plain else (word, "")
-        ids = self._look_up({part for pair in parts.values() for part in pair})
-        found = {word: ids[one] + ids[two] for word, (one, two) in parts.items()}
-        if len(self._known) < REMEMBERED:
-            self._known.update((word, found[word]) for word in words if len(word) <= 32)
-        return found
-
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        if not self._by_word or any(sign in text for sign in "\x1c\x1d\x1e\x1f"):  # Python splits at these, the tokenizer doesn't
+        if not self._by_word or any(sign in text for sign in "\x1c\x1d\x1e\x1f"):  # white space here, not for the tokenizer
             return self._encode([text])[0]
-        words = text.split()
-        found = list(map(self._known.get, words))
+        if text.isascii() and "<|" not in text:  # special tokens are told by case
+            text = text.lower()
+        known, words = self._known, _WORD.findall(text)
+        found = list(map(known.get, words))
         if None in found:
-            new = self._learn({word for word, ids in zip(words, found) if ids is None})
+            missing = list({word for word, ids in zip(words, found) if ids is None})
+            new = dict(zip(missing, self._encode(missing)))
+            if len(known) < REMEMBERED:
+                known.update((word, ids) for word, ids in new.items() if len(word) <= 32)
             found = [new[word] if ids is None else ids for word, ids in zip(words, found)]
         return b"".join(found)
 
