@@ -16,6 +16,7 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -57,7 +58,7 @@ class WordTokenizer:
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(done.ids, dtype="<u4").tobytes()
+        return [array("I", done.ids).tobytes()
                 for done in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def ids(self, text: str) -> bytes:
