@@ -643,11 +643,10 @@ def stream_categorize_lines_job(spark: SparkSession, tables_dir: str, folder: st
     """
     run = BookRun.open(spark, tables_dir, "stream_categorize_lines")
     store = _store(spark, "stream_categorize_lines", folder)
-    query = lines_stream.start_categorize_lines(
-        spark, _bank_lines_path(tables_dir), run.inputs.ledgers, run.keywords, run.merchants, run.chart,
-        store.path("categorized"), store.path("_checkpoint"))
-    query.awaitTermination()
-    return lines_stream.read_categorized_output(spark, store.path("categorized")).select(*CATEGORIZED_COLUMNS)
+    lines = lines_stream.read_line_stream(spark, _bank_lines_path(tables_dir))
+    lines_stream.start_categorize_lines(lines, run.inputs.ledgers, run.keywords, run.merchants, run.chart,
+                                        store.root).awaitTermination()
+    return lines_stream.read_categorized_output(spark, store.root).select(*CATEGORIZED_COLUMNS)
 
 
 def stream_trial_balance_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -655,10 +654,9 @@ def stream_trial_balance_job(spark: SparkSession, tables_dir: str, folder: str |
     run = BookRun.open(spark, tables_dir, "stream_trial_balance")
     store = _store(spark, "stream_trial_balance", folder)
     lines = lines_stream.read_line_stream(spark, _bank_lines_path(tables_dir))
-    agg = lines_stream.trial_balance_stream(lines_stream.cleaned_stream(lines, run.inputs.ledgers),
-                                            run.keywords, run.merchants, run.chart)
-    lines_stream.start_change_table(agg, store.path("changes"), store.path("_checkpoint")).awaitTermination()
-    return lines_stream.current_trial_balance(spark, store.path("changes"))
+    lines_stream.start_trial_balance(lines, run.inputs.ledgers, run.keywords, run.merchants, run.chart,
+                                     store.root).awaitTermination()
+    return lines_stream.current_trial_balance(spark, store.root)
 
 
 def stream_import_quality_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -666,9 +664,8 @@ def stream_import_quality_job(spark: SparkSession, tables_dir: str, folder: str
     run = BookRun.open(spark, tables_dir, "stream_import_quality")
     store = _store(spark, "stream_import_quality", folder)
     lines = lines_stream.read_line_stream(spark, _bank_lines_path(tables_dir))
-    agg = lines_stream.import_quality_stream(lines_stream.cleaned_stream(lines, run.inputs.ledgers))
-    lines_stream.start_change_table(agg, store.path("changes"), store.path("_checkpoint")).awaitTermination()
-    return lines_stream.current_import_quality(spark, store.path("changes"))
+    lines_stream.start_import_quality(lines, run.inputs.ledgers, store.root).awaitTermination()
+    return lines_stream.current_import_quality(spark, store.root)
 
 
 def close_without_second_tier_job(spark: SparkSession, tables_dir: str) -> DataFrame:

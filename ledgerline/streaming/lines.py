@@ -1,28 +1,27 @@
 """Structured Streaming versions of cleaning, categorizing and the running books.
 
 Bank lines are read as a file stream (any order, any split into
-micro-batches). Redelivered copies are removed with `dropDuplicates` on
-line_id: the state store keeps every line_id seen, without a watermark,
-because a line may arrive months after its date and nothing may be dropped
-for lateness (use the RocksDB state store provider for large feeds). Rules
-and the merchant second tier are row-wise, so they run unchanged on the
-stream; the ledger table is a static side of a stream-static join.
-
-Sinks:
-  * categorized lines go to a Parquet file sink partitioned by `kind`
-    ('kept' or 'rejected'); the sink's commit log makes each micro-batch
-    land exactly once, and readers of the folder see only committed files.
-  * running totals (trial balance, import quality) are kept in the state
-    store and each micro-batch's changed rows are appended, with their batch
-    id, to a change table; the current table is the latest row per key.
-    A replayed micro-batch appends the same rows again, which the latest-row
-    read absorbs, so a restart never double counts.
-Every query resumes from its checkpoint folder after a stop.
+micro-batches). A line may arrive again, or first arrive, months after its
+date, so every line_id ever seen must be known. The ids are kept in a stored
+table instead of the stream's state: memory doesn't grow with the history, and
+a micro-batch reads only the shares of the table that its own ids fall into.
+Neighbouring ids share a part, so a feed numbered in order touches few.
+
+A micro-batch first stores its new ids, then what its new lines add:
+  * categorized lines and the flags of rejected ones, by `kind`;
+  * debit and credit sums for each ledger and account;
+  * import quality counts for each ledger.
+The current sums and counts are the totals of these additions. Each step of a
+repeated micro-batch sees the ids of earlier batches alone and skips what is
+already stored, so a stop at any point loses nothing and counts nothing twice.
+Everything a stream keeps, its checkpoint included, lies in one folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import round_cents
@@ -30,9 +29,18 @@ from ledgerline.operators import cleaning, journal, rules, second_tier
 from ledgerline.operators.config import Chart, Keyword, Merchant
 from ledgerline.operators.rules import CATEGORIZED_COLUMNS
 from ledgerline.sources.store import _hadoop_fs
+from ledgerline.streaming.batch_table import BatchTable
 
 KEPT = "kept"
 REJECTED = "rejected"
+SHARES = 256             # parts of the id table
+NEIGHBOURS = 65_536      # consecutive line_ids in one part
+CATEGORIZED_SCHEMA = ("line_id long, ledger_id long, date date, description string, amount decimal(20,4), account string, "
+                      "account_type string, confidence string, matched_keyword string, categorized_by string, "
+                      "missing_date boolean, missing_description boolean, missing_amount boolean, kind string")
+SUMS_SCHEMA = "ledger_id long, account string, debit decimal(38,4), credit decimal(38,4)"
+QUALITY_COUNTS = ("lines", "missing_date", "missing_description", "missing_amount", "skipped", "kept", "bad_amount_text")
+QUALITY_SCHEMA = "ledger_id long, " + ", ".join(f"{name} long" for name in QUALITY_COUNTS)
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -50,23 +58,59 @@ def read_line_stream(spark: SparkSession, bank_lines_path: str, max_files_per_tr
             .parquet(stream_source_path(spark, bank_lines_path)))
 
 
-def cleaned_stream(lines: DataFrame, ledgers: DataFrame) -> DataFrame:
-    """De-duplicated stream of lines with cleaned fields and fault flags."""
-    return cleaning.clean_fields(cleaning.with_date_order(lines.dropDuplicates(["line_id"]), ledgers))
+# Lines seen before ---------------------------------------------------------------
+
+
+def _share(line_id: Column) -> Column:
+    return F.coalesce(F.pmod(F.floor(line_id / NEIGHBOURS), F.lit(SHARES)), F.lit(0)).cast("int")
+
+
+class SeenLines:
+    """The ids of all lines that a stream has taken in, stored by share of ids."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.ids = BatchTable(spark, root, "line_id long, share int", ("share",), merge=lambda ids: ids)
+
+    def new_lines(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """One row for each line of a micro-batch that no earlier one held; remembers their ids.
+
+        Lines without an id count as one line, as in a table of distinct ids.
+        """
+        arrived = lines.select("line_id").distinct().withColumn("share", _share(F.col("line_id")))
+        shares = [row["share"] for row in arrived.select("share").distinct().collect()]  # at most SHARES
+        known = self.ids.read(0, batch_id).where(F.col("share").isin(shares)).select(F.col("line_id").alias("known"))
+        self.ids.add(batch_id, arrived.join(known, F.col("line_id").eqNullSafe(F.col("known")), "left_anti"))
+        new = self.ids.read(batch_id, batch_id + 1).select(F.col("line_id").alias("new"))
+        return cleaning.distinct_lines(lines).join(new, F.col("line_id").eqNullSafe(F.col("new")), "left_semi")
+
+
+def _start(lines: DataFrame, ledgers: DataFrame, folder: str, table: BatchTable,
+           added: Callable[[DataFrame], DataFrame], available_now: bool):
+    """Start a stream that stores in `table` what `added` makes of each micro-batch's new, cleaned lines."""
+    seen = SeenLines(table.spark, f"{folder}/seen")
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        new = seen.new_lines(batch, batch_id)
+        table.add(batch_id, added(cleaning.clean_fields(cleaning.with_date_order(new, ledgers))))
+
+    writer = lines.writeStream.option("checkpointLocation", f"{folder}/_checkpoint").foreachBatch(take_in)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
 
+# Categorized lines ---------------------------------------------------------------
 
-def _settled(cleaned: DataFrame, keywords: list[Keyword], merchants: list[Merchant], chart: Chart) -> DataFrame:
-    kept = cleaning.kept_lines(cleaned)
-    return second_tier.resolve_pending(rules.categorize(kept, keywords, chart), merchants, chart)
 
+def _categorized_table(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/categorized", CATEGORIZED_SCHEMA, ("kind",))
 
-def categorized_stream(cleaned: DataFrame, keywords: list[Keyword], merchants: list[Merchant],
-                       chart: Chart) -> DataFrame:
-    """Rows for the file sink: kept lines settled by rules and merchants, rejected lines' flags.
 
-    One branch over the de-duplicated stream (so one de-duplication state):
-    every row goes through the rules and merchants, and the account fields
-    of rejected rows are blanked.
+def categorized_rows(cleaned: DataFrame, keywords: list[Keyword] | DataFrame, merchants: list[Merchant] | DataFrame,
+                     chart: Chart) -> DataFrame:
+    """Kept lines settled by rules and merchants, and rejected lines with their flags, told apart by `kind`.
+
+    One pass over the lines: every row goes through the rules and merchants,
+    and the account fields of rejected rows are blanked.
     """
     flags = ("missing_date", "missing_description", "missing_amount")
     kept = ~(F.col("missing_date") | F.col("missing_description") | F.col("missing_amount"))
@@ -82,65 +126,65 @@ def categorized_stream(cleaned: DataFrame, keywords: list[Keyword], merchants: l
         *[F.when(~is_kept, F.col(c)).alias(c) for c in flags], "kind")
 
 
-def start_categorize_lines(spark: SparkSession, bank_lines_path: str, ledgers: DataFrame, keywords, merchants,
-                           chart: Chart, output_path: str, checkpoint_path: str, available_now: bool = True,
-                           max_files_per_trigger: int = 1):
-    """Start the categorizing stream into a Parquet file sink partitioned by kind."""
-    lines = read_line_stream(spark, bank_lines_path, max_files_per_trigger)
-    out = categorized_stream(cleaned_stream(lines, ledgers), keywords, merchants, chart)
-    writer = (out.writeStream.format("parquet").partitionBy("kind")
-              .option("checkpointLocation", checkpoint_path).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(output_path)
+def start_categorize_lines(lines: DataFrame, ledgers: DataFrame, keywords, merchants, chart: Chart, folder: str,
+                           available_now: bool = True):
+    """Start the stream that categorizes each line once."""
+    return _start(lines, ledgers, folder, _categorized_table(ledgers.sparkSession, folder),
+                  lambda cleaned: categorized_rows(cleaned, keywords, merchants, chart), available_now)
 
 
-def read_categorized_output(spark: SparkSession, output_path: str, kind: str = KEPT) -> DataFrame:
-    """Committed rows of the categorizing sink, one kind."""
-    return spark.read.parquet(output_path).filter(F.col("kind") == kind)
+def read_categorized_output(spark: SparkSession, folder: str, kind: str = KEPT) -> DataFrame:
+    """The categorizing stream's stored rows of one kind."""
+    return _categorized_table(spark, folder).read().where(F.col("kind") == kind)
 
 
-def _changelog_writer(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
-    return write
+# Running trial balance -----------------------------------------------------------
 
 
-def start_change_table(agg: DataFrame, change_path: str, checkpoint_path: str, available_now: bool = True):
-    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
-              .foreachBatch(_changelog_writer(change_path)))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _total_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("ledger_id", "account").agg(
+        *[F.sum(side).cast("decimal(38,4)").alias(side) for side in ("debit", "credit")])
+
+
+def _sums_table(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/sums", SUMS_SCHEMA, merge=_total_sums)
+
+
+def start_trial_balance(lines: DataFrame, ledgers: DataFrame, keywords, merchants, chart: Chart, folder: str,
+                        available_now: bool = True):
+    """Start the stream that adds up (unrounded) debits and credits per ledger and account."""
+    def added(cleaned: DataFrame) -> DataFrame:
+        categorized = rules.categorize(cleaning.kept_lines(cleaned), keywords, chart)
+        return _total_sums(journal.post_journal(second_tier.resolve_pending(categorized, merchants, chart)))
+
+    return _start(lines, ledgers, folder, _sums_table(ledgers.sparkSession, folder), added, available_now)
+
+
+def current_trial_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """The trial balance of all lines taken in so far, rounded after subtracting."""
+    debit, credit = F.col("debit"), F.col("credit")
+    return _total_sums(_sums_table(spark, folder).read()).select(
+        "ledger_id", "account", round_cents(debit).alias("debit"), round_cents(credit).alias("credit"),
+        round_cents(debit - credit).alias("balance"))
 
 
-def latest_rows(spark: SparkSession, change_path: str, keys: list[str]) -> DataFrame:
-    """The current table: for each key, its row from the latest micro-batch."""
-    changes = spark.read.parquet(change_path)
-    values = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
-    return latest.select(*keys, "v.*")
+# Running import quality ----------------------------------------------------------
 
 
-def trial_balance_stream(cleaned: DataFrame, keywords, merchants, chart: Chart) -> DataFrame:
-    """Running (unrounded) debit and credit sums per ledger and account."""
-    posted = journal.post_journal(_settled(cleaned, keywords, merchants, chart))
-    return posted.groupBy("ledger_id", "account").agg(F.sum("debit").alias("debit_sum"),
-                                                      F.sum("credit").alias("credit_sum"))
+def _total_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("ledger_id").agg(*[F.sum(name).alias(name) for name in QUALITY_COUNTS])
 
 
-def current_trial_balance(spark: SparkSession, change_path: str) -> DataFrame:
-    """The trial balance table from the stream's change table, rounded after subtracting."""
-    rows = latest_rows(spark, change_path, ["ledger_id", "account"])
-    return rows.select("ledger_id", "account", round_cents(F.col("debit_sum")).alias("debit"),
-                       round_cents(F.col("credit_sum")).alias("credit"),
-                       round_cents(F.col("debit_sum") - F.col("credit_sum")).alias("balance"))
+def _quality_table(spark: SparkSession, folder: str) -> BatchTable:
+    return BatchTable(spark, f"{folder}/quality", QUALITY_SCHEMA, merge=_total_counts)
 
 
-def import_quality_stream(cleaned: DataFrame) -> DataFrame:
-    """Running per-ledger import quality counts."""
-    return cleaning.import_quality(cleaned)
+def start_import_quality(lines: DataFrame, ledgers: DataFrame, folder: str, available_now: bool = True):
+    """Start the stream that counts lines and faults per ledger."""
+    return _start(lines, ledgers, folder, _quality_table(ledgers.sparkSession, folder), cleaning.import_quality,
+                  available_now)
 
 
-def current_import_quality(spark: SparkSession, change_path: str) -> DataFrame:
-    rows = latest_rows(spark, change_path, ["ledger_id"])
-    return rows.select("ledger_id", "lines", "missing_date", "missing_description", "missing_amount",
-                       "skipped", "kept", "bad_amount_text")
+def current_import_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The import quality of all lines taken in so far."""
+    return _total_counts(_quality_table(spark, folder).read())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 import oracle
@@ -12,7 +13,9 @@ from ledgerline.plans.books import BookRun
 from ledgerline.plans.refresh import LedgerReports
 from ledgerline.sources.store import TableStore
 from ledgerline.sources.tables import load_inputs
+from ledgerline.streaming import batch_table
 from ledgerline.streaming import lines as lines_stream
+from ledgerline.streaming.batch_table import BatchTable
 
 
 def _write_parts(spark, bank_lines, folder, parts):
@@ -41,20 +44,14 @@ def test_streams_across_restart_equal_batch(spark, small_dir, scratch_dir):
     run = BookRun.open(spark, small_dir, "stream_test")
     sources = {os.path.basename(p): p for p in _write_parts(spark, run.inputs.bank_lines, f"{scratch_dir}/parts", 3)}
     feed = f"{scratch_dir}/feed"
-    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    tb_changes, tb_ckpt = f"{scratch_dir}/tb", f"{scratch_dir}/tb_ckpt"
-    q_changes, q_ckpt = f"{scratch_dir}/q", f"{scratch_dir}/q_ckpt"
+    out, sums, counts = (f"{scratch_dir}/{name}" for name in ("out", "sums", "counts"))
 
     def run_all():
-        lines_stream.start_categorize_lines(spark, feed, run.inputs.ledgers, run.keywords, run.merchants, run.chart,
-                                            out, ckpt).awaitTermination()
         lines = lines_stream.read_line_stream(spark, feed)
-        cleaned = lines_stream.cleaned_stream(lines, run.inputs.ledgers)
-        agg = lines_stream.trial_balance_stream(cleaned, run.keywords, run.merchants, run.chart)
-        lines_stream.start_change_table(agg, tb_changes, tb_ckpt).awaitTermination()
-        lines = lines_stream.read_line_stream(spark, feed)
-        quality = lines_stream.import_quality_stream(lines_stream.cleaned_stream(lines, run.inputs.ledgers))
-        lines_stream.start_change_table(quality, q_changes, q_ckpt).awaitTermination()
+        books = (run.inputs.ledgers, run.keywords, run.merchants, run.chart)
+        lines_stream.start_categorize_lines(lines, *books, out).awaitTermination()
+        lines_stream.start_trial_balance(lines, *books, sums).awaitTermination()
+        lines_stream.start_import_quality(lines, run.inputs.ledgers, counts).awaitTermination()
 
     _stage(spark, sources, feed, ["again", "part0"])
     run_all()
@@ -69,9 +66,46 @@ def test_streams_across_restart_equal_batch(spark, small_dir, scratch_dir):
     assert not oracle.diff(oracle.rows_of_spark(run.quarantine), oracle.rows_of_spark(rejected))
     batch_tb = journal.trial_balance(run.second_tier_journal())
     assert not oracle.diff(oracle.rows_of_spark(batch_tb),
-                           oracle.rows_of_spark(lines_stream.current_trial_balance(spark, tb_changes)))
+                           oracle.rows_of_spark(lines_stream.current_trial_balance(spark, sums)))
     assert not oracle.diff(oracle.rows_of_spark(run.quality),
-                           oracle.rows_of_spark(lines_stream.current_import_quality(spark, q_changes)))
+                           oracle.rows_of_spark(lines_stream.current_import_quality(spark, counts)))
+
+
+def _stored(spark, root):
+    return BatchTable(spark, root, "key long, n long", ("key",),
+                      merge=lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+
+
+def test_batch_tables_merge_and_survive_repeats(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(batch_table, "MERGED_TOGETHER", 2)
+    root = f"{scratch_dir}/table"
+    for batch in range(7):
+        rows = spark.createDataFrame([(batch % 2, batch)], "key long, n long")
+        if batch == 3:  # an attempt that stopped before its end leaves a folder without a marker
+            os.makedirs(f"{root}/batches={3:012d}-{4:012d}-stopped")
+        _stored(spark, root).add(batch, rows if batch != 4 else rows.where("false"))
+        _stored(spark, root).add(batch, rows)  # a repeated batch changes nothing
+    table = _stored(spark, root)
+    totals = {r["key"]: r["total"] for r in table.read().groupBy("key").agg(F.sum("n").alias("total")).collect()}
+    assert totals == {0: 0 + 2 + 6, 1: 1 + 3 + 5}
+    assert len(table._folders(0, None)) == 3  # batches 0 to 3, 4 and 5, and 6
+    assert table.read(5, 6).collect()[0]["n"] == 5
+    with pytest.raises(ValueError):
+        table.read(0, 9)
+
+
+def test_repeated_lines_are_known_by_their_stored_ids(spark, small_dir, scratch_dir):
+    lines = load_inputs(spark, small_dir).bank_lines
+    seen = lines_stream.SeenLines(spark, scratch_dir)
+    far = lines.withColumn("line_id", F.col("line_id") - 10 ** 12)  # ids of another share, below zero
+    none = lines.limit(2).withColumn("line_id", F.lit(None).cast("long"))
+    count = lines.select("line_id").distinct().count()
+    assert seen.new_lines(lines.unionByName(lines), 0).count() == count
+    again = lines.unionByName(far)
+    assert seen.new_lines(again, 1).count() == count
+    assert seen.new_lines(again, 1).count() == count  # the batch repeated after a stop
+    assert seen.new_lines(again, 2).count() == 0
+    assert seen.new_lines(none.limit(1), 3).count() == 1 and seen.new_lines(none.limit(1), 4).count() == 0
 
 
 def test_refresh_in_steps_equals_full_close(spark, small_dir, scratch_dir):
