@@ -19,6 +19,7 @@ from ledgerline.operators import (
     second_tier, statements, transfers,
 )
 from ledgerline.operators.config import read_chart, read_merchants, read_rule_keywords
+from ledgerline.operators.merchant_groups import group_merchants
 from ledgerline.operators.rules import CATEGORIZED_COLUMNS
 from ledgerline.plans import model_rounds
 from ledgerline.plans.books import BookRun
@@ -464,6 +465,13 @@ def merchant_hit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Review ----------------------------------------------------------------------------
 
 
+def group_merchants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wordings of clean lines and the merchant that each names, whatever the reference, place or spelling."""
+    inp = load_inputs(spark, tables_dir)
+    clean = cleaning.kept_lines(cleaning.cleaned_distinct_lines(inp.bank_lines, inp.ledgers))
+    return group_merchants(clean, _store(spark, "group_merchants", None))
+
+
 def flag_for_review_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each final line's method and review status."""
     flagged = review.flag_for_review(BookRun.open(spark, tables_dir, "flag_for_review").final)
