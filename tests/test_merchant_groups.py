@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators.merchant_groups import group_merchants, wording_of
+from ledgerline.operators.merchant_groups import _corrections, _forms, group_merchants, wording_of
 from ledgerline.sources.store import TableStore
 
 SHOPS = ["ACORN", "BELLWEATHER", "CORNER BAKERY", "DRIFTWOOD", "EMBERLY", "FOXGLOVE", "GLASSWORKS", "HALYARD", "IRONBRIDGE"]
@@ -34,3 +34,19 @@ def test_places_and_misspellings_do_not_split_a_merchant(spark, scratch_dir):
 
 def test_no_lines_name_no_merchants(spark, scratch_dir):
     assert group_merchants(spark.createDataFrame([], "description string"), TableStore(spark, scratch_dir)).count() == 0
+
+
+def test_long_names_are_corrected_by_few_forms(spark, scratch_dir):
+    long = "".join(chr(65 + n * n % 23) for n in range(3000))
+    usual = [long[:size] for size in (63, 64, 65, 3000)]
+    changed = [name[:at] + "Z" + name[at + keep:] for name in usual for at in (0, 40, len(name) - 1) for keep in (0, 1)]
+    names = spark.createDataFrame([(n, 100) for n in usual] + [(n, 1) for n in changed], "name string, lines long")
+    assert _forms(names.where(f"char_length(name) > {len(usual[2]) + 1}")).groupBy("name").count().agg(F.max("count")).first()[0] == 2
+    found = {r["name"]: r["merchant"] for r in _corrections(names, names, 20).collect()}
+    assert set(found) == set(changed) and all(abs(len(name) - len(found[name])) <= 1 for name in changed)
+
+
+def test_forms_are_not_broadcast(spark, scratch_dir):
+    names = TableStore(spark, scratch_dir).save(spark.createDataFrame([("ACORN", 50), ("ACORM", 1)], "name string, lines long"), "names")
+    plan = _corrections(names, names, 20)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [form" in plan and "BroadcastHashJoin [form" not in plan
