@@ -46,6 +46,13 @@ def test_first_keywords_agree_with_trying_each(spark, with_empty):
     assert {r["text"]: r["entry"] for r in found.collect()} == expected
 
 
+def test_pieces_are_not_broadcast(spark, scratch_dir):
+    spark.createDataFrame([("CORNER BAKERY", 1), ("ACORN", 2)], "keyword string, place int").write.parquet(f"{scratch_dir}/keywords")
+    entries = spark.read.parquet(f"{scratch_dir}/keywords").withColumn("entry", F.col("place"))
+    plan = first_keywords(entries.select(F.col("keyword").alias("text")), entries)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [piece" in plan and "BroadcastHashJoin [piece" not in plan and "BroadcastHashJoin [keyword" not in plan
+
+
 def test_tables_too_large_to_compile_are_joined(spark):
     count = config.MOST_COMPILED + 100_000
     merchants = spark.range(count).selectExpr(
