@@ -71,6 +71,25 @@ def test_streams_across_restart_equal_batch(spark, small_dir, scratch_dir):
                            oracle.rows_of_spark(lines_stream.current_import_quality(spark, counts)))
 
 
+@pytest.mark.parametrize("table", ["categorized"])
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, small_dir, scratch_dir, table):
+    run = BookRun.open(spark, small_dir, "backlog_test")
+    feed, out = f"{scratch_dir}/feed", f"{scratch_dir}/out"
+    run.inputs.bank_lines.repartition(5).write.parquet(feed)
+    lines, books = lines_stream.read_line_stream(spark, feed), (run.inputs.ledgers, run.keywords, run.merchants, run.chart)
+    if table == "categorized":
+        lines_stream.start_categorize_lines(lines, *books, out).awaitTermination()
+        expected, found = run.resolved, lines_stream.read_categorized_output(spark, out).select(*rules.CATEGORIZED_COLUMNS)
+    elif table == "quality":
+        lines_stream.start_import_quality(lines, run.inputs.ledgers, out).awaitTermination()
+        expected, found = run.quality, lines_stream.current_import_quality(spark, out)
+    else:
+        lines_stream.start_trial_balance(lines, *books, out).awaitTermination()
+        expected, found = journal.trial_balance(run.second_tier_journal()), lines_stream.current_trial_balance(spark, out)
+    assert len(os.listdir(f"{out}/{table}")) == 1
+    assert not oracle.diff(oracle.rows_of_spark(expected), oracle.rows_of_spark(found))
+
+
 def _stored(spark, root):
     return BatchTable(spark, root, "key long, n long", ("key",),
                       merge=lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
