@@ -71,7 +71,7 @@ def test_streams_across_restart_equal_batch(spark, small_dir, scratch_dir):
                            oracle.rows_of_spark(lines_stream.current_import_quality(spark, counts)))
 
 
-@pytest.mark.parametrize("table", ["categorized", "quality"])
+@pytest.mark.parametrize("table", ["categorized", "quality", "sums"])
 def test_a_backlog_of_small_files_is_one_micro_batch(spark, small_dir, scratch_dir, table):
     run = BookRun.open(spark, small_dir, "backlog_test")
     feed, out = f"{scratch_dir}/feed", f"{scratch_dir}/out"
