@@ -90,6 +90,20 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark, small_dir, scratch_d
     assert not oracle.diff(oracle.rows_of_spark(expected), oracle.rows_of_spark(found))
 
 
+@pytest.mark.parametrize("table", ["quality"])
+def test_totals_read_each_line_once(spark, small_dir, scratch_dir, table):
+    run = BookRun.open(spark, small_dir, "read_once_test")
+    run.inputs.bank_lines.write.parquet(f"{scratch_dir}/feed")
+    lines = lines_stream.read_line_stream(spark, f"{scratch_dir}/feed")
+    if table == "quality":
+        query = lines_stream.start_import_quality(lines, run.inputs.ledgers, f"{scratch_dir}/out")
+    else:
+        query = lines_stream.start_trial_balance(lines, run.inputs.ledgers, run.keywords, run.merchants, run.chart,
+                                                 f"{scratch_dir}/out")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == run.inputs.bank_lines.count()
+
+
 def _stored(spark, root):
     return BatchTable(spark, root, "key long, n long", ("key",),
                       merge=lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
