@@ -90,7 +90,7 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark, small_dir, scratch_d
     assert not oracle.diff(oracle.rows_of_spark(expected), oracle.rows_of_spark(found))
 
 
-@pytest.mark.parametrize("table", ["quality"])
+@pytest.mark.parametrize("table", ["quality", "sums"])
 def test_totals_read_each_line_once(spark, small_dir, scratch_dir, table):
     run = BookRun.open(spark, small_dir, "read_once_test")
     run.inputs.bank_lines.write.parquet(f"{scratch_dir}/feed")
