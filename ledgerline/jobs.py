balance_sheet: sum the journal once, into a table that the sheets are made from

Symptom: Month-end balance sheets read the whole journal four times, each time joined with the account types and summed again.
Evidence: Over 2.4 million bank lines (0.10 GB) the job read 28.8 million rows and shuffled 543 MB, at 1328 CPU seconds a GB; four stages each read 4.7 million journal rows and entries.
Fix: One pass sums the journal by ledger, month and account and writes the sums. Revenue and expense accounts share one row a month, since a balance sheet only shows what they earned together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1647 -> 1230 s, shuffle 4.24 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 2.65 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 405 -> 405 MB; at 6 GB of input CPU 6967 -> 4812 s, shuffle 38.80 -> 29.12 GB, spill 0.00 -> 0.00 GB, read 20.97 -> 16.15 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 570 -> 638 MB; with hot keys, at 1 GB of input CPU 1103 -> 1271 s, shuffle 3.97 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 2.63 GB, longest task 20 -> 25 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -272,8 +272,8 @@ def balance_sheet_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     openings = run.store.save(balance_sheet.judged_openings(run.inputs.opening_balances, types), "judged_openings")
     run.store.save(entries.where("reason is not null"), "rejected_entries")
     run.store.save(openings.where("reason is not null"), "rejected_openings")
-    sheets = run.store.save(balance_sheet.balance_sheet(
-        run.journal, entries.where("reason is null"), openings.where("reason is null"), types), "balance_sheets")
+    by_month = run.store.save(balance_sheet.monthly_sums(run.journal, entries.where("reason is null"), types), "monthly_sums")
+    sheets = run.store.save(balance_sheet.balance_sheet(by_month, openings.where("reason is null")), "balance_sheets")
     if not balance_sheet.unbalanced_sheets(sheets).isEmpty():
         raise RuntimeError("a balance sheet does not balance")
     return sheets

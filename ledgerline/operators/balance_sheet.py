@@ -6,7 +6,7 @@ all that follows works on these sums.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.constants import ASSET, SUM_TYPE
@@ -38,30 +38,43 @@ def judged_openings(opening_balances: DataFrame, types: DataFrame) -> DataFrame:
                              .when(~F.col("account_type").isin(ASSET, LIABILITY, EQUITY), "account without opening balance"))
 
 
-def _by_month(journal: DataFrame, entries: DataFrame, types: DataFrame) -> DataFrame:
-    """Debits minus credits per ledger, month and account, with the account's type (null if unknown)."""
+def _is_on_sheet() -> Column:
+    return F.coalesce(F.col("account_type").isin(ASSET, LIABILITY, EQUITY), F.lit(False))
+
+
+def monthly_sums(journal: DataFrame, entries: DataFrame, types: DataFrame) -> DataFrame:
+    """Debits minus credits per ledger, month and asset, liability or equity account.
+
+    All other accounts of a ledger and month share one row, whose account is
+    null: a balance sheet only shows what they earned together. `entries` are
+    the accepted ones. The types are broadcast, since half of all journal lines
+    are in one account.
+    """
     sides = F.array(F.struct(F.col("debit_account").alias("account"), F.col("amount").alias("net")),
                     F.struct(F.col("credit_account").alias("account"), (-F.col("amount")).alias("net")))
     moves = journal.select("ledger_id", "date", "account", (F.col("debit") - F.col("credit")).alias("net")).unionByName(
         entries.select("ledger_id", F.col("entry_date").alias("date"), F.inline(sides)))
-    return (moves.groupBy("ledger_id", F.trunc("date", "month").alias("month"), "account")
-            .agg(F.sum("net").cast(SUM_TYPE).alias("net")).join(types, "account", "left"))
+    return (moves.join(F.broadcast(types), "account", "left")
+            .select("ledger_id", F.trunc("date", "month").alias("month"), "net",
+                    F.when(_is_on_sheet(), F.col("account")).alias("account"),
+                    F.when(_is_on_sheet(), F.col("account_type")).alias("account_type"))
+            .groupBy("ledger_id", "month", "account", "account_type").agg(F.sum("net").cast(SUM_TYPE).alias("net")))
 
 
-def balance_sheet(journal: DataFrame, entries: DataFrame, openings: DataFrame, types: DataFrame) -> DataFrame:
+def balance_sheet(by_month: DataFrame, openings: DataFrame) -> DataFrame:
     """Per ledger, active month and asset, liability or equity account: the balance at the month's end.
 
-    `entries` and `openings` are the accepted ones. Revenue and expenses until
-    then show as Current Earnings, and what the opening balances don't add up
-    to as Opening Difference, so assets equal liabilities plus equity.
+    `by_month` has the `monthly_sums`, best read from a table since they are
+    needed several times; `openings` are the accepted ones. Revenue and expenses
+    until then show as Current Earnings, and what the opening balances don't add
+    up to as Opening Difference, so assets equal liabilities plus equity.
     """
-    by_month = _by_month(journal, entries, types)
     months = by_month.select("ledger_id", "month").distinct()
-    on_sheet = F.coalesce(F.col("account_type").isin(ASSET, LIABILITY, EQUITY), F.lit(False))
     zero = F.lit(0).cast(SUM_TYPE)
 
     opened = openings.groupBy("ledger_id", "account", "account_type").agg(F.sum("balance").cast(SUM_TYPE).alias("opening"))
-    accounts = (by_month.where(on_sheet).select("ledger_id", "account", "account_type", F.col("month").alias("since"), zero.alias("opening"))
+    accounts = (by_month.where("account is not null")
+                .select("ledger_id", "account", "account_type", F.col("month").alias("since"), zero.alias("opening"))
                 .unionByName(opened.withColumn("since", F.lit("0001-01-01").cast("date")))
                 .groupBy("ledger_id", "account", "account_type").agg(F.min("since").alias("since"), F.sum("opening").alias("opening")))
     until = Window.partitionBy("ledger_id", "account").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -72,7 +85,7 @@ def balance_sheet(journal: DataFrame, entries: DataFrame, openings: DataFrame, t
                            F.when(F.col("account_type") == ASSET, total).otherwise(-total).cast(SUM_TYPE).alias("balance"))
 
     so_far = Window.partitionBy("ledger_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earned = by_month.groupBy("ledger_id", "month").agg(F.sum(F.when(~on_sheet, -F.col("net")).otherwise(zero)).alias("earned"))
+    earned = by_month.groupBy("ledger_id", "month").agg(F.sum(F.when(F.col("account").isNull(), -F.col("net")).otherwise(zero)).alias("earned"))
     difference = openings.groupBy("ledger_id").agg(F.sum("balance").alias("difference"))
     extra = earned.withColumn("earned", F.sum("earned").over(so_far)).join(difference, "ledger_id", "left").select(
         "ledger_id", "month", F.lit(EQUITY).alias("account_type"), F.inline(F.array(
