try_rule_candidates: look keywords up without copying long texts for each piece

Symptom: Trying proposed rules spills to disk when memory is short, although there are few rules to look up.
Evidence: Over 9.7 million bank lines, eight tasks in 2 GB of heap, sorting the pieces of 14,750 keywords spilled 68 MB (841 MB in memory), and a task held up to 254 MB. A description of 7,900 characters has as many pieces, and each carried all of its text; 0.4 % of the texts made up 95 % of the bytes looked up.
Fix: Pieces carry a hash of their text or keyword. The characters are joined again only for texts that hold a keyword's piece, where they are compared in full as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 779 -> 875 s, shuffle 2.87 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 2.61 -> 2.61 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 676 -> 405 MB; at 6 GB of input CPU 3326 -> 3206 s, shuffle 17.27 -> 12.85 GB, spill 2.35 -> 0.00 GB, read 15.63 -> 15.63 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 1832 -> 386 MB; with hot keys, at 1 GB of input CPU 892 -> 1038 s, shuffle 2.88 -> 2.39 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 676 -> 405 MB.

@@ -10,6 +10,10 @@ while a text has few lengths to look up.
 Most pieces of a text belong to no keyword. They are dropped before any text is
 shuffled, by a broadcast table of the pieces' hashes, which has at most `SLOTS`
 rows. Neither the keywords nor the texts pass through the driver.
+
+A text or keyword of thousands of characters has about as many pieces. So the
+pieces carry a hash of the text or keyword, never its characters, which are
+joined again where they are compared.
 """
 
 from __future__ import annotations
@@ -33,11 +37,12 @@ def _filed(keywords: DataFrame) -> DataFrame:
     The pieces take many times the room that the planner expects of them, so
     the hints keep it from broadcasting them.
     """
-    pieces = keywords.select("keyword", F.explode_outer(_pieces("keyword", F.col("length"))).alias("piece"))
+    keywords = keywords.withColumn("digest", F.unhex(F.sha2("keyword", 256)))
+    pieces = keywords.select("digest", F.explode_outer(_pieces("keyword", F.col("length"))).alias("piece"))
     holders = pieces.groupBy("piece").agg(F.count("*").alias("holders"))
-    rarest = (pieces.hint("merge").join(holders, "piece").groupBy("keyword")
+    rarest = (pieces.hint("merge").join(holders, "piece").groupBy("digest")
               .agg(F.min(F.struct("holders", "piece")).alias("rarest")))
-    return keywords.hint("merge").join(rarest.select("keyword", F.col("rarest.piece").alias("piece")), "keyword")
+    return keywords.hint("merge").join(rarest.select("digest", F.col("rarest.piece").alias("piece")), "digest").drop("digest")
 
 
 def _slot(piece: str) -> Column:
@@ -57,11 +62,14 @@ def first_keywords(texts: DataFrame, entries: DataFrame) -> DataFrame:
                    .select("*", length)).drop("length")
     pieces = F.concat(F.array().cast("array<string>"), *[_pieces("text", F.lit(n)) for n in lengths])
     # A plain explode would also filter on the pieces, for every line instead of every distinct text.
-    looked_up = texts.where("text is not null").distinct().select("text", F.explode_outer(pieces).alias("piece"))
+    texts = texts.where("text is not null").distinct().withColumn("hash", F.xxhash64("text"))
+    looked_up = texts.select("hash", F.explode_outer(pieces).alias("piece"))
     slots = filed.select(_slot("piece").alias("slot")).distinct()
-    return (looked_up.join(F.broadcast(slots), _slot("piece") == F.col("slot"), "left_semi")
-            .join(filed.hint("merge"), "piece").where(F.col("text").contains(F.col("keyword")))
-            .groupBy("text").agg(F.min_by("entry", "place").alias("entry")))
+    met = (looked_up.join(F.broadcast(slots), _slot("piece") == F.col("slot"), "left_semi")
+           .join(filed.hint("merge"), "piece").drop("piece"))
+    # Texts that share a hash meet each other's keywords too; the comparison in full tells them apart.
+    return (texts.hint("merge").join(met, "hash").where(F.col("text").contains(F.col("keyword")))
+            .groupBy("hash", "text").agg(F.min_by("entry", "place").alias("entry")).drop("hash"))
 
 
 def with_first_keyword(lines: DataFrame, text_column: str, entries: DataFrame, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,16 @@ def test_pieces_are_not_broadcast(spark, scratch_dir):
     assert "SortMergeJoin [piece" in plan and "BroadcastHashJoin [piece" not in plan and "BroadcastHashJoin [keyword" not in plan
 
 
+def test_long_texts_and_keywords_are_not_repeated_for_each_piece(spark, scratch_dir):
+    spark.createDataFrame([("CORNER BAKERY", 1), ("LONG " * 900, 2)], "keyword string, place int").write.parquet(f"{scratch_dir}/keywords")
+    entries = spark.read.parquet(f"{scratch_dir}/keywords").withColumn("entry", F.col("place"))
+    found = first_keywords(entries.select(F.concat(F.lit("AT "), "keyword").alias("text")), entries)
+    assert sorted(r["entry"] for r in found.collect()) == [1, 2]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    carried = re.findall(r"Generate explode.*, \[([^\]]*)\], true, \[piece#", plan)
+    assert carried and not any("text" in columns or "keyword" in columns for columns in carried)
+
+
 def test_tables_too_large_to_compile_are_joined(spark):
     count = config.MOST_COMPILED + 100_000
     merchants = spark.range(count).selectExpr(
